@@ -73,3 +73,27 @@ def read_centroid_pass(spark, folder: str) -> DataFrame:
         F.get(parts, 0).cast("long").alias("cluster"),
         F.split(F.get(parts, 1), ",", -1).cast("array<double>").alias("centroid"),
     )
+
+
+def completed_iterations(spark, path: str) -> list[int]:
+    """Pass numbers 0..n-1 whose ``iteration-N`` folders were completely written.
+
+    A folder counts only with its ``_SUCCESS`` marker, and only the unbroken
+    run from 0 is returned, so a partly written pass is redone.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    done = set()
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("iteration-") and name[len("iteration-"):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.add(int(name[len("iteration-"):]))
+    n = 0
+    while n in done:
+        n += 1
+    return list(range(n))
