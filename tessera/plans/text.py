@@ -208,3 +208,36 @@ select path, doc, (starts_with(doc, '_') or starts_with(doc, '.')) as hidden, ve
   repeated_rows, empty_lines, count(*) over (partition by doc) > 1 as shared_name
 from p
 """
+
+
+# ---------------------------------------------------------- approximate
+
+
+def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """``terms_estimate, tokens``: HyperLogLog++ estimate of the distinct terms and the exact token count.
+
+    With a relative standard deviation of 1% the estimate stays within 3%
+    with high probability, using a fixed-size sketch per task.
+    """
+    tokens = text.tokenize(corpus(spark, folder))
+    return tokens.agg(
+        F.approx_count_distinct("term", rsd).cast("double").alias("terms_estimate"),
+        F.count(F.lit(1)).alias("tokens"),
+    )
+
+
+def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """``q, length``: approximate quartiles and 99th percentile of document length in tokens."""
+    from tessera.operators import sketches
+
+    lengths = text.document_stats(corpus(spark, folder)).select("tokens")
+    est = sketches.approx_quantiles(lengths, "tokens", [0.25, 0.5, 0.75, 0.99], value_name="length")
+    return est.select("q", F.col("length").cast("long").alias("length"))
+
+
+def approx_top_terms(spark: SparkSession, folder: str, share: float = 0.005, slack: float = 0.001) -> DataFrame:
+    """``term, count_estimate``: terms above ``share`` of all tokens, from mergeable summaries."""
+    from tessera.operators import sketches
+
+    tokens = text.tokenize(corpus(spark, folder)).select("term")
+    return sketches.heavy_hitters(tokens, "term", share, slack)
