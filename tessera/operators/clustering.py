@@ -54,7 +54,12 @@ def assign_clusters(points: DataFrame, centroids: Centroids, unroll: bool | None
     """
     d = len(centroids[0][1])
     checked = usable(points).withColumn("features", checked_features(F.col("features"), d))
-    best = checked.withColumn("_best", nearest_struct("features", centroids, unroll))
+    # The nearest centroid is found inside a Generate (explode of a
+    # one-element array).  A later filter on ``cluster`` then stops above it;
+    # after a plain projection the optimizer would copy the whole distance
+    # expression into the filter, computing it twice and bloating the
+    # generated code past the JVM's method size limit.
+    best = checked.select("*", F.explode(F.array(nearest_struct("features", centroids, unroll))).alias("_best"))
     cluster, sq_dist = nearest_fields(F.col("_best"))
     return best.select("*", cluster.alias("cluster"), sq_dist.alias("sq_dist")).drop("_best")
 
