@@ -151,6 +151,36 @@ def search_all(tf: DataFrame, terms: list[str]) -> DataFrame:
     return matched.where(F.col("_n") == len(terms)).select("doc", "hits", "min_tf")
 
 
+def search_any(tf: DataFrame, terms: list[str]) -> DataFrame:
+    """Documents containing at least one of ``terms``: ``doc, matched, hits``.
+
+    ``matched`` counts the distinct query terms found, ``hits`` their total
+    occurrences.  Like ``search_all`` the term filter runs before the shuffle.
+    """
+    terms = sorted(set(terms))
+    if not terms:
+        return tf.sparkSession.createDataFrame([], "doc string, matched bigint, hits bigint")
+    return tf.where(F.col("term").isin(terms)).groupBy("doc").agg(
+        F.count(F.lit(1)).alias("matched"), F.sum("tf").cast("long").alias("hits")
+    )
+
+
+def tf_idf(tf: DataFrame) -> DataFrame:
+    """``term, doc, tf, doc_freq, tf_idf`` with tf_idf = tf * ln(N / doc_freq).
+
+    N is the number of documents holding at least one token, one number
+    computed first.  Document frequencies are joined back on the term;
+    adaptive execution splits the partitions of very common terms across
+    tasks, so a term found in most documents does not land on one task.
+    """
+    n_docs = tf.select("doc").distinct().count()
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    return tf.join(df, "term").select(
+        "term", "doc", "tf", "doc_freq",
+        (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("doc_freq"))).alias("tf_idf"),
+    )
+
+
 def daily_term_counts(docs: DataFrame, day_col: str = "written_at") -> DataFrame:
     """Per day: ``day, tokens, terms, top_term, top_count``.
 

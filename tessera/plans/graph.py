@@ -109,6 +109,10 @@ def read_undirected_edges(spark: SparkSession, folder: str) -> DataFrame:
     return edge_sources.read_undirected_edges(table(spark, folder, "edge_lines"))
 
 
+def edge_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    return edge_sources.edge_file_report(table(spark, folder, "edge_lines"))
+
+
 def edge_line_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate directed edge lines: usable edges to ``output/edges``, the rest to ``output/quarantine``.
 
@@ -354,3 +358,20 @@ select path, line_no, line, fields,
   case when line = '' then 'empty' when fields < 2 then 'too_few' else 'too_many' end as reason
 from l where fields <> 2
 """
+
+EDGE_FILE_REPORT_SQL = """
+with l as (
+  select path, loaded_at,
+    case when starts_with(path, 'edges/') then 'directed' else 'undirected' end as kind,
+    case when starts_with(path, 'edges/') then string_split(regexp_replace(line, '(, )+$', ''), ', ')
+         else string_split(regexp_replace(line, '\\t+$', ''), chr(9)) end as f
+  from edge_lines where starts_with(path, 'edges/') or starts_with(path, 'mutual/')
+)
+select path, kind, count(*)::bigint as lines,
+  sum(case when len(f) = 2 then 1 else 0 end)::bigint as edges,
+  sum(case when len(f) <> 2 then 1 else 0 end)::bigint as rejected,
+  sum(case when len(f) = 2 and f[1] = f[2] then 1 else 0 end)::bigint as self_loops,
+  max(loaded_at) as loaded_at
+from l group by path, kind
+"""
+

@@ -67,6 +67,15 @@ def term_search_all(spark: SparkSession, folder: str, words: tuple[str, ...] = D
     return text.search_all(term_frequencies(spark, folder), terms)
 
 
+def term_search_any(spark: SparkSession, folder: str, words: tuple[str, ...] = DEFAULT_SEARCH) -> DataFrame:
+    terms = text.query_terms(spark, list(words))
+    return text.search_any(term_frequencies(spark, folder), terms)
+
+
+def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+    return text.tf_idf(term_frequencies(spark, folder))
+
+
 def daily_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return text.daily_term_counts(corpus(spark, folder))
 
@@ -171,6 +180,20 @@ from ({TERM_FREQUENCIES_SQL}) where term in ('ka', 'lo')
 group by doc having count(*) = 2
 """
 
+TERM_SEARCH_ANY_SQL = f"""
+select doc, count(*)::bigint as matched, sum(tf)::bigint as hits
+from ({TERM_FREQUENCIES_SQL}) where term in ('ka', 'lo')
+group by doc
+"""
+
+TF_IDF_SQL = f"""
+with tf as ({TERM_FREQUENCIES_SQL}),
+n as (select count(distinct doc) as n from tf),
+d as (select term, count(*)::bigint as doc_freq from tf group by term)
+select term, doc, tf, doc_freq, tf * ln(n.n / doc_freq) as tf_idf
+from tf join d using (term) cross join n
+"""
+
 DAILY_TERM_COUNTS_SQL = f"""
 with tok as (
   select (written_at at time zone 'UTC')::date as day,

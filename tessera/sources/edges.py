@@ -55,3 +55,34 @@ def read_undirected_edges(edge_lines: DataFrame) -> DataFrame:
     """Undirected tab edges of the files under 'mutual/', ends not reordered."""
     rows = edge_lines.where(F.col("path").startswith("mutual/"))
     return parse_edge_lines(rows, UNDIRECTED_SEPARATOR).select("path", "line_no", "src", "dst")
+
+
+def edge_file_report(edge_lines: DataFrame) -> DataFrame:
+    """Validation report per edge file of an edge-lines table.
+
+    ``path, kind, lines, edges, rejected, self_loops, loaded_at``: files
+    under 'edges/' are 'directed' (``src, dst``), those under 'mutual/'
+    'undirected' (``low<TAB>high``); an edge is a line with exactly two
+    fields.  Files are few, so partial aggregation leaves each task with
+    one row per file whatever the file sizes.
+    """
+    directed = F.col("path").startswith("edges/")
+    kind = F.when(directed, F.lit("directed")).when(F.col("path").startswith("mutual/"), F.lit("undirected"))
+    d_n, d_src, d_dst = edge_ends(F.col("line"), DIRECTED_SEPARATOR)
+    u_n, u_src, u_dst = edge_ends(F.col("line"), UNDIRECTED_SEPARATOR)
+    rows = edge_lines.where(kind.isNotNull()).select(
+        "path",
+        kind.alias("kind"),
+        "loaded_at",
+        F.when(directed, d_n).otherwise(u_n).alias("_n"),
+        F.when(directed, d_src == d_dst).otherwise(u_src == u_dst).alias("_loop"),
+    )
+    usable = F.col("_n") == 2
+    return rows.groupBy("path", "kind").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(usable.cast("long")).alias("edges"),
+        F.sum((~usable).cast("long")).alias("rejected"),
+        F.sum((usable & F.col("_loop")).cast("long")).alias("self_loops"),
+        F.max("loaded_at").alias("loaded_at"),
+    )
+

@@ -82,12 +82,20 @@ CENTROID_SCHEMA = T.StructType(
 )
 
 
+# Most centroids brought to the driver; a larger input is not a seed file.
+MAX_CENTROIDS = 100_000
+
+
 def collect_centroids(centroids: DataFrame) -> list[tuple[int, list[float]]]:
     """Bring the k centroids to the driver, checking that they are usable.
 
-    No centroid, or centroids of different lengths, is an error.
+    No centroid, more than ``MAX_CENTROIDS``, or centroids of different
+    lengths, is an error; at most ``MAX_CENTROIDS + 1`` rows are fetched.
     """
-    rows = sorted((int(r["cluster"]), list(r["centroid"])) for r in centroids.collect())
+    fetched = centroids.limit(MAX_CENTROIDS + 1).collect()
+    if len(fetched) > MAX_CENTROIDS:
+        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
+    rows = sorted((int(r["cluster"]), list(r["centroid"])) for r in fetched)
     if not rows:
         raise ValueError("the centroid input holds no accepted line")
     lengths = {len(c) for _, c in rows}

@@ -26,6 +26,9 @@ CASES = {
     "term_search_all": (t.term_search_all, t.TERM_SEARCH_ALL_SQL),
     "corpus_file_report": (t.corpus_file_report, t.CORPUS_FILE_REPORT_SQL),
     "daily_term_counts": (t.daily_term_counts, t.DAILY_TERM_COUNTS_SQL),
+    "term_search_any": (t.term_search_any, t.TERM_SEARCH_ANY_SQL),
+    "tf_idf": (t.tf_idf, t.TF_IDF_SQL),
+    "edge_file_report": (g.edge_file_report, g.EDGE_FILE_REPORT_SQL),
     "mutual_graph_job": (g.mutual_graph_job, g.MUTUAL_GRAPH_JOB_SQL),
     "mutual_triangle_count_job": (g.mutual_triangle_count_job, g.MUTUAL_TRIANGLE_COUNT_JOB_SQL),
     "mutual_triangle_count_with_loops": (g.mutual_triangle_count_with_loops, g.MUTUAL_TRIANGLE_COUNT_WITH_LOOPS_SQL),
