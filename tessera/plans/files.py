@@ -1,8 +1,8 @@
 """The three jobs over plain text files, input path to output path.
 
-These run on files in the original formats (one document per text file;
-``src, dst`` edge lines; ``id:x1,x2,...`` point lines) and write the
-original output formats:
+These run on plain text files (one document per text file;
+``src, dst`` edge lines; ``id:x1,x2,...`` point lines) and write plain
+text outputs:
 
 * ``index_files``: corpus files to sorted ``word<TAB><TAB>mean,doc:n;...`` lines;
 * ``mutual_graph_files``: directed edge files to ``low<TAB>high`` lines;
