@@ -99,16 +99,22 @@ def inverted_index(docs: DataFrame) -> DataFrame:
 
 
 def document_stats(docs: DataFrame) -> DataFrame:
-    """``doc, lines, tokens, terms`` per document, documents without tokens included."""
-    lines = docs.groupBy("doc").agg(F.count(F.lit(1)).alias("lines"))
-    per_doc = term_frequencies(docs).groupBy("doc").agg(
-        F.sum("tf").cast("long").alias("tokens"), F.count(F.lit(1)).alias("terms")
+    """``doc, lines, tokens, terms`` per document, documents without tokens included.
+
+    One scan: every line yields its tokens, or one row with a null term when
+    it has none, and is counted once through its first row.  Grouping by
+    (doc, term) first spreads a large document over many tasks; the second
+    aggregate sees one row per distinct term.
+    """
+    rows = docs.select("doc", F.posexplode_outer(word_tokens("text")).alias("pos", "term"))
+    first_of_line = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_term = rows.groupBy("doc", "term").agg(
+        F.count("term").alias("tf"), F.sum(first_of_line.cast("long")).alias("lines")
     )
-    return lines.join(per_doc, "doc", "left").select(
-        "doc",
-        "lines",
-        F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
-        F.coalesce("terms", F.lit(0)).cast("long").alias("terms"),
+    return per_term.groupBy("doc").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("tf").cast("long").alias("tokens"),
+        F.count("term").alias("terms"),
     )
 
 
