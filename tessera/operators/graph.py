@@ -50,10 +50,19 @@ def self_loops(edges: DataFrame) -> DataFrame:
     return drop_null_ends(edges).where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
 
 
-def mutual_edges(edges: DataFrame) -> DataFrame:
-    """``src, dst``: each pair linked both ways, once, smaller id first; no self-loops."""
+def _loop_pairs(edges: DataFrame) -> DataFrame:
+    return self_loops(edges).select(F.col("node").alias("src"), F.col("node").alias("dst"))
+
+
+def mutual_edges(edges: DataFrame, keep_self_loops: bool = False) -> DataFrame:
+    """``src, dst``: each pair linked both ways, once, smaller id first.
+
+    A self-loop is its own reverse; it is left out unless ``keep_self_loops``,
+    which adds one ``(a, a)`` row per looped node.
+    """
     s = pair_summary(edges)
-    return s.where("fwd AND bwd").select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
+    pairs = s.where("fwd AND bwd").select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
+    return pairs.unionByName(_loop_pairs(edges)) if keep_self_loops else pairs
 
 
 def reciprocal_edges(edges: DataFrame) -> DataFrame:
@@ -63,13 +72,17 @@ def reciprocal_edges(edges: DataFrame) -> DataFrame:
         F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
         .alias("e")
     ).select("e.src", "e.dst")
-    loops = self_loops(edges).select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    return both.unionByName(loops)
+    return both.unionByName(_loop_pairs(edges))
 
 
-def canonical_edges(edges: DataFrame) -> DataFrame:
-    """Each linked pair once as (smaller, larger), one-way links included; no self-loops."""
-    e = drop_null_ends(edges).where(F.col("src") != F.col("dst"))
+def canonical_edges(edges: DataFrame, keep_self_loops: bool = False) -> DataFrame:
+    """Each linked pair once as (smaller, larger), one-way links included.
+
+    Self-loops are left out unless ``keep_self_loops``.
+    """
+    e = drop_null_ends(edges)
+    if not keep_self_loops:
+        e = e.where(F.col("src") != F.col("dst"))
     return e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
@@ -337,3 +350,17 @@ def count_triangles_with_loops(mutual: DataFrame, loops: DataFrame) -> DataFrame
         F.coalesce(F.sum(1 + F.coalesce("degree", F.lit(0))), F.lit(0)).alias("n")
     )
     return base.unionByName(extra).agg(F.sum("n").cast("long").alias("triangles"))
+
+
+def mutual_triangle_count(edges: DataFrame, keep_self_loops: bool = False) -> DataFrame:
+    """One row ``triangles``: triangles of the mutual graph of directed ``edges``.
+
+    With ``keep_self_loops`` every self-loop also counts, as 1 plus its
+    node's mutual degree: the total of triples a <= b <= c when loops are
+    kept as pairs (a, a).
+    """
+    mutual = mutual_edges(edges)
+    if keep_self_loops:
+        return count_triangles_with_loops(mutual, self_loops(edges))
+    return count_triangles(mutual)
+

@@ -127,3 +127,17 @@ def test_random_graphs_match_brute_force(spark, pairs):
     assert total(graph.count_transitive_triples(e)) == triples
     per = {r["node"]: r["triangles"] for r in graph.triangles_per_node(m).collect()}
     assert per == {n: sum(1 for t in tri if n in t) for n in nodes}
+    looped = mutual | {(a, a) for a, b in present if a == b}
+    ends = sorted({x for p in looped for x in p})
+    with_loops = sum(1 for a, b, c in itertools.product(ends, repeat=3)
+                     if a <= b <= c and (a, b) in looped and (b, c) in looped and (a, c) in looped)
+    assert total(graph.mutual_triangle_count(e, keep_self_loops=True)) == with_loops
+
+
+def test_keep_self_loops_switch(spark):
+    e = parse_edge_lines(lines(spark, LINES + ["2, 2"]))
+    assert ("2", "2") in rows(graph.mutual_edges(e, keep_self_loops=True))
+    assert ("2", "2") not in rows(graph.mutual_edges(e))
+    assert ("2", "2") in rows(graph.canonical_edges(e, keep_self_loops=True))
+    assert total(graph.mutual_triangle_count(e)) == 1
+    assert total(graph.mutual_triangle_count(e, keep_self_loops=True)) == 5
