@@ -63,26 +63,38 @@ def heavy_hitters(tokens: DataFrame, column: str, share: float = 0.005, slack: f
     per partition are shuffled, whatever the vocabulary size.  A value is
     reported when its estimate exceeds (share - slack)*N, which keeps every
     true heavy hitter and no value below that level.
+
+    The input is read once: each partition also reports its row count N_p,
+    and the merged summaries (at most k rows per partition) are
+    checkpointed, so N is read from them without a second pass.  Null
+    values are not counted.
     """
     import pandas as pd
 
+    from tessera.session import reliable_checkpoint
+
     k = int(-(-1 // slack))
-    schema = f"{column} string, c long"
+    schema = f"is_total boolean, {column} string, c long"
 
     def summarize(batches):
         counts = None
+        n = 0
         for b in batches:
             vc = b[column].value_counts()
+            n += int(vc.sum())
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+        yield pd.DataFrame({"is_total": [True], column: [None], "c": [n]})
         if counts is None or counts.empty:
             return
         counts = counts.sort_values(ascending=False)
         cut = counts.iloc[k] if len(counts) > k else 0
         kept = counts[counts > cut] - cut
-        yield pd.DataFrame({column: kept.index.astype(str), "c": kept.values.astype("int64")})
+        yield pd.DataFrame({"is_total": False, column: kept.index.astype(str), "c": kept.values.astype("int64")})
 
-    total = tokens.count()
     summaries = tokens.select(column).mapInPandas(summarize, schema)
-    merged = summaries.groupBy(column).agg(F.sum("c").alias("est"))
+    merged = reliable_checkpoint(summaries.groupBy("is_total", column).agg(F.sum("c").alias("est")))
+    total = merged.where("is_total").agg(F.sum("est")).first()[0] or 0
     threshold = (share - slack) * total
-    return merged.where(F.col("est") > threshold).select(column, F.col("est").cast("long").alias("count_estimate"))
+    return merged.where(~F.col("is_total") & (F.col("est") > threshold)).select(
+        column, F.col("est").cast("long").alias("count_estimate")
+    )
