@@ -364,3 +364,20 @@ def mutual_triangle_count(edges: DataFrame, keep_self_loops: bool = False) -> Da
         return count_triangles_with_loops(mutual, self_loops(edges))
     return count_triangles(mutual)
 
+
+def component_triangles(per_node: DataFrame, labels: DataFrame) -> DataFrame:
+    """``component, nodes, pairs, triangles`` per connected component.
+
+    ``per_node`` is ``triangles_per_node``'s table and ``labels`` is
+    ``connected_components``' table; both hold one row per node, so the join
+    is even, and partial aggregation keeps a giant component from gathering
+    its nodes' rows in one task.  Each pair is seen from both ends and each
+    triangle from its three corners.
+    """
+    joined = per_node.join(labels.select("node", "component"), "node")
+    return joined.groupBy("component").agg(
+        F.count(F.lit(1)).alias("nodes"),
+        (F.sum("degree") / 2).cast("long").alias("pairs"),
+        (F.sum("triangles") / 3).cast("long").alias("triangles"),
+    )
+

@@ -134,6 +134,23 @@ def kmeans_job(spark: SparkSession, folder: str, output: str | None = None,
     return km.result_frame(spark, run)
 
 
+def kmeans_assignments_job(spark: SparkSession, folder: str, output: str | None = None,
+                           max_passes: int = km.MAX_PASSES) -> DataFrame:
+    """The k-means job, then every accepted point line with its final cluster.
+
+    Passes are written under ``output/iteration-N`` as in ``kmeans_job``;
+    the assignments (``path, line_no, id, cluster, sq_dist``, cluster -1 for
+    a point with no finite distance) go to ``output/assignments`` as Parquet.
+    Points are assigned where they lie; nothing but the k centroids moves.
+    """
+    output = output or work_folder(spark, "kmeans-assignments")
+    pts = file_points(spark, folder)
+    run = km.kmeans(pts, seeds(spark, folder), max_passes, output)
+    a = km.assign_clusters(pts, run.centroids).select("path", "line_no", "id", "cluster", "sq_dist")
+    a.write.mode("errorifexists").parquet(f"{output}/assignments")
+    return spark.read.parquet(f"{output}/assignments")
+
+
 def kmeans_one_pass_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One assignment of the point files to the seeds; the new centroids go to ``iteration-0``."""
     output = output or work_folder(spark, "kmeans-one-pass")

@@ -70,6 +70,12 @@ def mutual_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.connected_components(mutual(spark, folder))
 
 
+def component_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles of the mutual graph per connected component, to see which communities are dense."""
+    m = reliable_checkpoint(mutual(spark, folder))
+    return graph.component_triangles(graph.triangles_per_node(m), components.connected_components(m))
+
+
 def reciprocity_by_node(spark: SparkSession, folder: str) -> DataFrame:
     return graph.reciprocity_by_node(links(spark, folder))
 
@@ -375,3 +381,10 @@ select path, kind, count(*)::bigint as lines,
 from l group by path, kind
 """
 
+COMPONENT_TRIANGLE_COUNTS_SQL = f"""
+with p as ({TRIANGLES_PER_NODE_SQL}), c as ({MUTUAL_COMPONENTS_SQL})
+select c.component, count(*)::bigint as nodes, (sum(p.degree) // 2)::bigint as pairs,
+  (sum(p.triangles) // 3)::bigint as triangles
+from p join c using (node) group by c.component
+"""
+

@@ -163,3 +163,17 @@ def test_assignment_does_not_shuffle_points(spark):
     plan = km.assign_clusters(pts, [(0, [0.0, 0.0]), (1, [9.0, 0.0])])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1  # only the repartition made above
     assert "PythonUDF" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_assignments_job_agrees_with_the_run(spark, data_root):
+    from tessera.plans import clustering as plans
+
+    folder = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="kmeans-assign-"), "run")
+    a = plans.kmeans_assignments_job(spark, folder, out)
+    result = {r["cluster"]: r for r in plans.kmeans_job(spark, folder).collect()}
+    assert a.count() == plans.file_points(spark, folder).where("features IS NOT NULL").count()
+    sizes = {r["cluster"]: r["count"] for r in a.where("cluster >= 0").groupBy("cluster").count().collect()}
+    assert all(r["converged"] for r in result.values())
+    assert sizes == {c: r["size"] for c, r in result.items()}
+    assert sinks.completed_iterations(spark, out) == list(range(next(iter(result.values()))["passes"]))

@@ -53,6 +53,7 @@ CASES = {
     "triangles_per_node": (g.triangles_per_node, g.TRIANGLES_PER_NODE_SQL),
     "clustering_coefficient": (g.clustering_coefficient, g.CLUSTERING_COEFFICIENT_SQL),
     "reciprocity_by_node": (g.reciprocity_by_node, g.RECIPROCITY_BY_NODE_SQL),
+    "component_triangle_counts": (g.component_triangle_counts, g.COMPONENT_TRIANGLE_COUNTS_SQL),
     "read_points": (c.read_points, c.READ_POINTS_SQL),
     "read_centroids": (c.read_centroids, c.READ_CENTROIDS_SQL),
     "point_line_quarantine": (c.point_line_quarantine, c.POINT_LINE_QUARANTINE_SQL),
