@@ -20,6 +20,7 @@ from tessera.sources.points import (
     read_point_files,
 )
 
+# Made-up point and centroid files, with a noise line, a header and odd separators.
 POINT_FILE = "p1:0,0\np2: 0, 2\np3\t3,0\np4:10,0,\np5:10,2:extra\nnoise\np6:\n"
 SEED_FILE = "7:0,0\nheader\n3:4,0\n9:100,100\n"
 
@@ -107,6 +108,7 @@ def test_movement_is_per_coordinate(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up point lines, some broken on purpose.
     lines = spark.createDataFrame(
         [(x,) for x in ["p:1,2", "noise", "", "p:1,x", "p:NaN,1", "p:1,2,3", "p\t1, 2,"]], "line string"
     )

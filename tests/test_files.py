@@ -9,6 +9,7 @@ import pytest
 
 from tessera.plans import files
 
+# Made-up files for the test; the edge file ends with two malformed lines.
 CORPUS = {"a.txt": "The cat, the HAT!\ncat\n", "b.txt": "Don't stop: the café\n\n中文 42\n", "_skip.txt": "hidden\n"}
 INDEX = [
     "42\t\t1.00,b.txt:1;", "caf\t\t1.00,b.txt:1;", "cat\t\t2.00,a.txt:2;", "don\t\t1.00,b.txt:1;",

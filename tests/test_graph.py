@@ -34,6 +34,7 @@ def total(df):
 def test_edge_line_parsing(spark):
     parsed = parse_edge_lines(lines(spark, LINES))
     assert parsed.count() == 10
+    # Made-up malformed lines for the test.
     odd = ["a, b, ", ", b", "a,  b", "a, ", "a, , b", "", "a,b"]
     assert rows(parse_edge_lines(lines(spark, odd))) == [("", "b"), ("a", " b"), ("a", "b")]
     reasons = {r["line"]: r["reason"] for r in check_edge_lines(lines(spark, odd)).collect()}
