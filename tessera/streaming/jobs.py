@@ -117,14 +117,28 @@ def _new_triangles(spark: SparkSession, new: DataFrame, old: DataFrame) -> DataF
     Each (new pair, third node) match is weighted by 1/j, j being the
     number of new pairs in that triangle, so every triangle counts once;
     weights are kept as sixths to stay in integers.
+
+    A new pair looks for third nodes among the neighbours of its end of
+    lower (degree, id), and the neighbour table is cut to those ends before
+    the join, so a hub's neighbourhood is scanned only for pairs whose other
+    end is a bigger hub: O(m^1.5) matches in all, however skewed the degrees.
     """
     both = old.select("src", "dst", F.lit(0).alias("is_new")).unionByName(new.select("src", "dst", F.lit(1).alias("is_new")))
     sym = both.select(F.col("src").alias("a"), F.col("dst").alias("b"), "is_new").unionByName(
         both.select(F.col("dst").alias("a"), F.col("src").alias("b"), "is_new")
     )
+    deg = sym.groupBy("a").agg(F.count(F.lit(1)).alias("d"))
+    ends = new.select("src", "dst").join(
+        deg.select(F.col("a").alias("src"), F.col("d").alias("d_src")), "src"
+    ).join(deg.select(F.col("a").alias("dst"), F.col("d").alias("d_dst")), "dst")
+    src_first = F.struct("d_src", "src") < F.struct("d_dst", "dst")
+    e = ends.select(
+        F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("u"),
+        F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
+    )
     uw = sym.select(F.col("a").alias("u"), F.col("b").alias("w"), F.col("is_new").alias("n_uw"))
+    uw = uw.join(e.select("u").distinct(), "u", "left_semi")
     vw = sym.select(F.col("a").alias("v"), F.col("b").alias("w"), F.col("is_new").alias("n_vw"))
-    e = new.select(F.col("src").alias("u"), F.col("dst").alias("v"))
     hits = e.join(uw, "u").join(vw, ["v", "w"])
     j = 1 + F.col("n_uw") + F.col("n_vw")
     sixths = F.when(j == 1, 6).when(j == 2, 3).otherwise(2)
