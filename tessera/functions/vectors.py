@@ -3,9 +3,10 @@
 Centroids are few (k of them) and live on the driver between k-means
 passes, so they enter the plan as literals.  Each expression is written as
 one SQL text and parsed once by Spark, which keeps planning a pass cheap.
-For modest k*d the distance is written out term by term, which whole-stage
-code generation compiles into straight-line arithmetic; beyond that it uses
-Spark's array functions over a literal array.
+Distances use Spark's array functions over a literal array per centroid.
+Writing the k*d terms out one by one was measured slower at every size
+tried (2.4x at k=12, d=8 on a million points) and overflows the JVM's 64 KB
+method limit from about 256 terms, so it is not offered.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest k*d written out as separate terms; larger sets use array functions.
-UNROLL_LIMIT = 4096
 # Largest k*d allowed in a plan at all (8 bytes per coordinate: 128 MB).
 LITERAL_LIMIT = 16_000_000
 
@@ -56,50 +55,37 @@ def checked_features(features: Column, dimension: int) -> Column:
     ).otherwise(features)
 
 
-def squared_distance_sql(features: str, centroid: list[float], unroll: bool = True) -> str:
+def squared_distance_sql(features: str, centroid: list[float]) -> str:
     """SQL for the squared Euclidean distance, summed in dimension order.
 
     NaN if a coordinate is NaN.  ``features`` is a column name.
     """
     f = _ident(features)
-    if unroll:
-        terms = []
-        for i, c in enumerate(centroid):
-            diff = f"({f}[{i}] - {double_sql(c)})"
-            terms.append(f"{diff} * {diff}")
-        return " + ".join(terms) if terms else "0D"
     arr = "array(" + ", ".join(double_sql(c) for c in centroid) + ")"
     return f"aggregate(zip_with({f}, {arr}, (x, y) -> (x - y) * (x - y)), 0D, (s, x) -> s + x)"
 
 
-def _structs_sql(features: str, centroids: Centroids, unroll: bool | None) -> list[str]:
-    d = _check_size(centroids)
-    limit_ok = len(centroids) * d <= UNROLL_LIMIT
-    unroll = limit_ok if unroll is None else (unroll and limit_ok)
+def _structs_sql(features: str, centroids: Centroids) -> list[str]:
+    _check_size(centroids)
     return [
-        f"named_struct('sq_dist', {squared_distance_sql(features, vec, unroll)}, 'cluster', {int(cid)}L)"
+        f"named_struct('sq_dist', {squared_distance_sql(features, vec)}, 'cluster', {int(cid)}L)"
         for cid, vec in centroids
     ]
 
 
-def distance_structs(features: str, centroids: Centroids, unroll: bool | None = None) -> Column:
-    """Array of ``struct(sq_dist, cluster)``, one per centroid.
-
-    Written out term by term unless k*d exceeds ``UNROLL_LIMIT`` or
-    ``unroll`` is False.  The written-out form runs as compiled code; the
-    array-function form is interpreted.
-    """
-    return F.expr("array(" + ", ".join(_structs_sql(features, centroids, unroll)) + ")")
+def distance_structs(features: str, centroids: Centroids) -> Column:
+    """Array of ``struct(sq_dist, cluster)``, one per centroid."""
+    return F.expr("array(" + ", ".join(_structs_sql(features, centroids)) + ")")
 
 
-def nearest_struct(features: str, centroids: Centroids, unroll: bool | None = None) -> Column:
+def nearest_struct(features: str, centroids: Centroids) -> Column:
     """``struct(sq_dist, cluster)`` of the smallest distance, ties to the lowest cluster.
 
     Spark orders NaN above every number, so a finite distance always wins.
-    Compute it in its own projection and read it with ``nearest_fields``;
-    the expression is large and should be evaluated once per row.
+    Compute it once per row (for example inside a Generate) and read it
+    with ``nearest_fields``.
     """
-    return F.expr("array_min(array(" + ", ".join(_structs_sql(features, centroids, unroll)) + "))")
+    return F.expr("array_min(array(" + ", ".join(_structs_sql(features, centroids)) + "))")
 
 
 def nearest_fields(best: Column) -> tuple[Column, Column]:

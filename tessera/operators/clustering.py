@@ -29,9 +29,6 @@ from tessera.sources.points import centroids_frame
 
 TOLERANCE = 1e-6
 MAX_PASSES = 100
-# Point-coordinate-centroid products per pass above which the distance
-# arithmetic is compiled rather than interpreted.
-COMPILE_WORTH = 200_000_000
 
 
 def usable(points: DataFrame) -> DataFrame:
@@ -47,7 +44,7 @@ def centroid_distances(points: DataFrame, centroids: Centroids, keep: tuple[str,
     return checked.select(*keep, pairs).select(*keep, "p.cluster", "p.sq_dist")
 
 
-def assign_clusters(points: DataFrame, centroids: Centroids, unroll: bool | None = None) -> DataFrame:
+def assign_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Input rows with vectors, plus ``cluster`` (nearest, -1 if none) and ``sq_dist``.
 
     Points are not shuffled: the centroids travel with the plan.
@@ -57,9 +54,8 @@ def assign_clusters(points: DataFrame, centroids: Centroids, unroll: bool | None
     # The nearest centroid is found inside a Generate (explode of a
     # one-element array).  A later filter on ``cluster`` then stops above it;
     # after a plain projection the optimizer would copy the whole distance
-    # expression into the filter, computing it twice and bloating the
-    # generated code past the JVM's method size limit.
-    best = checked.select("*", F.explode(F.array(nearest_struct("features", centroids, unroll))).alias("_best"))
+    # expression into the filter and compute it twice per point.
+    best = checked.select("*", F.explode(F.array(nearest_struct("features", centroids))).alias("_best"))
     cluster, sq_dist = nearest_fields(F.col("_best"))
     return best.select("*", cluster.alias("cluster"), sq_dist.alias("sq_dist")).drop("_best")
 
@@ -138,14 +134,14 @@ class KMeansRun:
         return bool(self.passes) and self.last.converged
 
 
-def one_pass(points: DataFrame, centroids: Centroids, index: int = 0, unroll: bool | None = None) -> Pass:
+def one_pass(points: DataFrame, centroids: Centroids, index: int = 0) -> Pass:
     """Assign every point to ``centroids`` and compute each cluster's new centroid.
 
     A cluster that receives no point disappears; it counts as moved.
     """
     d = len(centroids[0][1])
     rows = [
-        r for r in cluster_means(assign_clusters(points.select("features"), centroids, unroll), d).collect()
+        r for r in cluster_means(assign_clusters(points.select("features"), centroids), d).collect()
         if r["cluster"] >= 0
     ]
     new = sorted((int(r["cluster"]), [float(x) for x in r["centroid"]]) for r in rows)
@@ -169,13 +165,9 @@ def kmeans(points: DataFrame, seeds: Centroids, max_passes: int = MAX_PASSES, ou
     run = resume or KMeansRun(seeds)
     pts = usable(points).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Compiled arithmetic pays off once a pass has enough work to
-        # amortize compiling it; small inputs reuse one interpreted plan.
-        work = pts.count() * len(seeds) * len(seeds[0][1])
-        unroll = work >= COMPILE_WORTH
         current = run.centroids if run.passes else seeds
         while len(run.passes) < max_passes and not run.converged:
-            p = one_pass(pts, current, len(run.passes), unroll)
+            p = one_pass(pts, current, len(run.passes))
             if output:
                 sinks.write_centroids(centroids_frame(pts.sparkSession, p.new), output, p.index)
             run.passes.append(p)
