@@ -21,8 +21,8 @@ from tessera.functions.vectors import (
     checked_features,
     distance_structs,
     mean_vector,
+    nearest_centroid,
     nearest_fields,
-    nearest_struct,
 )
 from tessera.sources import sinks
 from tessera.sources.points import centroids_frame
@@ -47,15 +47,12 @@ def centroid_distances(points: DataFrame, centroids: Centroids, keep: tuple[str,
 def assign_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Input rows with vectors, plus ``cluster`` (nearest, -1 if none) and ``sq_dist``.
 
-    Points are not shuffled: the centroids travel with the plan.
+    Points are not shuffled: the centroids travel with the plan, and each
+    Arrow batch of points is matched against them as one matrix.
     """
     d = len(centroids[0][1])
     checked = usable(points).withColumn("features", checked_features(F.col("features"), d))
-    # The nearest centroid is found inside a Generate (explode of a
-    # one-element array).  A later filter on ``cluster`` then stops above it;
-    # after a plain projection the optimizer would copy the whole distance
-    # expression into the filter and compute it twice per point.
-    best = checked.select("*", F.explode(F.array(nearest_struct("features", centroids))).alias("_best"))
+    best = checked.withColumn("_best", nearest_centroid(F.col("features"), centroids))
     cluster, sq_dist = nearest_fields(F.col("_best"))
     return best.select("*", cluster.alias("cluster"), sq_dist.alias("sq_dist")).drop("_best")
 

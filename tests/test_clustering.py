@@ -162,9 +162,31 @@ def test_restart_finishes_like_an_uninterrupted_run(spark, files):
 
 def test_assignment_does_not_shuffle_points(spark):
     pts = points(spark, [[float(i), 0.0] for i in range(50)]).repartition(5)
-    plan = km.assign_clusters(pts, [(0, [0.0, 0.0]), (1, [9.0, 0.0])])._jdf.queryExecution().executedPlan().toString()
+    a = km.assign_clusters(pts, [(0, [0.0, 0.0]), (1, [9.0, 0.0])]).where("cluster >= 0")
+    plan = a._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1  # only the repartition made above
-    assert "PythonUDF" not in plan and "NestedLoopJoin" not in plan
+    assert plan.count("ArrowEvalPython") == 1  # one batched evaluation, even under a filter
+    assert "BatchEvalPython" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_batched_nearest_matches_sql_form(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.vectors import nearest_centroid, nearest_fields, nearest_struct
+
+    rng = np.random.default_rng(3)
+    seeds = [(c, [float(x) for x in rng.integers(0, 4, 3)]) for c in (5, 1, 9, 2)]
+    vectors = [[float(x) for x in rng.integers(0, 4, 3)] for _ in range(300)]
+    vectors += [[float(x) for x in rng.normal(0, 3, 3)] for _ in range(300)]
+    vectors += [[math.nan, 0.0, 0.0], [math.inf, 0.0, 0.0], [None, 1.0, 1.0], [1e300, 1e300, 1e300]]
+    df = points(spark, vectors).repartition(3)
+    a = df.select("id", nearest_centroid(F.col("features"), seeds).alias("u"), nearest_struct("features", seeds).alias("s"))
+    u_cluster, u_dist = nearest_fields(F.col("u"))
+    s_cluster, s_dist = nearest_fields(F.col("s"))
+    rows = a.select("id", u_cluster.alias("uc"), u_dist.alias("ud"), s_cluster.alias("sc"), s_dist.alias("sd")).collect()
+    assert len(rows) == len(vectors)
+    for r in rows:
+        assert (r["uc"], r["ud"]) == (r["sc"], r["sd"]), r
 
 
 def test_assignments_job_agrees_with_the_run(spark, data_root):
