@@ -26,6 +26,17 @@ def mutual(spark: SparkSession, folder: str) -> DataFrame:
     return graph.mutual_edges(links(spark, folder))
 
 
+def mutual_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The mutual pairs, computed once and checkpointed for jobs that read them more than once.
+
+    The triangle enumeration reads the pairs for the degrees and again for
+    the oriented edges; Spark does not recognise the two aggregations of the
+    links as one, so without this the links would be scanned and shuffled
+    twice.  The pairs are far fewer than the links.
+    """
+    return reliable_checkpoint(mutual(spark, folder))
+
+
 def reciprocal_edges(spark: SparkSession, folder: str) -> DataFrame:
     return graph.reciprocal_edges(links(spark, folder))
 
@@ -43,19 +54,19 @@ def adjacency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def two_hop_paths(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.two_hop_paths(mutual(spark, folder))
+    return graph.two_hop_paths(mutual_once(spark, folder))
 
 
 def triangles(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.triangles(mutual(spark, folder))
+    return graph.triangles(mutual_once(spark, folder))
 
 
 def mutual_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.count_triangles(mutual(spark, folder))
+    return graph.count_triangles(mutual_once(spark, folder))
 
 
 def triangles_per_node(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.triangles_per_node(mutual(spark, folder))
+    return graph.triangles_per_node(mutual_once(spark, folder))
 
 
 def clustering_coefficient(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +83,7 @@ def mutual_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles of the mutual graph per connected component, to see which communities are dense."""
-    m = reliable_checkpoint(mutual(spark, folder))
+    m = mutual_once(spark, folder)
     return graph.component_triangles(graph.triangles_per_node(m), components.connected_components(m))
 
 
@@ -101,7 +112,7 @@ def late_link_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_triangle_count(mutual(spark, folder))
+    return sketches.approx_triangle_count(mutual_once(spark, folder))
 
 
 # ----------------------------------------------------------- file jobs
@@ -158,9 +169,8 @@ def mutual_triangle_count_job(spark: SparkSession, folder: str, output: str | No
     output = output or work_folder(spark, "triangle-total")
     _fail_if_exists(spark, output)
     directed = edge_sources.read_directed_edges(table(spark, folder, "edge_lines"))
-    pairs = graph.mutual_edges(directed)
+    pairs = reliable_checkpoint(graph.mutual_edges(directed))
     if intermediate:
-        pairs = reliable_checkpoint(pairs)
         sinks.write_edges(pairs, intermediate)
     total = reliable_checkpoint(graph.count_triangles(pairs))
     sinks.write_triangle_total(total, output)
@@ -170,7 +180,8 @@ def mutual_triangle_count_job(spark: SparkSession, folder: str, output: str | No
 def mutual_triangle_count_with_loops(spark: SparkSession, folder: str) -> DataFrame:
     """Triangle total of the directed edge files when self-loops are kept as pairs (a, a)."""
     directed = edge_sources.read_directed_edges(table(spark, folder, "edge_lines"))
-    return graph.count_triangles_with_loops(graph.mutual_edges(directed), graph.self_loops(directed))
+    pairs = reliable_checkpoint(graph.mutual_edges(directed))
+    return graph.count_triangles_with_loops(pairs, graph.self_loops(directed))
 
 
 def directed_triangle_count_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
