@@ -66,13 +66,21 @@ def mutual_edges(edges: DataFrame, keep_self_loops: bool = False) -> DataFrame:
 
 
 def reciprocal_edges(edges: DataFrame) -> DataFrame:
-    """Distinct directed links whose reverse also occurs; a self-loop is its own reverse."""
-    mutual = mutual_edges(edges)
-    both = mutual.select(
-        F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-        .alias("e")
-    ).select("e.src", "e.dst")
-    return both.unionByName(_loop_pairs(edges))
+    """Distinct directed links whose reverse also occurs; a self-loop is its own reverse.
+
+    One aggregation over unordered pairs, loops included: a pair qualifies
+    when both directions occur (a loop's one direction is both), and is
+    emitted in each direction, a loop once.
+    """
+    e = drop_null_ends(edges)
+    pairs = e.groupBy(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")).agg(
+        F.max(F.col("src") <= F.col("dst")).alias("fwd"), F.max(F.col("src") >= F.col("dst")).alias("bwd")
+    )
+    both_ways = F.array_distinct(
+        F.array(F.struct(F.col("lo").alias("src"), F.col("hi").alias("dst")),
+                F.struct(F.col("hi").alias("src"), F.col("lo").alias("dst")))
+    )
+    return pairs.where("fwd AND bwd").select(F.explode(both_ways).alias("e")).select("e.src", "e.dst")
 
 
 def canonical_edges(edges: DataFrame, keep_self_loops: bool = False) -> DataFrame:

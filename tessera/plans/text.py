@@ -73,7 +73,10 @@ def term_search_any(spark: SparkSession, folder: str, words: tuple[str, ...] = D
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
-    return text.tf_idf(term_frequencies(spark, folder))
+    """The term table is read three times (document count, document
+    frequencies, the join), so it is checkpointed once instead of
+    tokenizing the corpus for each."""
+    return text.tf_idf(reliable_checkpoint(term_frequencies(spark, folder)))
 
 
 def daily_term_counts(spark: SparkSession, folder: str) -> DataFrame:

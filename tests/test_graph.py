@@ -122,6 +122,7 @@ def test_random_graphs_match_brute_force(spark, pairs):
     triples = sum(1 for a, b, c in itertools.product({x for p in present for x in p}, repeat=3)
                   if (a, b) in present and (b, c) in present and (a, c) in present)
     e = edges(spark, pairs)
+    assert rows(graph.reciprocal_edges(e)) == sorted((a, b) for a, b in present if (b, a) in present)
     m = graph.mutual_edges(e)
     assert rows(m) == sorted(mutual)
     assert rows(graph.triangles(m)) == sorted(tri)
