@@ -65,22 +65,38 @@ def mutual_edges(edges: DataFrame, keep_self_loops: bool = False) -> DataFrame:
     return pairs.unionByName(_loop_pairs(edges)) if keep_self_loops else pairs
 
 
-def reciprocal_edges(edges: DataFrame) -> DataFrame:
-    """Distinct directed links whose reverse also occurs; a self-loop is its own reverse.
+def pairs_with_loops(edges: DataFrame) -> DataFrame:
+    """``lo, hi, both`` for every unordered pair of linked ids, self-loops included.
 
-    One aggregation over unordered pairs, loops included: a pair qualifies
-    when both directions occur (a loop's one direction is both), and is
-    emitted in each direction, a loop once.
+    ``both`` is true when links run both ways; a self-loop is its own
+    reverse.  One aggregation (partial per task) serves the mutual graph,
+    the loops and the reciprocal links alike.
     """
     e = drop_null_ends(edges)
-    pairs = e.groupBy(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")).agg(
-        F.max(F.col("src") <= F.col("dst")).alias("fwd"), F.max(F.col("src") >= F.col("dst")).alias("bwd")
+    return e.groupBy(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")).agg(
+        (F.max(F.col("src") <= F.col("dst")) & F.max(F.col("src") >= F.col("dst"))).alias("both")
+    )
+
+
+def mutual_and_loops(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(mutual ``src, dst`` without loops, looped ``node``s) from ``pairs_with_loops``."""
+    mutual = pairs.where(F.col("both") & (F.col("lo") < F.col("hi"))).select(
+        F.col("lo").alias("src"), F.col("hi").alias("dst")
     )
+    loops = pairs.where(F.col("lo") == F.col("hi")).select(F.col("lo").alias("node"))
+    return mutual, loops
+
+
+def reciprocal_edges(edges: DataFrame) -> DataFrame:
+    """Distinct directed links whose reverse also occurs; a self-loop is its own reverse.
+
+    Each qualifying pair is emitted in both directions, a loop once.
+    """
     both_ways = F.array_distinct(
         F.array(F.struct(F.col("lo").alias("src"), F.col("hi").alias("dst")),
                 F.struct(F.col("hi").alias("src"), F.col("lo").alias("dst")))
     )
-    return pairs.where("fwd AND bwd").select(F.explode(both_ways).alias("e")).select("e.src", "e.dst")
+    return pairs_with_loops(edges).where("both").select(F.explode(both_ways).alias("e")).select("e.src", "e.dst")
 
 
 def canonical_edges(edges: DataFrame, keep_self_loops: bool = False) -> DataFrame:
@@ -367,10 +383,9 @@ def mutual_triangle_count(edges: DataFrame, keep_self_loops: bool = False) -> Da
     node's mutual degree: the total of triples a <= b <= c when loops are
     kept as pairs (a, a).
     """
-    mutual = mutual_edges(edges)
     if keep_self_loops:
-        return count_triangles_with_loops(mutual, self_loops(edges))
-    return count_triangles(mutual)
+        return count_triangles_with_loops(*mutual_and_loops(pairs_with_loops(edges)))
+    return count_triangles(mutual_edges(edges))
 
 
 def component_triangles(per_node: DataFrame, labels: DataFrame) -> DataFrame:

@@ -59,12 +59,12 @@ def triangle_count_files(spark: SparkSession, input_path: str, output: str, inte
     one plus its node's mutual degree.
     """
     _fail_if_exists(spark, output)
-    directed = read_edge_files(spark, input_path)
-    pairs = reliable_checkpoint(graph.mutual_edges(directed))
+    summary = reliable_checkpoint(graph.pairs_with_loops(read_edge_files(spark, input_path)))
+    pairs, loops = graph.mutual_and_loops(summary)
     if intermediate:
         sinks.write_edges(pairs, intermediate)
     if keep_self_loops:
-        counted = graph.count_triangles_with_loops(pairs, graph.self_loops(directed))
+        counted = graph.count_triangles_with_loops(pairs, loops)
     else:
         counted = graph.count_triangles(pairs)
     total = reliable_checkpoint(counted)

@@ -180,8 +180,8 @@ def mutual_triangle_count_job(spark: SparkSession, folder: str, output: str | No
 def mutual_triangle_count_with_loops(spark: SparkSession, folder: str) -> DataFrame:
     """Triangle total of the directed edge files when self-loops are kept as pairs (a, a)."""
     directed = edge_sources.read_directed_edges(table(spark, folder, "edge_lines"))
-    pairs = reliable_checkpoint(graph.mutual_edges(directed))
-    return graph.count_triangles_with_loops(pairs, graph.self_loops(directed))
+    pairs, loops = graph.mutual_and_loops(reliable_checkpoint(graph.pairs_with_loops(directed)))
+    return graph.count_triangles_with_loops(pairs, loops)
 
 
 def directed_triangle_count_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
