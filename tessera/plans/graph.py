@@ -189,7 +189,10 @@ def directed_triangle_count_job(spark: SparkSession, folder: str, output: str |
     output = output or work_folder(spark, "directed-triangle-total")
     _fail_if_exists(spark, output)
     undirected = edge_sources.read_undirected_edges(table(spark, folder, "edge_lines"))
-    total = reliable_checkpoint(graph.count_transitive_triples(undirected))
+    # The count reads the links for the pair table, the loops and the
+    # per-node sums; parse and deduplicate the lines once.
+    links = reliable_checkpoint(undirected.select("src", "dst").distinct())
+    total = reliable_checkpoint(graph.count_transitive_triples(links))
     sinks.write_triangle_total(total, output)
     return total.withColumn("line", sinks.triangle_total_line(F.col("triangles")))
 
