@@ -76,12 +76,12 @@ def update_centroids(assigned: DataFrame, dimension: int) -> DataFrame:
     return cluster_means(assigned, dimension).where(F.col("cluster") >= 0)
 
 
-def shift(old: list[float], new: list[float]) -> tuple[float, bool]:
-    """(largest absolute coordinate change, moved beyond the tolerance)."""
+def shift(old: list[float], new: list[float], tol: float = TOLERANCE) -> tuple[float, bool]:
+    """(largest absolute coordinate change, moved beyond ``tol``)."""
     if len(old) != len(new):
         return math.inf, True
     biggest = max((abs(a - b) for a, b in zip(old, new)), default=0.0)
-    return biggest, bool(biggest > TOLERANCE) or math.isnan(biggest)
+    return biggest, bool(biggest > tol) or math.isnan(biggest)
 
 
 def centroid_shift(old: DataFrame, new: DataFrame, tol: float = TOLERANCE) -> DataFrame:
@@ -131,10 +131,11 @@ class KMeansRun:
         return bool(self.passes) and self.last.converged
 
 
-def one_pass(points: DataFrame, centroids: Centroids, index: int = 0) -> Pass:
+def one_pass(points: DataFrame, centroids: Centroids, index: int = 0, tol: float = TOLERANCE) -> Pass:
     """Assign every point to ``centroids`` and compute each cluster's new centroid.
 
-    A cluster that receives no point disappears; it counts as moved.
+    A cluster that receives no point disappears; it counts as moved, as does
+    one whose centroid changed by more than ``tol`` in some coordinate.
     """
     d = len(centroids[0][1])
     rows = [
@@ -145,13 +146,13 @@ def one_pass(points: DataFrame, centroids: Centroids, index: int = 0) -> Pass:
     sizes = {int(r["cluster"]): int(r["size"]) for r in rows}
     cost = float(sum(r["cost"] or 0.0 for r in rows))
     old = dict(centroids)
-    moved = sum(1 for c, v in new if shift(old[c], v)[1]) + (len(old) - len(new))
+    moved = sum(1 for c, v in new if shift(old[c], v, tol)[1]) + (len(old) - len(new))
     return Pass(index, centroids, new, sizes, cost, moved)
 
 
 def kmeans(points: DataFrame, seeds: Centroids, max_passes: int = MAX_PASSES, output: str | None = None,
-           resume: KMeansRun | None = None) -> KMeansRun:
-    """Lloyd's k-means until no surviving centroid moves beyond 1e-6 in any coordinate.
+           resume: KMeansRun | None = None, tol: float = TOLERANCE) -> KMeansRun:
+    """Lloyd's k-means until no surviving centroid moves beyond ``tol`` (1e-6) in any coordinate.
 
     Stops early on convergence, otherwise after ``max_passes`` passes in all.
     The points are read once and persisted; each pass sends the current k
@@ -164,7 +165,7 @@ def kmeans(points: DataFrame, seeds: Centroids, max_passes: int = MAX_PASSES, ou
     try:
         current = run.centroids if run.passes else seeds
         while len(run.passes) < max_passes and not run.converged:
-            p = one_pass(pts, current, len(run.passes))
+            p = one_pass(pts, current, len(run.passes), tol)
             if output:
                 sinks.write_centroids(centroids_frame(pts.sparkSession, p.new), output, p.index)
             run.passes.append(p)
