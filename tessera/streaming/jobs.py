@@ -24,7 +24,18 @@ from tessera.operators import clustering as km
 from tessera.operators import graph
 from tessera.operators.text import term_stats
 from tessera.sources.corpus import corpus_from_lines
-from tessera.streaming.changelog import batch_path, read_batches, write_batch
+from tessera.streaming.changelog import (
+    batch_ids,
+    latest_batch_before,
+    read_batch,
+    read_batches,
+    read_history,
+    write_batch,
+    write_snapshot,
+)
+
+# Batches between two snapshots of a history that a job rereads each batch.
+SNAPSHOT_EVERY = 20
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, sink, trigger: dict | None, mode: str = "update") -> StreamingQuery:
@@ -108,7 +119,7 @@ def start_mutual_edges_stream(links: DataFrame, store: str, checkpoint: str,
 
 def mutual_edges_table(spark: SparkSession, store: str) -> DataFrame:
     """``src, dst``: every pair that has become mutual so far."""
-    return read_batches(spark, f"{store}/mutual", "src string, dst string").select("src", "dst").distinct()
+    return read_history(spark, f"{store}/mutual", "src string, dst string").distinct()
 
 
 def _new_triangles(spark: SparkSession, new: DataFrame, old: DataFrame) -> DataFrame:
@@ -146,23 +157,29 @@ def _new_triangles(spark: SparkSession, new: DataFrame, old: DataFrame) -> DataF
 
 
 def start_triangle_count_stream(links: DataFrame, store: str, checkpoint: str,
-                                trigger: dict | None = None) -> StreamingQuery:
+                                trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keep the mutual triangle total of a stream of links.
 
     Each micro-batch finds the pairs that became mutual in it, counts the
     triangles they close against the pairs of earlier batches, and writes
     both the new pairs and the count under its batch id.  A replayed batch
-    reads only earlier batches, so it writes the same rows again.
+    reads only earlier batches, so it writes the same rows again.  Every
+    ``snapshot_every`` batches the pair history is folded into one snapshot,
+    so a batch reads one snapshot and a few recent batches, not every
+    batch so far.
     """
     flags = _pair_flags(links)
+    schema = "src string, dst string"
 
     def sink(df: DataFrame, bid: int) -> None:
         spark = df.sparkSession
-        old = read_batches(spark, f"{store}/mutual", "src string, dst string", before=bid).select("src", "dst")
+        old = read_history(spark, f"{store}/mutual", schema, before=bid)
         now = df.where("fwd AND bwd").select("src", "dst").distinct()
         write_batch(now.join(old, ["src", "dst"], "left_anti"), f"{store}/mutual", bid)
-        new = spark.read.parquet(batch_path(f"{store}/mutual", bid))
+        new = read_batch(spark, f"{store}/mutual", schema, bid)
         write_batch(_new_triangles(spark, new, old), f"{store}/triangles", bid)
+        if (bid + 1) % snapshot_every == 0:
+            write_snapshot(spark, f"{store}/mutual", schema, bid + 1)
 
     return _start(flags, "triangle_count_stream", checkpoint, sink, trigger)
 
@@ -217,12 +234,11 @@ def start_streaming_kmeans(points: DataFrame, seeds: Centroids, store: str, chec
 
     def sink(df: DataFrame, bid: int) -> None:
         spark = df.sparkSession
-        prev = read_batches(spark, f"{store}/centroids", schema, before=bid)
-        latest = prev.agg(F.max("batch_id")).first()[0]
+        latest = latest_batch_before(spark, f"{store}/centroids", bid)
         if latest is None:
             state = {c: (0.0, v) for c, v in seeds}
         else:
-            rows = prev.where(F.col("batch_id") == latest).collect()
+            rows = read_batch(spark, f"{store}/centroids", schema, latest).collect()
             state = {int(r["cluster"]): (float(r["weight"]), list(r["centroid"])) for r in rows}
         current = sorted((c, v) for c, (_, v) in state.items())
         a = km.assign_clusters(df.select("features"), current)
@@ -246,6 +262,7 @@ def start_streaming_kmeans(points: DataFrame, seeds: Centroids, store: str, chec
 def streaming_kmeans_table(spark: SparkSession, store: str) -> DataFrame:
     """``cluster, weight, centroid`` after the latest micro-batch."""
     schema = "cluster bigint, weight double, centroid array<double>"
-    t = read_batches(spark, f"{store}/centroids", schema)
-    latest = t.agg(F.max("batch_id").alias("latest"))
-    return t.join(latest, t["batch_id"] == latest["latest"]).select("cluster", "weight", "centroid")
+    ids = batch_ids(spark, f"{store}/centroids")
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return read_batch(spark, f"{store}/centroids", schema, ids[-1])

@@ -10,7 +10,7 @@ import tempfile
 from tessera.operators import clustering as km
 from tessera.operators import graph, text
 from tessera.sources.corpus import corpus_from_lines
-from tessera.streaming import jobs
+from tessera.streaming import changelog, jobs
 
 
 def run_in_two_halves(spark, chunks, schema, start):
@@ -57,6 +57,32 @@ def test_mutual_edges_and_triangles_stream(spark):
     store = run_in_two_halves(spark, chunked(rows, 5), LINK_SCHEMA, jobs.start_triangle_count_stream)
     assert jobs.triangle_count_table(spark, store).collect()[0][0] == want_total
 
+    store = run_in_two_halves(spark, chunked(rows, 3), LINK_SCHEMA,
+                              lambda s, st, cp: jobs.start_triangle_count_stream(s, st, cp, snapshot_every=2))
+    assert changelog.batch_ids(spark, f"{store}/mutual")[-1] >= 4
+    assert jobs.triangle_count_table(spark, store).collect()[0][0] == want_total
+    assert sorted_rows(jobs.mutual_edges_table(spark, store)) == want_pairs
+
+
+def test_history_snapshots(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="history-"), "t")
+    for b in range(6):
+        changelog.write_batch(spark.createDataFrame([(b, f"r{b}")], "n long, s string"), table, b)
+    changelog.write_snapshot(spark, table, "n long, s string", 3)
+    changelog.write_snapshot(spark, table, "n long, s string", 3)  # a replay rewrites it unchanged
+    # A snapshot that stopped while writing (no completion marker) is ignored.
+    os.makedirs(changelog.snapshot_path(table, 5))
+
+    def ns(before):
+        return sorted(r["n"] for r in changelog.read_history(spark, table, "n long, s string", before).collect())
+
+    assert ns(None) == [0, 1, 2, 3, 4, 5]
+    assert ns(5) == [0, 1, 2, 3, 4]
+    assert ns(3) == [0, 1, 2]
+    assert ns(2) == [0, 1]
+    assert ns(0) == []
+    assert changelog.latest_batch_before(spark, table, 4) == 3
+
 
 LINE_SCHEMA = "path string, line_no long, text string, written_at timestamp, loaded_at timestamp"
 
