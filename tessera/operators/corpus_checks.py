@@ -53,24 +53,34 @@ def corpus_quarantine(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def newest_versions(lines: DataFrame, appended_paths: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of each path's newest version, exact repeats counted once.
+def visible_rows(lines: DataFrame) -> DataFrame:
+    """Rows of non-hidden files, each copy group once.
+
+    Copies are rows that agree on path, line number and write time (a
+    double load), whatever else they carry.
+    """
+    return lines.where(~is_hidden(base_name("path"))).dropDuplicates(ROW_KEY)
+
+
+def newest_versions(lines: DataFrame, appended_paths: tuple[str, ...] = (), deduplicated: bool = False) -> DataFrame:
+    """Rows of each path's newest version, copies counted once.
 
     The newest version is the greatest ``written_at`` among the path's
     non-hidden rows.  Paths listed in ``appended_paths`` grow by appending,
     so all their rows stay.  The per-path maximum is a small aggregate
     joined back, which keeps a large file's rows spread over many tasks
-    (a window over the path would put them all in one).
+    (a window over the path would put them all in one).  Pass
+    ``deduplicated`` when ``lines`` already comes from ``visible_rows``.
     """
-    visible = lines.where(~is_hidden(base_name("path"))).dropDuplicates()
+    visible = lines if deduplicated else visible_rows(lines)
     latest = visible.groupBy("path").agg(F.max("written_at").alias("_latest"))
     keep = (F.col("written_at") == F.col("_latest")) | F.col("path").isin(list(appended_paths))
     return visible.join(latest, "path").where(keep).drop("_latest")
 
 
-def oldest_versions(lines: DataFrame) -> DataFrame:
-    """Rows of each path's first version, exact repeats counted once."""
-    visible = lines.where(~is_hidden(base_name("path"))).dropDuplicates()
+def oldest_versions(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Rows of each path's first version, copies counted once."""
+    visible = lines if deduplicated else visible_rows(lines)
     first = visible.groupBy("path").agg(F.min("written_at").alias("_first"))
     return visible.join(first, "path").where(F.col("written_at") == F.col("_first")).drop("_first")
 

@@ -104,11 +104,12 @@ def inverted_index_latest(spark: SparkSession, folder: str, stored: str | None =
     first version; documents with a rewritten file are then replaced by the
     index of their newest versions.
     """
-    lines = spread(table(spark, folder, "corpus_lines"))
     stored = stored or work_folder(spark, "index-store")
-    first = corpus_from_lines(corpus_checks.oldest_versions(lines))
+    # Hidden files dropped and copies removed once, for both versions.
+    visible = reliable_checkpoint(corpus_checks.visible_rows(spread(table(spark, folder, "corpus_lines"))))
+    first = corpus_from_lines(corpus_checks.oldest_versions(visible, deduplicated=True))
     text.term_frequencies(first).write.mode("errorifexists").parquet(stored)
-    newest = corpus_from_lines(corpus_checks.newest_versions(lines, APPENDED_FILES))
+    newest = corpus_from_lines(corpus_checks.newest_versions(visible, APPENDED_FILES, deduplicated=True))
     rewritten = newest.join(first.select("path", "written_at").distinct(), ["path", "written_at"], "left_anti")
     fresh_docs = rewritten.select("doc").distinct()
     fresh = text.term_frequencies(newest.join(fresh_docs, "doc", "left_semi"))
@@ -162,6 +163,35 @@ from (
 )
 """
 
+LATEST_TERM_FREQUENCIES_SQL = """
+with v as (
+  select path, line_no, written_at, any_value(text) as text
+  from corpus_lines
+  where not (starts_with(regexp_extract(path, '[^/]*$', 0), '_') or starts_with(regexp_extract(path, '[^/]*$', 0), '.'))
+  group by path, line_no, written_at
+),
+latest as (select path, max(written_at) as newest from v group by path),
+kept as (
+  select v.path, v.text from v join latest using (path)
+  where v.written_at = latest.newest or v.path = 'archive/handbook.txt'
+),
+tok as (
+  select regexp_extract(path, '[^/]*$', 0) as doc, unnest(regexp_extract_all(lower(text), '[a-z0-9]+')) as term
+  from kept
+)
+select term, doc, count(*)::bigint as tf from tok group by term, doc
+"""
+
+INVERTED_INDEX_LATEST_SQL = f"""
+select term, doc_freq, total_freq, total_freq / doc_freq as avg_freq,
+  (h // 100)::varchar || '.' || lpad((h % 100)::varchar, 2, '0') as avg_text
+from (
+  select term, count(*)::bigint as doc_freq, sum(tf)::bigint as total_freq,
+    ((200 * sum(tf) + count(*)) // (2 * count(*)))::bigint as h
+  from ({LATEST_TERM_FREQUENCIES_SQL}) group by term
+)
+"""
+
 DOCUMENT_STATS_SQL = f"""
 with l as (select doc, count(*)::bigint as lines from ({CORPUS_SQL}) group by doc),
 t as (select doc, sum(tf)::bigint as tokens, count(*)::bigint as terms from ({TERM_FREQUENCIES_SQL}) group by doc)
