@@ -246,6 +246,13 @@ select cluster, max(n)::bigint as size, list(m order by i) as centroid from (
 ) group by cluster
 """
 
+CENTROID_SHIFT_SQL = f"""
+with s as (select cluster, generate_subscripts(centroid, 1) as i, unnest(centroid) as v from ({READ_CENTROIDS_SQL})),
+n as (select cluster, generate_subscripts(centroid, 1) as i, unnest(centroid) as v from ({KMEANS_STEP_SQL})),
+d as (select cluster, max(abs(n.v - s.v)) as max_shift from n join s using (cluster, i) group by cluster)
+select cluster, max_shift, max_shift > 1e-6 as moved from d
+"""
+
 CLUSTER_SIZES_PER_DAY_SQL = f"""
 with x as (select (observed_at at time zone 'UTC')::date as day, cluster from ({ASSIGN_CLUSTERS_SQL})),
 c as (select day, cluster, count(*)::bigint as points from x group by day, cluster)

@@ -192,6 +192,11 @@ from (
 )
 """
 
+POSTING_LISTS_SQL = f"""
+select term, list(struct_pack(doc := doc, tf := tf) order by doc) as postings
+from ({TERM_FREQUENCIES_SQL}) group by term
+"""
+
 DOCUMENT_STATS_SQL = f"""
 with l as (select doc, count(*)::bigint as lines from ({CORPUS_SQL}) group by doc),
 t as (select doc, sum(tf)::bigint as tokens, count(*)::bigint as terms from ({TERM_FREQUENCIES_SQL}) group by doc)

@@ -27,6 +27,8 @@ CASES = {
     "corpus_file_report": (t.corpus_file_report, t.CORPUS_FILE_REPORT_SQL),
     "daily_term_counts": (t.daily_term_counts, t.DAILY_TERM_COUNTS_SQL),
     "term_search_any": (t.term_search_any, t.TERM_SEARCH_ANY_SQL),
+    "posting_lists": (t.posting_lists, t.POSTING_LISTS_SQL),
+    "centroid_shift": (c.centroid_shift, c.CENTROID_SHIFT_SQL),
     "inverted_index_latest": (t.inverted_index_latest, t.INVERTED_INDEX_LATEST_SQL),
     "tf_idf": (t.tf_idf, t.TF_IDF_SQL),
     "edge_file_report": (g.edge_file_report, g.EDGE_FILE_REPORT_SQL),
