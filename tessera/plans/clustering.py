@@ -218,9 +218,11 @@ select p.point_id, p.observed_at, s.cluster,
 from points p, s where p.features is not null
 """
 
-ASSIGNED_POINTS_SQL = f"""
+def _assigned_points_sql(source: str) -> str:
+    """Rows of ``source`` with a vector, plus their nearest seed (-1 if none is finite)."""
+    return f"""
 with s as ({READ_CENTROIDS_SQL}),
-p as (select row_number() over () as rid, * from points where features is not null),
+p as (select row_number() over () as rid, * from {source} where features is not null),
 d as (
   select rid, s.cluster,
     list_reduce(list_transform(list_zip(p.features, s.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda a, b: a + b)
@@ -232,27 +234,47 @@ b as (
     min(sq_dist) filter (where isfinite(sq_dist)) as sq_dist
   from d group by rid
 )
-select p.point_id, p.observed_at, p.features, coalesce(b.cluster, -1)::bigint as cluster, b.sq_dist
+select p.* exclude (rid), coalesce(b.cluster, -1)::bigint as cluster, b.sq_dist
 from p join b using (rid)
 """
 
-ASSIGN_CLUSTERS_SQL = f"select point_id, observed_at, cluster, sq_dist from ({ASSIGNED_POINTS_SQL})"
 
-KMEANS_STEP_SQL = f"""
-with a as (select features, cluster from ({ASSIGNED_POINTS_SQL}) where cluster >= 0),
+def _step_sql(assigned: str) -> str:
+    """``cluster, size, centroid``: the mean of each cluster's assigned points."""
+    return f"""
+with a as (select features, cluster from ({assigned}) where cluster >= 0),
 e as (select cluster, generate_subscripts(features, 1) as i, unnest(features) as v from a)
 select cluster, max(n)::bigint as size, list(m order by i) as centroid from (
   select cluster, i, avg(v) as m, count(*) as n from e group by cluster, i
 ) group by cluster
 """
 
-CENTROID_SHIFT_SQL = f"""
+
+def _shift_sql(step: str) -> str:
+    """``cluster, max_shift, moved``: each new centroid against its seed."""
+    return f"""
 with s as (select cluster, generate_subscripts(centroid, 1) as i, unnest(centroid) as v from ({READ_CENTROIDS_SQL})),
-n as (select cluster, generate_subscripts(centroid, 1) as i, unnest(centroid) as v from ({KMEANS_STEP_SQL})),
+n as (select cluster, generate_subscripts(centroid, 1) as i, unnest(centroid) as v from ({step})),
 d as (select cluster, max(abs(n.v - s.v)) as max_shift from n join s using (cluster, i) group by cluster)
 select cluster, max_shift, max_shift > 1e-6 as moved from d
 """
 
+
+ASSIGNED_POINTS_SQL = _assigned_points_sql("points")
+
+ASSIGN_CLUSTERS_SQL = f"select point_id, observed_at, cluster, sq_dist from ({ASSIGNED_POINTS_SQL})"
+
+KMEANS_STEP_SQL = _step_sql(ASSIGNED_POINTS_SQL)
+
+CENTROID_SHIFT_SQL = _shift_sql(KMEANS_STEP_SQL)
+
+_FILE_STEP_SQL = _step_sql(_assigned_points_sql(f"({READ_POINTS_SQL})"))
+
+KMEANS_ONE_PASS_JOB_SQL = f"""
+select st.cluster, st.size, st.centroid, sh.moved
+from ({_FILE_STEP_SQL}) st join ({_shift_sql(_FILE_STEP_SQL)}) sh using (cluster)
+"""
+
 CLUSTER_SIZES_PER_DAY_SQL = f"""
 with x as (select (observed_at at time zone 'UTC')::date as day, cluster from ({ASSIGN_CLUSTERS_SQL})),
 c as (select day, cluster, count(*)::bigint as points from x group by day, cluster)

@@ -62,3 +62,48 @@ def assert_same(spark_df, duck_df: pd.DataFrame) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def assert_close(spark_df, duck_df: pd.DataFrame, tol: float) -> None:
+    """Like ``assert_same``, but doubles only need to agree within ``tol`` (relative or absolute).
+
+    Rows are matched by their columns rounded to 3 places, so tiny
+    differences do not change the order.
+    """
+    columns = list(spark_df.columns)
+
+    def rows(df):
+        out = [tuple(_exact(x) for x in rec) for rec in df[columns].itertuples(index=False, name=None)]
+        return sorted(out, key=lambda r: repr(_coarse(r)))
+
+    got, want = rows(spark_df.toPandas()), rows(duck_df)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert _close(g, w, tol), f"{g} != {w}"
+
+
+def _exact(v):
+    if isinstance(v, float):
+        return ("~nan",) if math.isnan(v) else v
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_exact(x) for x in v)
+    return _norm(v)
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from oracle import assert_same, duck
+from oracle import assert_close, assert_same, duck
 from tessera.plans import clustering as c
 from tessera.plans import graph as g
 from tessera.plans import text as t
@@ -78,3 +78,21 @@ def test_matches_reference_sql(spark, data_root, folder_name, name):
         pytest.skip(f"no {folder_name} tables")
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder, sql))
+
+
+# Means of many doubles: Spark and DuckDB add in different orders, so the
+# last bits differ and a value can fall either side of a 6-place rounding.
+CLOSE_CASES = {
+    "kmeans_one_pass_job": (c.kmeans_one_pass_job, c.KMEANS_ONE_PASS_JOB_SQL),
+}
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+@pytest.mark.parametrize("name", sorted(CLOSE_CASES))
+def test_matches_reference_sql_within_rounding(spark, data_root, folder_name, name):
+    folder = os.path.join(data_root, folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {folder_name} tables")
+    job, sql = CLOSE_CASES[name]
+    assert_close(job(spark, folder), duck(folder, sql), tol=1e-9)
+
