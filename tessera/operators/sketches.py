@@ -13,7 +13,7 @@ def _colour(node: F.Column, colours: int, seed: int) -> F.Column:
 
 
 def approx_triangle_count(mutual: DataFrame, colours: int | None = None, seed: int = 17,
-                          exact_below: int = 20_000_000) -> DataFrame:
+                          exact_below: int = 20_000_000, min_survivors: int = 10_000) -> DataFrame:
     """``triangles_estimate, mutual_pairs`` for an undirected ``src<dst`` graph.
 
     Colour-coding sparsification (Pagh and Tsourakakis, "Colorful triangle
@@ -21,18 +21,27 @@ def approx_triangle_count(mutual: DataFrame, colours: int | None = None, seed: i
     C hash colours and only pairs whose ends share a colour are kept.  A
     triangle survives with probability 1/C^2, so the count of the sparse
     graph times C^2 is unbiased, while the work drops roughly by C.
-    With ``colours=None`` C grows with the pair count and is 1 (an exact
-    count) below ``exact_below`` pairs.
+
+    With ``colours=None`` C starts at one colour per ``exact_below`` pairs
+    (1, an exact count, on smaller graphs).  If fewer than ``min_survivors``
+    triangles survive, the estimate would be too noisy (relative error about
+    1/sqrt(survivors)), so C is halved and the count repeated, down to an
+    exact count; the repeated counts cost at most about as much as the last.
     """
     pairs = mutual.select("src", "dst")
     m = pairs.count()
     c = colours if colours is not None else max(1, -(-m // exact_below))
-    kept = pairs
-    if c > 1:
-        kept = pairs.where(_colour(F.col("src"), c, seed) == _colour(F.col("dst"), c, seed))
-    counted = graph.count_triangles(kept)
-    return counted.select(
-        (F.col("triangles") * float(c * c)).alias("triangles_estimate"), F.lit(m).cast("long").alias("mutual_pairs")
+    while True:
+        kept = pairs
+        if c > 1:
+            kept = pairs.where(_colour(F.col("src"), c, seed) == _colour(F.col("dst"), c, seed))
+        survivors = graph.count_triangles(kept).first()["triangles"]
+        if c == 1 or colours is not None or survivors >= min_survivors:
+            break
+        c = max(1, c // 2)
+    spark = mutual.sparkSession
+    return spark.createDataFrame(
+        [(float(survivors) * c * c, m)], "triangles_estimate double, mutual_pairs bigint"
     )
 
 
