@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
+from tessera.session import reliable_checkpoint
 
 
 def _colour(node: F.Column, colours: int, seed: int) -> F.Column:
@@ -78,10 +80,6 @@ def heavy_hitters(tokens: DataFrame, column: str, share: float = 0.005, slack: f
     checkpointed, so N is read from them without a second pass.  Null
     values are not counted.
     """
-    import pandas as pd
-
-    from tessera.session import reliable_checkpoint
-
     k = int(-(-1 // slack))
     schema = f"is_total boolean, {column} string, c long"
 

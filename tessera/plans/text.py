@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import corpus_checks, text
+from tessera.operators import corpus_checks, sketches, text
 from tessera.plans.tables import spread, table
 from tessera.session import reliable_checkpoint, work_folder
 from tessera.sources import sinks
@@ -289,8 +289,6 @@ def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01)
 
 def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """``q, length``: approximate quartiles and 99th percentile of document length in tokens."""
-    from tessera.operators import sketches
-
     lengths = text.document_stats(corpus(spark, folder)).select("tokens")
     est = sketches.approx_quantiles(lengths, "tokens", [0.25, 0.5, 0.75, 0.99], value_name="length")
     return est.select("q", F.col("length").cast("long").alias("length"))
@@ -298,7 +296,5 @@ def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_terms(spark: SparkSession, folder: str, share: float = 0.005, slack: float = 0.001) -> DataFrame:
     """``term, count_estimate``: terms above ``share`` of all tokens, from mergeable summaries."""
-    from tessera.operators import sketches
-
     tokens = text.tokenize(corpus(spark, folder)).select("term")
     return sketches.heavy_hitters(tokens, "term", share, slack)
