@@ -104,7 +104,14 @@ def read_history(spark: SparkSession, table: str, schema: str, before: int | Non
     return spark.read.schema(schema).parquet(*paths)
 
 
-def write_snapshot(spark: SparkSession, table: str, schema: str, upto: int) -> None:
-    """Fold every batch below ``upto`` into ``<table>_snapshots/upto=<upto>`` (rewritten on replay)."""
+def write_snapshot(spark: SparkSession, table: str, schema: str, upto: int, combine=None) -> None:
+    """Fold every batch below ``upto`` into ``<table>_snapshots/upto=<upto>`` (rewritten on replay).
+
+    ``combine``, when given, reduces the rows before they are written (for
+    example the latest count per key); it must give the same answer when
+    applied again to its own output plus later rows.
+    """
     rows = read_history(spark, table, schema, upto, snapshots_below=upto)
+    if combine is not None:
+        rows = combine(rows)
     rows.write.mode("overwrite").parquet(snapshot_path(table, upto))

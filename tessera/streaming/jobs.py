@@ -47,22 +47,44 @@ def _start(df: DataFrame, name: str, checkpoint: str, sink, trigger: dict | None
 # ------------------------------------------------------------------ text
 
 
-def start_index_stream(lines: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+TF_SCHEMA = "term string, doc string, tf bigint"
+DAILY_SCHEMA = "day date, term string, n bigint"
+
+
+def _latest_counts(keys: tuple[str, ...], count: str):
+    """Reduce change rows to the largest (current) count per key."""
+    return lambda rows: rows.groupBy(*keys).agg(F.max(count).alias(count))
+
+
+def _changes_sink(table: str, schema: str, keys: tuple[str, ...], count: str, snapshot_every: int):
+    """Write each batch's changed counts; every ``snapshot_every`` batches fold the history."""
+
+    def sink(df: DataFrame, bid: int) -> None:
+        write_batch(df, table, bid)
+        if (bid + 1) % snapshot_every == 0:
+            write_snapshot(df.sparkSession, table, schema, bid + 1, _latest_counts(keys, count))
+
+    return sink
+
+
+def start_index_stream(lines: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
+                       snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keep per-(term, doc) counts of a stream of corpus lines.
 
     Spark's state store holds each pair's running count; every micro-batch
     writes the pairs it changed.  Counts only grow, so the current count of
-    a pair is the largest one written.
+    a pair is the largest one written; every ``snapshot_every`` batches the
+    history is folded to one row per pair.
     """
     tokens = corpus_from_lines(lines).select("doc", F.explode(word_tokens("text")).alias("term"))
     counts = tokens.groupBy("term", "doc").agg(F.count(F.lit(1)).alias("tf"))
-    return _start(counts, "index_stream", checkpoint, lambda df, bid: write_batch(df, f"{store}/tf", bid), trigger)
+    sink = _changes_sink(f"{store}/tf", TF_SCHEMA, ("term", "doc"), "tf", snapshot_every)
+    return _start(counts, "index_stream", checkpoint, sink, trigger)
 
 
 def index_stream_table(spark: SparkSession, store: str) -> DataFrame:
     """``term, doc_freq, total_freq, avg_freq``: term statistics of every line consumed so far."""
-    changes = read_batches(spark, f"{store}/tf", "term string, doc string, tf bigint")
-    tf = changes.groupBy("term", "doc").agg(F.max("tf").alias("tf"))
+    tf = _latest_counts(("term", "doc"), "tf")(read_history(spark, f"{store}/tf", TF_SCHEMA))
     return term_stats(tf).select("term", "doc_freq", "total_freq", "avg_freq")
 
 
@@ -73,21 +95,19 @@ def publish_index_table(spark: SparkSession, store: str, output: str) -> DataFra
 
 
 def start_daily_term_counts_stream(lines: DataFrame, store: str, checkpoint: str,
-                                   trigger: dict | None = None) -> StreamingQuery:
+                                   trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Per day of writing, running counts of each term; a late row still lands on its day."""
     tokens = corpus_from_lines(lines).select(
         F.to_date("written_at").alias("day"), F.explode(word_tokens("text")).alias("term")
     )
     counts = tokens.groupBy("day", "term").agg(F.count(F.lit(1)).alias("n"))
-    return _start(
-        counts, "daily_term_counts_stream", checkpoint, lambda df, bid: write_batch(df, f"{store}/daily", bid), trigger
-    )
+    sink = _changes_sink(f"{store}/daily", DAILY_SCHEMA, ("day", "term"), "n", snapshot_every)
+    return _start(counts, "daily_term_counts_stream", checkpoint, sink, trigger)
 
 
 def daily_term_counts_table(spark: SparkSession, store: str) -> DataFrame:
     """``day, tokens, terms`` of every line consumed so far."""
-    changes = read_batches(spark, f"{store}/daily", "day date, term string, n bigint")
-    per = changes.groupBy("day", "term").agg(F.max("n").alias("n"))
+    per = _latest_counts(("day", "term"), "n")(read_history(spark, f"{store}/daily", DAILY_SCHEMA))
     return per.groupBy("day").agg(F.sum("n").cast("long").alias("tokens"), F.count(F.lit(1)).alias("terms"))
 
 

@@ -108,6 +108,15 @@ def test_index_and_daily_streams(spark):
     store = run_in_two_halves(spark, chunked(rows, 4), LINE_SCHEMA, jobs.start_daily_term_counts_stream)
     assert sorted_rows(jobs.daily_term_counts_table(spark, store)) == want_daily
 
+    # The same with the change history folded every two batches.
+    store = run_in_two_halves(spark, chunked(rows, 3), LINE_SCHEMA,
+                              lambda s, st, cp: jobs.start_index_stream(s, st, cp, snapshot_every=2))
+    assert changelog.batch_ids(spark, f"{store}/tf")[-1] >= 4
+    assert sorted_rows(jobs.index_stream_table(spark, store)) == want
+    store = run_in_two_halves(spark, chunked(rows, 3), LINE_SCHEMA,
+                              lambda s, st, cp: jobs.start_daily_term_counts_stream(s, st, cp, snapshot_every=2))
+    assert sorted_rows(jobs.daily_term_counts_table(spark, store)) == want_daily
+
 
 POINT_SCHEMA = "point_id string, features array<double>, observed_at timestamp"
 
