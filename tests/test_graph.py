@@ -143,3 +143,20 @@ def test_keep_self_loops_switch(spark):
     assert ("2", "2") in rows(graph.canonical_edges(e, keep_self_loops=True))
     assert total(graph.mutual_triangle_count(e)) == 1
     assert total(graph.mutual_triangle_count(e, keep_self_loops=True)) == 5
+
+
+def test_edge_file_report(spark):
+    from datetime import datetime
+
+    from tessera.sources.edges import edge_file_report
+
+    t = datetime(2026, 3, 1)
+    # Made-up edge file lines, some malformed on purpose.
+    rows = [
+        ("edges/a.txt", "1, 2", t), ("edges/a.txt", "2, 2", t), ("edges/a.txt", "1,2", t), ("edges/a.txt", "", t),
+        ("edges/a.txt", "3, 4, ", t), ("mutual/p-0", "1\t2", t), ("mutual/p-0", "5\t5\t", t),
+        ("mutual/p-0", "1\t2\t3", t), ("other/x", "1, 2", t),
+    ]
+    df = spark.createDataFrame(rows, "path string, line string, loaded_at timestamp")
+    got = sorted(tuple(r) for r in edge_file_report(df).select("path", "kind", "lines", "edges", "rejected", "self_loops").collect())
+    assert got == [("edges/a.txt", "directed", 5, 3, 2, 1), ("mutual/p-0", "undirected", 3, 2, 1, 1)]

@@ -137,3 +137,14 @@ def test_index_matches_counting_by_hand(spark, rows):
         assert r["total_freq"] == sum(n for _, n in postings)
         assert r["postings"] == "".join(f"{d}:{n};" for d, n in postings)
     assert sum(r["total_freq"] for r in index) == sum(tokens.values())
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**12), st.integers(1, 10**6)), min_size=1, max_size=40))
+def test_two_decimal_means_round_half_up(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r[0] for r in df.select(ratio_two_decimals("n", "d")).collect()]
+    want = [str((Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for n, d in pairs]
+    assert got == want
