@@ -2,9 +2,10 @@
 
 Points are a DataFrame with a ``features`` column of ``array<double>``;
 centroids are ``(cluster, vector)`` pairs held on the driver.  A pass
-assigns every point to its nearest centroid inside one projection (no
-shuffle of points) and aggregates per cluster with partial aggregation, so
-only k rows per task cross the network and k rows reach the driver.
+assigns every point to its nearest centroid where the point lies (one
+Arrow batch at a time, no shuffle of points) and aggregates per cluster
+with partial aggregation, so only k rows per task cross the network and k
+rows reach the driver.
 """
 
 from __future__ import annotations
