@@ -43,10 +43,13 @@ def index_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     return index
 
 
-def mutual_graph_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Write each pair of the edge files linked both ways once, as ``low<TAB>high``."""
+def mutual_graph_files(spark: SparkSession, input_path: str, output: str, keep_self_loops: bool = False) -> DataFrame:
+    """Write each pair of the edge files linked both ways once, as ``low<TAB>high``.
+
+    With ``keep_self_loops`` a looped node is also written, as ``a<TAB>a``.
+    """
     _fail_if_exists(spark, output)
-    pairs = reliable_checkpoint(graph.mutual_edges(read_edge_files(spark, input_path)))
+    pairs = reliable_checkpoint(graph.mutual_edges(read_edge_files(spark, input_path), keep_self_loops))
     sinks.write_edges(pairs, output)
     return pairs
 

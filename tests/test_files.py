@@ -65,6 +65,9 @@ def test_mutual_graph_and_triangle_files(spark):
     files.triangle_count_files(spark, looped, with_loops, keep_self_loops=True)
     assert output_lines(plain) == [LABEL + "1"]
     assert output_lines(with_loops) == [LABEL + "5"]
+    looped_graph = fresh("looped-mutual")
+    files.mutual_graph_files(spark, looped, looped_graph, keep_self_loops=True)
+    assert sorted(output_lines(looped_graph)) == ["1\t10", "1\t2", "10\t2", "2\t2", "2\t4"]
 
 
 def test_kmeans_files(spark):
