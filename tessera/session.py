@@ -16,19 +16,21 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     It is read from ``spark.checkpoint.dir``.  Only a local session may fall
-    back to a fresh temporary folder; on a cluster a machine-local folder is
-    invisible to the executors, so a missing setting is an error there.
+    back to the context's checkpoint folder or a fresh temporary one; on a
+    cluster a machine-local folder is invisible to the executors, so a
+    missing setting is an error there.  The setting itself is never changed
+    (Spark does not allow it on a running session).
     """
+    sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder that every executor can reach"
             )
-        base = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        base = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="tessera-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
