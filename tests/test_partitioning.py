@@ -44,3 +44,14 @@ def test_kmeans_same_for_any_input_partitions(spark, folder):
         assert [cl for cl, _ in a.centroids] == [cl for cl, _ in b.centroids]
         for (_, u), (_, v) in zip(a.centroids, b.centroids):
             assert max(abs(x - y) for x, y in zip(u, v)) < 1e-9
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from tessera.plans.tables import spread
+
+    want = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == want
+    wide = spark.range(100).repartition(want + 3)
+    assert spread(wide) is wide
+    assert spread(narrow).count() == 100
