@@ -79,3 +79,10 @@ def test_kmeans_files(spark):
     assert rows == [(0, 3, [1.0, 2 / 3], 3, True), (1, 2, [10.0, 1.0], 3, True)]
     assert output_lines(os.path.join(out, "iteration-0")) == ["0\t0.0,1.0", "1\t7.666666666666667,0.6666666666666666"]
     assert output_lines(os.path.join(out, "iteration-2")) == ["0\t1.0,0.6666666666666666", "1\t10.0,1.0"]
+
+
+def test_index_files_from_a_glob(spark):
+    folder = folder_with({"a.txt": "one two\n", "b.txt": "two\n", "c.md": "three\n"})
+    out = fresh("glob-index")
+    files.index_files(spark, os.path.join(folder, "*.txt"), out)
+    assert output_lines(out) == ["one\t\t1.00,a.txt:1;", "two\t\t1.00,a.txt:1;b.txt:1;"]
