@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -48,6 +48,35 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+class Scratch:
+    """Intermediate tables of one job, in a folder of their own under the shared folder.
+
+    A written table survives lost executors, cuts the lineage and has a known
+    size.  An aggregate that is written before it is joined also leaves the
+    join free to split a hot key, which Spark does only where neither side's
+    partitioning is needed by an aggregate below the join.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = work_folder(spark, name)
+        self._tables: list[DataFrame] = []
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """``df``, written and read back."""
+        path = f"{self.folder}/{len(self._tables)}"
+        df.write.parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        self._tables.append(kept)
+        return kept
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this object wrote and nothing will read again."""
+        for number in (i for i, t in enumerate(self._tables) if any(t is x for x in tables)):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{number}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A session for running the jobs on one machine."""
     return (
