@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import licences, mixing, quality, secrets, token_counts, token_files, url_filter
+from tessera.llm import decontamination, licences, mixing, near_duplicates, quality, secrets, token_counts, token_files, toxicity, url_filter
 from tessera.plans.tables import spread, table
 from tessera.session import work_folder
 
 OVER_LIMIT = 512
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 END_ID = 1
+TOXIC_SCORE = 0.7
 
 
 def _tokenizer(name: str) -> str:
@@ -24,6 +25,35 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(table(spark, folder, "documents"))
 
 
+def held_out(key: str = "doc_id") -> F.Column:
+    """A third of all documents, whose labels no model may learn from."""
+    return F.crc32(F.col(key).cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the folder's toxicity labels, without the held-out ones."""
+    labels = table(spark, folder, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    return toxicity.train(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark passage, one row per passage."""
+    found = decontamination.benchmark_overlaps(_documents(spark, folder), table(spark, folder, "benchmark"))
+    return found.drop("content").withColumnRenamed("item", "item_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, and where it is toxic."""
+    found = toxicity.toxicity_scores(_documents(spark, folder), toxicity_model(spark, folder))
+    spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["start"], s["end"])), ",")
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), spans.alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, folder))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed one training sequence."""
     counts = token_counts.token_counts(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), work_folder(spark, "token-cache"))
