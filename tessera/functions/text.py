@@ -18,7 +18,7 @@ def word_tokens(text: Column | str) -> Column:
 
 def base_name(path: Column | str) -> Column:
     """The file name after the last '/', unchanged."""
-    return F.regexp_extract(path, r"[^/]*$", 0)
+    return F.substring_index(path, "/", -1)
 
 
 def is_hidden(name: Column | str) -> Column:

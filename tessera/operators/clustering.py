@@ -11,12 +11,14 @@ rows reach the driver.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_day
 from tessera.functions.vectors import (
     Centroids,
     checked_features,
@@ -49,8 +51,11 @@ def assign_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Input rows with vectors, plus ``cluster`` (nearest, -1 if none) and ``sq_dist``.
 
     Points are not shuffled: the centroids travel with the plan, and each
-    Arrow batch of points is matched against them as one matrix.
+    Arrow batch of points is matched against them as one matrix.  Without
+    centroids, as after a run on no usable point, every cluster is -1.
     """
+    if not centroids:
+        return usable(points).withColumns({"cluster": F.lit(-1).cast("long"), "sq_dist": F.lit(None).cast("double")})
     d = len(centroids[0][1])
     checked = usable(points).withColumn("features", checked_features(F.col("features"), d))
     best = checked.withColumn("_best", nearest_centroid(F.col("features"), centroids))
@@ -116,8 +121,16 @@ class Pass:
 
 @dataclass
 class KMeansRun:
+    """``passes`` are in order; a resumed run holds those from ``earlier`` on."""
+
     seeds: Centroids
     passes: list[Pass] = field(default_factory=list)
+    earlier: int = 0
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    @property
+    def count(self) -> int:
+        return self.earlier + len(self.passes)
 
     @property
     def last(self) -> Pass:
@@ -158,17 +171,18 @@ def kmeans(points: DataFrame, seeds: Centroids, max_passes: int = MAX_PASSES, ou
     Stops early on convergence, otherwise after ``max_passes`` passes in all.
     The points are read once and persisted; each pass sends the current k
     centroids as literals.  With ``output`` every pass is written as
-    ``iteration-N``.  ``resume`` continues a run whose earlier passes are
-    known (for example read back from ``output``).
+    ``iteration-N`` and marked with the run's id, so passes that an older
+    run left in the same folder are never taken for its own.  ``resume``
+    continues a run whose latest passes are known.
     """
     run = resume or KMeansRun(seeds)
     pts = usable(points).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = run.centroids if run.passes else seeds
-        while len(run.passes) < max_passes and not run.converged:
-            p = one_pass(pts, current, len(run.passes), tol)
+        while run.count < max_passes and not run.converged:
+            p = one_pass(pts, current, run.count, tol)
             if output:
-                sinks.write_centroids(centroids_frame(pts.sparkSession, p.new), output, p.index)
+                sinks.write_centroids(centroids_frame(pts.sparkSession, p.new), output, p.index, run.id)
             run.passes.append(p)
             current = p.new
             if not current:
@@ -181,7 +195,7 @@ def kmeans(points: DataFrame, seeds: Centroids, max_passes: int = MAX_PASSES, ou
 def result_frame(spark: SparkSession, run: KMeansRun) -> DataFrame:
     """``cluster, size, centroid, passes, converged`` of a finished run."""
     last = run.last
-    rows = [(c, last.sizes[c], v, len(run.passes), run.converged) for c, v in last.new]
+    rows = [(c, last.sizes[c], v, run.count, run.converged) for c, v in last.new]
     schema = "cluster bigint, size bigint, centroid array<double>, passes int, converged boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -237,6 +251,6 @@ def separation(spark: SparkSession, centroids: Centroids) -> DataFrame:
 def cluster_sizes_per_day(points: DataFrame, centroids: Centroids, time_col: str = "observed_at") -> DataFrame:
     """``day, cluster, points, share`` with cluster -1 included."""
     a = assign_clusters(points.select(time_col, "features"), centroids)
-    per = a.groupBy(F.to_date(time_col).alias("day"), "cluster").agg(F.count(F.lit(1)).alias("points"))
+    per = a.groupBy(utc_day(time_col).alias("day"), "cluster").agg(F.count(F.lit(1)).alias("points"))
     day_total = F.sum("points").over(Window.partitionBy("day"))
     return per.withColumn("share", F.col("points") / day_total)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import base_name, is_hidden, word_tokens
+from tessera.session import Scratch
 
 ROW_KEY = ["path", "line_no", "written_at"]
 
@@ -33,7 +34,9 @@ def corpus_file_report(lines: DataFrame) -> DataFrame:
         F.sum("repeated_rows").cast("long").alias("repeated_rows"),
         F.sum("empty_lines").cast("long").alias("empty_lines"),
     ).withColumn("doc", base_name("path"))
-    names = per_path.groupBy("doc").agg(F.count(F.lit(1)).alias("_paths"))
+    scratch = Scratch(lines.sparkSession, "file-report")
+    per_path = scratch.table(per_path)
+    names = scratch.table(per_path.groupBy("doc").agg(F.count(F.lit(1)).alias("_paths")))
     return per_path.join(names, "doc").select(
         "path",
         "doc",
@@ -68,12 +71,12 @@ def newest_versions(lines: DataFrame, appended_paths: tuple[str, ...] = (), dedu
     The newest version is the greatest ``written_at`` among the path's
     non-hidden rows.  Paths listed in ``appended_paths`` grow by appending,
     so all their rows stay.  The per-path maximum is a small aggregate
-    joined back, which keeps a large file's rows spread over many tasks
-    (a window over the path would put them all in one).  Pass
+    written and joined back, which lets a large file's rows be split over
+    many tasks (a window over the path would put them all in one).  Pass
     ``deduplicated`` when ``lines`` already comes from ``visible_rows``.
     """
     visible = lines if deduplicated else visible_rows(lines)
-    latest = visible.groupBy("path").agg(F.max("written_at").alias("_latest"))
+    latest = Scratch(lines.sparkSession, "newest").table(visible.groupBy("path").agg(F.max("written_at").alias("_latest")))
     keep = (F.col("written_at") == F.col("_latest")) | F.col("path").isin(list(appended_paths))
     return visible.join(latest, "path").where(keep).drop("_latest")
 
@@ -81,7 +84,7 @@ def newest_versions(lines: DataFrame, appended_paths: tuple[str, ...] = (), dedu
 def oldest_versions(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Rows of each path's first version, copies counted once."""
     visible = lines if deduplicated else visible_rows(lines)
-    first = visible.groupBy("path").agg(F.min("written_at").alias("_first"))
+    first = Scratch(lines.sparkSession, "oldest").table(visible.groupBy("path").agg(F.min("written_at").alias("_first")))
     return visible.join(first, "path").where(F.col("written_at") == F.col("_first")).drop("_first")
 
 
@@ -92,5 +95,6 @@ def merge_document_index(stored_tf: DataFrame, fresh_tf: DataFrame, fresh_docs:
     lists the rewritten documents (one ``doc`` column), including any whose
     new version has no tokens at all.
     """
-    kept = stored_tf.join(fresh_docs.select("doc").distinct(), "doc", "left_anti")
+    fresh = Scratch(stored_tf.sparkSession, "fresh-docs").table(fresh_docs.select("doc").distinct())
+    kept = stored_tf.join(fresh, "doc", "left_anti")
     return kept.select("term", "doc", "tf").unionByName(fresh_tf.select("term", "doc", "tf"))

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import reliable_checkpoint
+from tessera.functions.time import utc_day
+from tessera.session import Scratch, reliable_checkpoint
 
 
 def drop_null_ends(edges: DataFrame) -> DataFrame:
@@ -169,14 +170,14 @@ def mutual_links_per_day(edges: DataFrame, time_col: str = "created_at") -> Data
     """``day, pairs``: pairs dated by the first link of their second direction."""
     s = pair_summary(edges, time_col).where("fwd AND bwd")
     became = F.greatest("fwd_first", "bwd_first")
-    return s.groupBy(F.to_date(became).alias("day")).agg(F.count(F.lit(1)).alias("pairs"))
+    return s.groupBy(utc_day(became).alias("day")).agg(F.count(F.lit(1)).alias("pairs"))
 
 
 def late_arrivals(edges: DataFrame, created: str = "created_at", loaded: str = "loaded_at", hours: int = 1) -> DataFrame:
     """``day, rows, late, max_delay_s`` per day of creation; every row counts."""
     delay_us = F.unix_micros(F.col(loaded)) - F.unix_micros(F.col(created))
     secs = F.floor(delay_us / 1_000_000).cast("long")
-    return edges.groupBy(F.to_date(created).alias("day")).agg(
+    return edges.groupBy(utc_day(created).alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum((delay_us > hours * 3_600_000_000).cast("long")).alias("late"),
         F.max(secs).alias("max_delay_s"),
@@ -217,10 +218,14 @@ def oriented_by_degree(pairs: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     The rank is (degree, id).  Every node then has at most sqrt(2m) out-edges
     (m pairs), so pairing a node's out-edges yields O(m^1.5) wedges overall
     however skewed the degrees are: a hub points only to other hubs.
+    The degrees are written before they are joined, which lets Spark split a
+    hub's pairs over many tasks, and so are the oriented edges, which the
+    triangle search reads three times.
     ``carry`` names direction flags ``fwd``/``bwd`` (lo->hi, hi->lo) that
     are turned into ``f_uv``/``f_vu`` for the oriented edge u->v.
     """
-    deg = pair_degrees(pairs)
+    scratch = Scratch(pairs.sparkSession, "oriented-pairs")
+    deg = scratch.table(pair_degrees(pairs))
     d_lo = deg.select(F.col("node").alias("lo"), F.col("degree").alias("d_lo"))
     d_hi = deg.select(F.col("node").alias("hi"), F.col("degree").alias("d_hi"))
     p = pairs.join(d_lo, "lo").join(d_hi, "hi")
@@ -237,7 +242,7 @@ def oriented_by_degree(pairs: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
             F.when(lo_first, F.col("fwd")).otherwise(F.col("bwd")).alias("f_uv"),
             F.when(lo_first, F.col("bwd")).otherwise(F.col("fwd")).alias("f_vu"),
         ]
-    return p.select(*cols)
+    return scratch.table(p.select(*cols))
 
 
 def closed_wedges(pairs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

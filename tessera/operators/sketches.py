@@ -2,49 +2,35 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
-from tessera.session import reliable_checkpoint
 
 
 def _colour(node: F.Column, colours: int, seed: int) -> F.Column:
     return F.pmod(F.xxhash64(node, F.lit(seed)), F.lit(colours))
 
 
-def approx_triangle_count(mutual: DataFrame, colours: int | None = None, seed: int = 17,
-                          exact_below: int = 20_000_000, min_survivors: int = 10_000) -> DataFrame:
+def approx_triangle_count(mutual: DataFrame, colours: int = 1, seed: int = 17) -> DataFrame:
     """``triangles_estimate, mutual_pairs`` for an undirected ``src<dst`` graph.
 
     Colour-coding sparsification (Pagh and Tsourakakis, "Colorful triangle
     counting and a MapReduce implementation", 2012): every node gets one of
-    C hash colours and only pairs whose ends share a colour are kept.  A
-    triangle survives with probability 1/C^2, so the count of the sparse
-    graph times C^2 is unbiased, while the work drops roughly by C.
-
-    With ``colours=None`` C starts at one colour per ``exact_below`` pairs
-    (1, an exact count, on smaller graphs).  If fewer than ``min_survivors``
-    triangles survive, the estimate would be too noisy (relative error about
-    1/sqrt(survivors)), so C is halved and the count repeated, down to an
-    exact count; the repeated counts cost at most about as much as the last.
+    ``colours`` hash colours and only pairs whose ends share a colour are
+    kept.  A triangle survives with probability 1/colours^2, so the count of
+    the sparse graph times colours^2 is unbiased, while the work drops roughly
+    by ``colours``.  One colour, the default, gives the exact count; more
+    are the caller's choice, as triangles around one hub survive or vanish
+    together and no error bound holds for every graph.
     """
     pairs = mutual.select("src", "dst")
-    m = pairs.count()
-    c = colours if colours is not None else max(1, -(-m // exact_below))
-    while True:
-        kept = pairs
-        if c > 1:
-            kept = pairs.where(_colour(F.col("src"), c, seed) == _colour(F.col("dst"), c, seed))
-        survivors = graph.count_triangles(kept).first()["triangles"]
-        if c == 1 or colours is not None or survivors >= min_survivors:
-            break
-        c = max(1, c // 2)
-    spark = mutual.sparkSession
-    return spark.createDataFrame(
-        [(float(survivors) * c * c, m)], "triangles_estimate double, mutual_pairs bigint"
-    )
+    kept = pairs.where(_colour(F.col("src"), colours, seed) == _colour(F.col("dst"), colours, seed)) if colours > 1 else pairs
+    estimate = (F.col("triangles") * float(colours**2)).alias("triangles_estimate")
+    total = pairs.agg(F.count(F.lit(1)).alias("mutual_pairs"))
+    return graph.count_triangles(kept).select(estimate).join(total)  # one row each
 
 
 def approx_distinct(values: DataFrame, column: str, rsd: float = 0.01) -> F.Column:
@@ -67,41 +53,16 @@ def approx_quantiles(values: DataFrame, column: str, qs: list[float], accuracy:
 def heavy_hitters(tokens: DataFrame, column: str, share: float = 0.005, slack: float = 0.001) -> DataFrame:
     """Values occurring more than ``share`` of all rows, with counts within ``slack`` of it.
 
-    Each partition keeps a Misra-Gries summary of k = ceil(1/slack)
-    counters (the exact counts minus the (k+1)-th largest, when positive);
-    summing the summaries over partitions undercounts any value by at most
-    slack*N (Agarwal et al., "Mergeable Summaries", PODS 2012).  Only k rows
-    per partition are shuffled, whatever the vocabulary size.  A value is
-    reported when its estimate exceeds (share - slack)*N, which keeps every
-    true heavy hitter and no value below that level.
-
-    The input is read once: each partition also reports its row count N_p,
-    and the merged summaries (at most k rows per partition) are
-    checkpointed, so N is read from them without a second pass.  Null
-    values are not counted.
+    Spark's ``approx_top_k`` keeps a frequent-items sketch per task and merges
+    them; with 8/slack tracked items no count is off by half of ``slack``.
+    Every value above ``share`` is reported and none below ``share - slack``.
+    Null values are not counted.
     """
-    k = int(-(-1 // slack))
-    schema = f"is_total boolean, {column} string, c long"
-
-    def summarize(batches):
-        counts = None
-        n = 0
-        for b in batches:
-            vc = b[column].value_counts()
-            n += int(vc.sum())
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        yield pd.DataFrame({"is_total": [True], column: [None], "c": [n]})
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[k] if len(counts) > k else 0
-        kept = counts[counts > cut] - cut
-        yield pd.DataFrame({"is_total": False, column: kept.index.astype(str), "c": kept.values.astype("int64")})
-
-    summaries = tokens.select(column).mapInPandas(summarize, schema)
-    merged = reliable_checkpoint(summaries.groupBy("is_total", column).agg(F.sum("c").alias("est")))
-    total = merged.where("is_total").agg(F.sum("est")).first()[0] or 0
-    threshold = (share - slack) * total
-    return merged.where(~F.col("is_total") & (F.col("est") > threshold)).select(
-        column, F.col("est").cast("long").alias("count_estimate")
+    most = math.ceil(1 / (share - slack))  # no more values can be that frequent
+    top = F.expr(f"approx_top_k({column}, {most}, {math.ceil(8 / slack)})")
+    found = tokens.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    return (
+        found.select("n", F.inline("top"))
+        .where(F.col("count") > (share - slack / 2) * F.col("n"))
+        .select(F.col("item").alias(column), F.col("count").alias("count_estimate"))
     )

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import ratio_two_decimals, word_tokens
+from tessera.functions.time import utc_day
+from tessera.session import Scratch
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
@@ -175,12 +177,12 @@ def tf_idf(tf: DataFrame) -> DataFrame:
     """``term, doc, tf, doc_freq, tf_idf`` with tf_idf = tf * ln(N / doc_freq).
 
     N is the number of documents holding at least one token, one number
-    computed first.  Document frequencies are joined back on the term;
-    adaptive execution splits the partitions of very common terms across
-    tasks, so a term found in most documents does not land on one task.
+    computed first.  Document frequencies are written before they are joined
+    back on the term, so adaptive execution can split the partition of a term
+    found in most documents.
     """
     n_docs = tf.select("doc").distinct().count()
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    df = Scratch(tf.sparkSession, "doc-freq").table(tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
     return tf.join(df, "term").select(
         "term", "doc", "tf", "doc_freq",
         (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("doc_freq"))).alias("tf_idf"),
@@ -193,7 +195,7 @@ def daily_term_counts(docs: DataFrame, day_col: str = "written_at") -> DataFrame
     The top term is the most frequent that day, ties to the smallest term.
     """
     per_term = (
-        docs.select(F.to_date(day_col).alias("day"), F.explode(word_tokens("text")).alias("term"))
+        docs.select(utc_day(day_col).alias("day"), F.explode(word_tokens("text")).alias("term"))
         .groupBy("day", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -111,13 +111,12 @@ def point_line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def point_line_quarantine(spark: SparkSession, folder: str, output: str | None = None,
-                          dimension: int | None = None) -> DataFrame:
+                          dimension: int = 8) -> DataFrame:
     """Validate point lines: good points to ``output/points``, rejected lines to ``output/quarantine``.
 
-    The expected length is the seeds' length unless given.
+    A good vector has ``dimension`` finite coordinates.
     """
     output = output or work_folder(spark, "point-check")
-    dimension = dimension or len(seeds(spark, folder)[0][1])
     checked = reliable_checkpoint(point_sources.check_point_lines(table(spark, folder, "point_lines"), dimension))
     good = point_sources.parse_point_lines(checked.where(F.col("reason").isNull()))
     good.select("path", "line_no", "id", "features").write.mode("errorifexists").parquet(f"{output}/points")
@@ -163,26 +162,25 @@ def resume_kmeans_job(spark: SparkSession, points_df: DataFrame, seed_centroids:
                       max_passes: int = km.MAX_PASSES) -> km.KMeansRun:
     """Continue a k-means job from the last completely written pass in ``output``.
 
-    Passes 0..n-1 are read back with their written cluster ids; the run
-    continues with pass n and keeps the pass count.  A run that had already
-    converged only recomputes its last pass's cluster sizes.
+    The last two passes of the run are read back with their written cluster
+    ids; the run continues with the next pass and keeps the pass count.  A run
+    that had already converged only recomputes its last pass.
     """
-    done = sinks.completed_iterations(spark, output)
-    written = [
-        point_sources.collect_centroids(sinks.read_centroid_pass(spark, sinks.iteration_path(output, i)))
-        for i in done
-    ]
-    run = km.KMeansRun(seed_centroids)
-    used = seed_centroids
-    for i, new in enumerate(written):
-        old = dict(used)
-        moved = sum(1 for c, v in new if km.shift(old[c], v)[1]) + (len(old) - len(new))
-        run.passes.append(km.Pass(i, used, new, {}, float("nan"), moved))
-        used = new
-    if run.passes and (run.converged or len(run.passes) >= max_passes):
-        last = run.passes[-1]
-        redo = km.one_pass(points_df, last.used, last.index)
-        run.passes[-1] = redo
+    run_id, done = sinks.completed_iterations(spark, output)
+
+    def written(i: int) -> Centroids:
+        rows = sinks.read_centroid_pass(spark, sinks.iteration_path(output, i)).collect()
+        return sorted((r["cluster"], r["centroid"]) for r in rows)
+
+    if not done:
+        return km.kmeans(points_df, seed_centroids, max_passes, output)
+    last = done[-1]
+    used, new = written(last - 1) if last else seed_centroids, written(last)
+    old = dict(used)
+    moved = sum(1 for c, v in new if km.shift(old[c], v)[1]) + (len(old) - len(new))
+    run = km.KMeansRun(seed_centroids, [km.Pass(last, used, new, {}, float("nan"), moved)], last, run_id)
+    if run.converged or run.count >= max_passes or not new:
+        run.passes[-1] = km.one_pass(points_df, used, last)
         return run
     return km.kmeans(points_df, seed_centroids, max_passes, output, resume=run)
 

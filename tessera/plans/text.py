@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import corpus_checks, sketches, text
 from tessera.plans.tables import spread, table
-from tessera.session import reliable_checkpoint, work_folder
+from tessera.session import Scratch, reliable_checkpoint, work_folder
 from tessera.sources import sinks
 from tessera.sources.corpus import corpus_from_lines
 from tessera.sources.corpus import read_corpus as corpus_rows
@@ -110,8 +110,10 @@ def inverted_index_latest(spark: SparkSession, folder: str, stored: str | None =
     first = corpus_from_lines(corpus_checks.oldest_versions(visible, deduplicated=True))
     text.term_frequencies(first).write.mode("errorifexists").parquet(stored)
     newest = corpus_from_lines(corpus_checks.newest_versions(visible, APPENDED_FILES, deduplicated=True))
-    rewritten = newest.join(first.select("path", "written_at").distinct(), ["path", "written_at"], "left_anti")
-    fresh_docs = rewritten.select("doc").distinct()
+    scratch = Scratch(spark, "index-latest")
+    known = scratch.table(first.select("path", "written_at").distinct())
+    rewritten = newest.join(known, ["path", "written_at"], "left_anti")
+    fresh_docs = scratch.table(rewritten.select("doc").distinct())
     fresh = text.term_frequencies(newest.join(fresh_docs, "doc", "left_semi"))
     merged = corpus_checks.merge_document_index(spark.read.parquet(stored), fresh, fresh_docs)
     merged = reliable_checkpoint(merged)
@@ -295,6 +297,6 @@ def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, folder: str, share: float = 0.005, slack: float = 0.001) -> DataFrame:
-    """``term, count_estimate``: terms above ``share`` of all tokens, from mergeable summaries."""
+    """``term, count_estimate``: terms above ``share`` of all tokens, from a mergeable sketch."""
     tokens = text.tokenize(corpus(spark, folder)).select("term")
     return sketches.heavy_hitters(tokens, "term", share, slack)

@@ -15,20 +15,17 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local session may fall
-    back to the context's checkpoint folder or a fresh temporary one; on a
-    cluster a machine-local folder is invisible to the executors, so a
-    missing setting is an error there.  The setting itself is never changed
-    (Spark does not allow it on a running session).
+    It is read from ``spark.checkpoint.dir``.  Only a local session may use
+    the context's checkpoint folder instead; on a cluster a missing setting is
+    an error, as the executors might not see that folder.  The setting itself
+    is never changed (Spark does not allow it on a running session).
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and _is_local(spark):
+        base = sc.getCheckpointDir()
     if not base:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a folder that every executor can reach"
-            )
-        base = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="tessera-")
+        raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
@@ -78,8 +75,8 @@ class Scratch:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A session for running the jobs on one machine."""
-    return (
+    """A session for running the jobs on one machine, with a checkpoint folder of its own if none is set."""
+    spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("tessera")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -88,3 +85,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+    return spark

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # The label of the triangle total line, followed by a tab and the number.
 TRIANGLE_LABEL = "a->b and b->a then a-b: TriangleSum = "
 
+RUN_MARK = "_run-"
+
 
 def write_index(index: DataFrame, path: str) -> None:
     """Index lines sorted by term (a range-partitioned global sort)."""
@@ -51,8 +53,11 @@ def iteration_path(path: str, iteration: int) -> str:
     return f"{path.rstrip('/')}/iteration-{iteration}"
 
 
-def write_centroids(centroids: DataFrame, path: str, iteration: int) -> str:
-    """Write one pass's k centroids in cluster order under ``iteration-N``, replacing it."""
+def write_centroids(centroids: DataFrame, path: str, iteration: int, run: str = "") -> str:
+    """Write one pass's k centroids in cluster order under ``iteration-N``, replacing it.
+
+    An empty file beside them names the ``run`` that the pass belongs to.
+    """
     out = iteration_path(path, iteration)
     (
         centroids.select("cluster", centroid_line(F.col("cluster"), F.col("centroid")).alias("line"))
@@ -62,6 +67,9 @@ def write_centroids(centroids: DataFrame, path: str, iteration: int) -> str:
         .write.mode("overwrite")
         .text(out)
     )
+    spark = centroids.sparkSession
+    mark = spark._jvm.org.apache.hadoop.fs.Path(out, f"{RUN_MARK}{run}")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
     return out
 
 
@@ -75,25 +83,23 @@ def read_centroid_pass(spark, folder: str) -> DataFrame:
     )
 
 
-def completed_iterations(spark, path: str) -> list[int]:
-    """Pass numbers 0..n-1 whose ``iteration-N`` folders were completely written.
+def completed_iterations(spark, path: str) -> tuple[str, list[int]]:
+    """The latest run in ``path`` and its completely written passes 0..n-1.
 
-    A folder counts only with its ``_SUCCESS`` marker, and only the unbroken
-    run from 0 is returned, so a partly written pass is redone.
+    A pass counts only with its ``_SUCCESS`` marker and the run mark of pass
+    0, and only the unbroken sequence from 0 is returned, so a partly written
+    pass is redone and passes left by an older run are not read.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    done = set()
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("iteration-") and name[len("iteration-"):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.add(int(name[len("iteration-"):]))
-    n = 0
-    while n in done:
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = fs_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def owner(iteration: int) -> str | None:
+        folder = fs_path(iteration_path(path, iteration))
+        names = {s.getPath().getName() for s in fs.listStatus(folder)} if fs.exists(folder) else set()
+        marks = [n.removeprefix(RUN_MARK) for n in names if n.startswith(RUN_MARK)]
+        return marks[0] if "_SUCCESS" in names and marks else None
+
+    run, n = owner(0), 0
+    while run is not None and owner(n) == run:
         n += 1
-    return list(range(n))
+    return run or "", list(range(n))

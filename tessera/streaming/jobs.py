@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import word_tokens
+from tessera.functions.time import utc_day
 from tessera.functions.vectors import Centroids, mean_vector
 from tessera.operators import clustering as km
 from tessera.operators import graph
 from tessera.operators.text import term_stats
+from tessera.session import Scratch
 from tessera.sources.corpus import corpus_from_lines
 from tessera.streaming.changelog import (
     batch_ids,
@@ -98,7 +100,7 @@ def start_daily_term_counts_stream(lines: DataFrame, store: str, checkpoint: str
                                    trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Per day of writing, running counts of each term; a late row still lands on its day."""
     tokens = corpus_from_lines(lines).select(
-        F.to_date("written_at").alias("day"), F.explode(word_tokens("text")).alias("term")
+        utc_day("written_at").alias("day"), F.explode(word_tokens("text")).alias("term")
     )
     counts = tokens.groupBy("day", "term").agg(F.count(F.lit(1)).alias("n"))
     sink = _changes_sink(f"{store}/daily", DAILY_SCHEMA, ("day", "term"), "n", snapshot_every)
@@ -158,7 +160,7 @@ def _new_triangles(spark: SparkSession, new: DataFrame, old: DataFrame) -> DataF
     sym = both.select(F.col("src").alias("a"), F.col("dst").alias("b"), "is_new").unionByName(
         both.select(F.col("dst").alias("a"), F.col("src").alias("b"), "is_new")
     )
-    deg = sym.groupBy("a").agg(F.count(F.lit(1)).alias("d"))
+    deg = Scratch(spark, "degrees").table(sym.groupBy("a").agg(F.count(F.lit(1)).alias("d")))  # written, so that a hub's join splits
     ends = new.select("src", "dst").join(
         deg.select(F.col("a").alias("src"), F.col("d").alias("d_src")), "src"
     ).join(deg.select(F.col("a").alias("dst"), F.col("d").alias("d_dst")), "dst")

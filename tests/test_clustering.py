@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import clustering as km
 from tessera.plans.clustering import resume_kmeans_job
@@ -68,7 +70,7 @@ def test_passes_written_and_converged(spark, files):
     assert lines(0) == ["0\t0.0,1.0", "1\t7.666666666666667,0.6666666666666666"]
     assert lines(1) == ["0\t1.0,0.6666666666666666", "1\t10.0,1.0"]
     assert lines(2) == lines(1)
-    assert sinks.completed_iterations(spark, out) == [0, 1, 2]
+    assert sinks.completed_iterations(spark, out)[1] == [0, 1, 2]
 
 
 def test_one_pass_is_the_first_iteration(spark, files):
@@ -154,12 +156,58 @@ def test_restart_finishes_like_an_uninterrupted_run(spark, files):
     km.kmeans(pts, seeds, max_passes=1, output=out)
     # A pass that stopped while writing: a folder without its completion marker.
     os.makedirs(sinks.iteration_path(out, 1))
-    assert sinks.completed_iterations(spark, out) == [0]
+    assert sinks.completed_iterations(spark, out)[1] == [0]
     run = resume_kmeans_job(spark, pts, seeds, out)
-    assert run.converged and len(run.passes) == 3
+    assert run.converged and run.count == 3
     assert run.centroids == [(0, [1.0, 2 / 3]), (1, [10.0, 1.0])]
 
 
+def test_restart_ignores_passes_of_an_older_run(spark, files):
+    seeds = collect_centroids(read_centroid_files(spark, files[1]))
+    pts = read_point_files(spark, files[0])
+    out = os.path.join(tempfile.mkdtemp(prefix="kmeans-reused-"), "run")
+    km.kmeans(pts, seeds, output=out)  # leaves three passes
+    others = points(spark, [[float(i % 9), float(i % 5)] for i in range(40)])
+    for data, start in ((others, seeds), (others, [(0, [0.0, 0.0]), (1, [8.0, 4.0])])):
+        km.kmeans(data, start, max_passes=1, output=out)
+        assert sinks.completed_iterations(spark, out)[1] == [0]
+        run, whole = resume_kmeans_job(spark, data, start, out), km.kmeans(data, start)
+        assert (run.centroids, run.count, run.converged) == (whole.centroids, whole.count, whole.converged)
+        again = resume_kmeans_job(spark, data, start, out)
+        assert (again.centroids, again.count, again.converged) == (whole.centroids, whole.count, whole.converged)
+
+
+def test_runs_without_a_usable_point(spark):
+    seeds = [(0, [0.0, 0.0]), (1, [1.0, 1.0])]
+    for vectors in ([], [[math.nan, 0.0], [0.0, math.nan]]):
+        pts = points(spark, vectors).withColumn("point_id", F.lit("p")).withColumn("observed_at", F.current_timestamp())
+        run = km.kmeans(pts, seeds)
+        assert run.centroids == []
+        assert km.cluster_cost(pts, run.centroids).collect() == []
+        assert km.outliers(pts, run.centroids).collect() == []
+        assert [r["cluster"] for r in km.assign_clusters(pts, run.centroids).collect()] == [-1] * len(vectors)
+
+
+def test_cluster_reports_match_numpy(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.integers(0, 6, (200, 2)).astype(float)
+    seeds = [(0, [0.0, 0.0]), (3, [5.0, 5.0]), (4, [5.0, 0.0])]
+    t = datetime.datetime(2026, 3, 1)
+    rows = [(f"p{i % 50}", v.tolist(), t + datetime.timedelta(seconds=i)) for i, v in enumerate(vectors)]
+    pts = spark.createDataFrame(rows, "point_id string, features array<double>, observed_at timestamp")
+    distances = np.stack([((vectors - c) ** 2).sum(axis=1) for _, c in seeds])
+    nearest, best = distances.argmin(axis=0), distances.min(axis=0)
+    found = {r["cluster"]: (r["size"], r["sse"], r["max_sq_dist"]) for r in km.cluster_cost(pts, seeds).collect()}
+    assert found == {c: ((nearest == k).sum(), best[nearest == k].sum(), best[nearest == k].max()) for k, (c, _) in enumerate(seeds)}
+    order = sorted(range(200), key=lambda i: (-best[i], f"p{i % 50}", i))[:30]  # many distances tie
+    far = km.outliers(pts, seeds, 30).collect()
+    assert [(r["rank"], r["point_id"], r["sq_dist"]) for r in far] == [(k + 1, f"p{i % 50}", best[i]) for k, i in enumerate(order)]
+    apart = {r["cluster"]: (r["nearest"], r["sq_dist"]) for r in km.separation(spark, seeds).collect()}
+    assert apart == {0: (4, 25.0), 3: (4, 25.0), 4: (0, 25.0)}
+    trace = km.trace_frame(spark, km.kmeans(pts, seeds)).collect()
+    assert trace[0]["cost"] == best.sum() and trace[0]["clusters"] == 3 and trace[-1]["moved"] == 0
+
+
 def test_assignment_does_not_shuffle_points(spark):
     pts = points(spark, [[float(i), 0.0] for i in range(50)]).repartition(5)
     a = km.assign_clusters(pts, [(0, [0.0, 0.0]), (1, [9.0, 0.0])]).where("cluster >= 0")
@@ -170,7 +218,6 @@ def test_assignment_does_not_shuffle_points(spark):
 
 
 def test_batched_nearest_matches_sql_form(spark):
-    from pyspark.sql import functions as F
 
     from tessera.functions.vectors import nearest_centroid, nearest_fields, nearest_struct
 
@@ -200,4 +247,4 @@ def test_assignments_job_agrees_with_the_run(spark, data_root):
     sizes = {r["cluster"]: r["count"] for r in a.where("cluster >= 0").groupBy("cluster").count().collect()}
     assert all(r["converged"] for r in result.values())
     assert sizes == {c: r["size"] for c, r in result.items()}
-    assert sinks.completed_iterations(spark, out) == list(range(next(iter(result.values()))["passes"]))
+    assert sinks.completed_iterations(spark, out)[1] == list(range(next(iter(result.values()))["passes"]))

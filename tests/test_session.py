@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from tessera.session import shared_folder
@@ -52,6 +50,5 @@ def test_cluster_without_setting_fails():
 def test_local_falls_back_without_changing_settings():
     s = _Session("local[2]", checkpoint="/tmp/existing")
     assert shared_folder(s) == "/tmp/existing"
-    fresh = _Session("local[2]")
-    base = shared_folder(fresh)
-    assert os.path.isdir(base) and fresh.sparkContext.checkpoint == base + "/run"
+    with pytest.raises(RuntimeError):
+        shared_folder(_Session("local[2]"))

@@ -7,6 +7,9 @@ import itertools
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tessera.operators import clustering as km
 from tessera.operators import graph, text
 from tessera.sources.corpus import corpus_from_lines
@@ -64,6 +67,36 @@ def test_mutual_edges_and_triangles_stream(spark):
     assert sorted_rows(jobs.mutual_edges_table(spark, store)) == want_pairs
 
 
+@pytest.mark.parametrize("start, read", [
+    (jobs.start_mutual_edges_stream, jobs.mutual_edges_table),
+    (jobs.start_triangle_count_stream, jobs.triangle_count_table),
+])
+def test_a_batch_that_failed_after_writing_is_not_counted_twice(spark, monkeypatch, start, read):
+    rows = link_rows()
+    want = sorted_rows(read(spark, run_in_two_halves(spark, chunked(rows, 9), LINK_SCHEMA, start)))
+    write, written = jobs.write_batch, []
+
+    def write_then_fail(df, table, bid):
+        write(df, table, bid)
+        written.append(bid)
+        if len(written) == 3:
+            raise OSError("made up for this test: lost after the write, before the commit")
+
+    monkeypatch.setattr(jobs, "write_batch", write_then_fail)
+
+    def start_again(stream, store, checkpoint):
+        query = start(stream, store, checkpoint)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            return start(stream, store, checkpoint)
+        return query
+
+    store = run_in_two_halves(spark, chunked(rows, 9), LINK_SCHEMA, start_again)
+    assert len(written) > len(set(written))
+    assert sorted_rows(read(spark, store)) == want
+
+
 def test_history_snapshots(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="history-"), "t")
     for b in range(6):
