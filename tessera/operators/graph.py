@@ -331,6 +331,31 @@ def degree_distribution(degrees: DataFrame) -> DataFrame:
     return degrees.groupBy("degree").agg(F.count(F.lit(1)).alias("nodes"))
 
 
+def transitive_triples(edges: DataFrame) -> DataFrame:
+    """``a, b, c`` for every a->b, b->c and a->c all present in ``src, dst``.
+
+    The triples that ``count_transitive_triples`` counts, found in the same
+    way: those on three ids from the direction flags of each undirected
+    triangle, those with repeated ids from the self-loops.
+    """
+    e = Scratch(edges.sparkSession, "triples").table(drop_null_ends(edges).select("src", "dst").distinct())
+    tri = closed_wedges(pair_summary(e).select("lo", "hi", "fwd", "bwd"), carry=("fwd",))
+    orders = [(a, b, c) for a in "uvw" for b in "uvw" for c in "uvw" if len({a, b, c}) == 3]
+
+    def triple(a: str, b: str, c: str) -> F.Column:
+        present = F.col(f"f_{a}{b}") & F.col(f"f_{b}{c}") & F.col(f"f_{a}{c}")
+        return F.when(present, F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(c).alias("c")))
+
+    distinct_ids = tri.select(F.explode(F.array_compact(F.array(*[triple(*o) for o in orders]))).alias("t")).select("t.*")
+    loops = self_loops(e)
+    proper = e.where("src <> dst")
+    own = loops.select(F.col("node").alias("a"), F.col("node").alias("b"), F.col("node").alias("c"))
+    out = loops.join(proper, F.col("node") == F.col("src")).select(F.col("src").alias("a"), F.col("src").alias("b"), F.col("dst").alias("c"))
+    into = loops.join(proper, F.col("node") == F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("dst").alias("c"))
+    back = loops.join(reciprocal_edges(proper), F.col("node") == F.col("src")).select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("src").alias("c"))
+    return distinct_ids.unionByName(own).unionByName(out).unionByName(into).unionByName(back)
+
+
 def count_transitive_triples(edges: DataFrame) -> DataFrame:
     """One row ``triangles``: triples (a, b, c) with a->b, b->c and a->c all present.
 

@@ -142,6 +142,13 @@ def query_terms(spark, words: list[str]) -> list[str]:
     return sorted(r["t"] for r in rows)
 
 
+def ordered_tokens(spark, words: list[str]) -> list[str]:
+    """Tokens of the query words in order, repeats included."""
+    if not words:
+        return []
+    return spark.createDataFrame([(" ".join(words),)], "text string").select(word_tokens("text")).first()[0]
+
+
 def search_all(tf: DataFrame, terms: list[str]) -> DataFrame:
     """Documents containing every one of ``terms``: ``doc, hits, min_tf``.
 

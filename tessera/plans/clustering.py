@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.vectors import Centroids
 from tessera.operators import clustering as km
-from tessera.operators import sketches
+from tessera.operators import seeding, sketches
 from tessera.plans.tables import spread, table
 from tessera.session import reliable_checkpoint, work_folder
 from tessera.sources import points as point_sources
@@ -87,6 +87,34 @@ def centroid_separation(spark: SparkSession, folder: str) -> DataFrame:
     return km.separation(spark, run_kmeans(spark, folder).centroids)
 
 
+def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means from the first k seeds for every k: ``k, clusters, cost, passes, converged``.
+
+    ``cost`` sums the squared distances to the final centroids; it shows how
+    much each further cluster still gains.
+    """
+    every, pts = seeds(spark, folder), km.usable(points(spark, folder)).select("features").persist()
+    rows = []
+    for k in range(1, len(every) + 1):
+        run = km.kmeans(pts, every[:k])
+        cost = km.cluster_cost(pts, run.centroids).agg(F.coalesce(F.sum("sse"), F.lit(0.0))).first()[0]
+        rows.append((k, len(run.centroids), cost, run.count, run.converged))
+    pts.unpersist()
+    return spark.createDataFrame(rows, "k int, clusters long, cost double, passes int, converged boolean")
+
+
+def seed_file_job(spark: SparkSession, folder: str, output: str | None = None, k: int = 12) -> DataFrame:
+    """Choose k starting centroids from the point files and write them as a seed file.
+
+    Returns ``cluster, centroid, line``, one row per line of the file.
+    """
+    output = output or work_folder(spark, "seeds")
+    chosen = point_sources.centroids_frame(spark, seeding.choose_seeds(file_points(spark, folder), k))
+    lines = chosen.withColumn("line", sinks.centroid_line(F.col("cluster"), F.col("centroid")))
+    lines.coalesce(1).sortWithinPartitions("cluster").select("line").write.mode("errorifexists").text(output)
+    return lines
+
+
 def cluster_sizes_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return km.cluster_sizes_per_day(points(spark, folder), seeds(spark, folder))
 

@@ -8,6 +8,8 @@ text outputs:
 * ``mutual_graph_files``: directed edge files to ``low<TAB>high`` lines;
 * ``triangle_count_files``: directed edge files to the labelled triangle total,
   optionally keeping the mutual graph as an intermediate output;
+* ``transitive_triples_files``: tab edge files, such as a written mutual
+  graph, to their triples and the labelled total;
 * ``kmeans_files``: point files and a centroid file to ``iteration-N`` folders.
 
 Paths may be files, folders or globs on any Hadoop file system.  Outputs
@@ -17,6 +19,7 @@ other than the centroid passes must not exist yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import clustering as km
 from tessera.operators import graph, text
@@ -75,6 +78,17 @@ def triangle_count_files(spark: SparkSession, input_path: str, output: str, inte
     return total
 
 
+def transitive_triples_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """List the transitive triples of tab edge files, such as a written mutual graph, and write their total.
+
+    Edges are taken as written; on a mutual graph the triples are its triangles.
+    """
+    _fail_if_exists(spark, output)
+    triples = reliable_checkpoint(graph.transitive_triples(read_edge_files(spark, input_path, "\t")))
+    sinks.write_triangle_total(triples.agg(F.count(F.lit(1)).alias("triangles")), output)
+    return triples
+
+
 def kmeans_files(spark: SparkSession, points_path: str, centroids_path: str, output: str,
                  max_passes: int = km.MAX_PASSES) -> DataFrame:
     """Lloyd's k-means from the centroid file, writing every pass under ``output/iteration-N``.

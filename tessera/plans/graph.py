@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import components, graph, sketches
+from tessera.operators import communities, components, graph, influence, sketches
 from tessera.plans.tables import table
 from tessera.session import reliable_checkpoint, work_folder
 from tessera.sources import edges as edge_sources
@@ -115,6 +115,21 @@ def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_triangle_count(mutual_once(spark, folder))
 
 
+def link_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """``node, rank``: influence of every node of the directed link graph."""
+    return influence.pagerank(links(spark, folder))
+
+
+def mutual_truss(spark: SparkSession, folder: str) -> DataFrame:
+    """``src, dst, truss``: how strongly triangles hold each mutual pair in place."""
+    return communities.truss_numbers(mutual(spark, folder))
+
+
+def partner_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """``node, rank, suggested, common``: new contacts by shared mutual partners."""
+    return communities.partner_suggestions(mutual(spark, folder))
+
+
 # ----------------------------------------------------------- file jobs
 
 
@@ -323,6 +338,17 @@ c as (select node, min(other) as component from reach group by node)
 select node, component, count(*) over (partition by component)::bigint as size from c
 """
 
+PARTNER_SUGGESTIONS_SQL = f"""
+with m as ({MUTUAL_EDGES_SQL}),
+e as (select src as a, dst as b from m union all select dst, src from m),
+c as (
+  select x.a as node, y.b as suggested, count(*)::bigint as common from e x join e y on x.b = y.a and x.a <> y.b
+  where not exists (select 1 from e z where z.a = x.a and z.b = y.b) group by 1, 2
+),
+r as (select node, (row_number() over (partition by node order by common desc, suggested))::int as rank, suggested, common from c)
+select * from r where rank <= 10
+"""
+
 DIRECTED_EDGES_SQL = """
 with l as (
   select path, line_no, string_split(regexp_replace(line, '(, )+$', ''), ', ') as f
@@ -366,6 +392,11 @@ t as (select count(*)::bigint as n from d x join d y on x.dst = y.src join d z o
 select n as triangles, 'a->b and b->a then a-b: TriangleSum = ' || chr(9) || n::varchar as line from t
 """
 
+TRANSITIVE_TRIPLES_SQL = f"""
+with d as (select distinct src, dst from ({UNDIRECTED_EDGES_SQL}))
+select x.src as a, x.dst as b, y.dst as c from d x join d y on x.dst = y.src join d z on z.src = x.src and z.dst = y.dst
+"""
+
 READ_DIRECTED_EDGES_SQL = DIRECTED_EDGES_SQL
 READ_UNDIRECTED_EDGES_SQL = UNDIRECTED_EDGES_SQL
 

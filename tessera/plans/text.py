@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import corpus_checks, sketches, text
+from tessera.operators import corpus_checks, search, sketches, text
 from tessera.plans.tables import spread, table
 from tessera.session import Scratch, reliable_checkpoint, work_folder
 from tessera.sources import sinks
@@ -22,6 +22,7 @@ from tessera.sources.corpus import read_corpus as corpus_rows
 APPENDED_FILES = ("archive/handbook.txt",)
 # Default words of the boolean search.
 DEFAULT_SEARCH = ("ka", "lo")
+DEFAULT_PHRASE = ("to", "vel")
 
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +73,17 @@ def term_search_any(spark: SparkSession, folder: str, words: tuple[str, ...] = D
     return text.search_any(term_frequencies(spark, folder), terms)
 
 
+def phrase_search(spark: SparkSession, folder: str, words: tuple[str, ...] = DEFAULT_PHRASE) -> DataFrame:
+    """Documents with a line that holds the words in order: ``doc, lines, phrase_lines``."""
+    return search.phrase_search(corpus(spark, folder), text.ordered_tokens(spark, list(words)))
+
+
+def ranked_search(spark: SparkSession, folder: str, words: tuple[str, ...] = DEFAULT_SEARCH, n: int = 20) -> DataFrame:
+    """The documents that match the words best: ``rank, doc, score``."""
+    docs = corpus(spark, folder)
+    return search.ranked_search(text.term_frequencies(docs), text.document_stats(docs), text.query_terms(spark, list(words)), n)
+
+
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """The term table is read three times (document count, document
     frequencies, the join), so it is checkpointed once instead of
@@ -226,6 +238,26 @@ from ({TERM_FREQUENCIES_SQL}) where term in ('ka', 'lo')
 group by doc
 """
 
+PHRASE_SEARCH_SQL = f"""
+with l as (
+  select doc, ' ' || array_to_string(regexp_extract_all(lower(text), '[a-z0-9]+'), ' ') || ' ' as line from ({CORPUS_SQL})
+)
+select doc, count(*)::bigint as lines, sum(contains(line, ' to vel ')::int)::bigint as phrase_lines
+from l where regexp_matches(line, ' to (.* )?vel ') group by doc
+"""
+
+RANKED_SEARCH_SQL = f"""
+with tf as (select * from ({TERM_FREQUENCIES_SQL}) where term in ('ka', 'lo')),
+d as ({DOCUMENT_STATS_SQL}),
+a as (select count(*) as n, avg(tokens) as mean from d),
+f as (select term, count(*) as df from tf group by term),
+s as (
+  select doc, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * tokens / mean))) as score
+  from tf join f using (term) join d using (doc) cross join a group by doc
+)
+select * from (select (row_number() over (order by score desc, doc))::int as rank, doc, score from s) where rank <= 20
+"""
+
 TF_IDF_SQL = f"""
 with tf as ({TERM_FREQUENCIES_SQL}),
 n as (select count(distinct doc) as n from tf),

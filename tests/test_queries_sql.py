@@ -31,6 +31,9 @@ CASES = {
     "centroid_shift": (c.centroid_shift, c.CENTROID_SHIFT_SQL),
     "inverted_index_latest": (t.inverted_index_latest, t.INVERTED_INDEX_LATEST_SQL),
     "tf_idf": (t.tf_idf, t.TF_IDF_SQL),
+    "phrase_search": (t.phrase_search, t.PHRASE_SEARCH_SQL),
+    "ranked_search": (t.ranked_search, t.RANKED_SEARCH_SQL),
+    "partner_suggestions": (g.partner_suggestions, g.PARTNER_SUGGESTIONS_SQL),
     "edge_file_report": (g.edge_file_report, g.EDGE_FILE_REPORT_SQL),
     "mutual_graph_job": (g.mutual_graph_job, g.MUTUAL_GRAPH_JOB_SQL),
     "mutual_triangle_count_job": (g.mutual_triangle_count_job, g.MUTUAL_TRIANGLE_COUNT_JOB_SQL),
