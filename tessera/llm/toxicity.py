@@ -36,7 +36,8 @@ STEP = 0.25
 PENALTY = 1e-3
 FLAGGED = 0.5
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# The words of ``normalize`` in the text as it is, upper-case letters included.
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 @dataclass

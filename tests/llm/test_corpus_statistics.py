@@ -162,13 +162,13 @@ def test_toxic_words_are_learnt_and_located(spark):
         words = _words(r, r.randrange(5, 300))
         if toxic := i % 6 == 0:
             for _ in range(3):
-                words.insert(r.randrange(len(words)), r.choice(["grubble", "snorkfaced", "snorkish", "snorker"]))
+                words.insert(r.randrange(len(words)), r.choice(["grubble", "GRUBBLE", "Snorkfaced", "snorkish", "snorker"]))
         rows.append((i, ", ".join(words), int(toxic)))
     model = fit([t for _, t, _ in rows[:800]], np.array([y for _, _, y in rows[:800]]))
     docs = spark.createDataFrame(rows[800:], "doc_id long, text string, toxic int")
     found = {x["doc_id"]: x for x in toxicity_scores(docs, model).collect()}
     for i, text, toxic in rows[800:]:
         assert (found[i]["score"] >= 0.7) == bool(toxic)
-        assert all(re.fullmatch(r"(grubble|snork\w+)(, (grubble|snork\w+))*", text[s["start"] : s["end"]]) for s in found[i]["spans"])
+        assert all(re.fullmatch(r"(grubble|snork\w+)(, (grubble|snork\w+))*", text[s["start"] : s["end"]].lower()) for s in found[i]["spans"])
         assert bool(found[i]["spans"]) == bool(toxic)
     assert toxicity_scores(docs, ToxicityModel()).agg(F.max("score")).first()[0] < 0.01
