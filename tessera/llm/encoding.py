@@ -112,7 +112,7 @@ def encoder(definition: str) -> TextEncoder:
     return _encoders[definition]
 
 
-def slices(texts: Sequence[str | None], most: int = 4_000_000) -> Iterable[slice]:
+def slices(texts: Sequence[str | None], most: int = 1_000_000) -> Iterable[slice]:
     """Consecutive runs of rows with about ``most`` characters in all, to bound memory."""
     start = size = 0
     for i, t in enumerate(texts):

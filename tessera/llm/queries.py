@@ -32,8 +32,8 @@ def held_out(key: str = "doc_id") -> F.Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model of the folder's toxicity labels, without the held-out ones."""
-    labels = table(spark, folder, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return toxicity.train(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = table(spark, folder, "labels").where(~held_out())
+    return toxicity.train(_documents(spark, folder), labels)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

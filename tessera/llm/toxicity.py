@@ -23,8 +23,8 @@ from tessera.llm.encoding import slices
 from tessera.llm.hashing import LETTERS_DIGITS, normalize, word_hashes
 
 # The field is fitted on at most this many labelled rows of at most this many
-# characters each, picked by a hash of their text.
-TRAINING_ROWS = 4_000
+# characters each, picked by a hash of their keys.
+TRAINING_ROWS = 3_000
 TRAINING_CHARACTERS = 20_000
 
 PREFIXES = (4, 5, 6)  # beginnings of a word, in bytes
@@ -145,12 +145,15 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     return model
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit on a bounded sample of labelled rows; without labels nothing is toxic."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("toxic")).where(
-        F.col("text").isNotNull() & F.col("toxic").isNotNull() & (F.length("text") <= TRAINING_CHARACTERS)
-    )
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(TRAINING_ROWS).toPandas()
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Fit on a bounded sample of labelled documents; without labels nothing is toxic.
+
+    The sample is drawn from the labels alone, so only its own texts move.
+    """
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("toxic")).where("key is not null and toxic is not null")
+    drawn = known.orderBy(F.xxhash64("key"), "toxic").limit(TRAINING_ROWS)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= TRAINING_CHARACTERS)
+    sample = texts.join(F.broadcast(drawn), "key").limit(TRAINING_ROWS).toPandas()
     return fit(sample["text"].tolist(), sample["toxic"].to_numpy(float))
 
 
