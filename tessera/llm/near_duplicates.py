@@ -23,20 +23,22 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.encoding import slices
 from tessera.llm.hashing import NOT_BLANK, mix, normalize, window_hashes, word_hashes
-from tessera.llm.storage import bitmap, in_bitmap, stored
+from tessera.llm.storage import bitmap, in_bitmap
 from tessera.operators.components import connected_components
+from tessera.session import Scratch
 
 SHINGLE = 5
 THRESHOLD = 80  # per cent of the union
 
-# A shingle is common if more than one in COMMON documents seen together has
-# it.  Common shingles come last in the order that picks a document's keys.
-COMMON = 2_000
+# Shingles that documents of one batch share are common, up to the MOST_COMMON
+# most frequent ones.  They come last in the order that picks a document's keys,
+# which keeps tiles small and has no effect on the result.
+MOST_COMMON = 1 << 21
 FIRST_KEYS = 4
 TILE = 4_096  # documents compared in one place; larger tiles are split
 BITS_PER_SHINGLE = 4
@@ -103,13 +105,13 @@ def close_pairs(sizes: np.ndarray, signatures: Sequence[bytes], percent: int) ->
             yield i, np.concatenate(found), np.concatenate(bounds)
 
 
-def _tiles(members: DataFrame, all_pairs: bool) -> DataFrame:
+def _tiles(scratch: Scratch, members: DataFrame, all_pairs: bool) -> DataFrame:
     """Arrays of the members of every key, at most about ``TILE`` from each of two blocks.
 
     Keys with more members are dealt into blocks.  With ``all_pairs`` there is
     a tile for each pair of blocks, so that every two members meet once.
     """
-    large = stored(members.groupBy("key").count().where(F.col("count") > TILE), "large-tiles")
+    large = scratch.table(members.groupBy("key").count().where(F.col("count") > TILE))
     blocks = F.coalesce(F.ceil(F.col("count") / TILE), F.lit(1)).cast("int")
     dealt = members.join(large, "key", "left").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     if all_pairs:
@@ -122,7 +124,7 @@ def _tiles(members: DataFrame, all_pairs: bool) -> DataFrame:
     return gathered.where(F.size("m") > 1).select("first", "second", *[F.col(f"m.{c}").alias(c) for c in (*fields, "block")])
 
 
-def _compare(tiles: DataFrame, id_type: str, percent: int, nearest: bool) -> DataFrame:
+def _compare(scratch: Scratch, tiles: DataFrame, id_type: str, percent: int, nearest: bool) -> DataFrame:
     """Candidate pairs ``a, b`` of the tiles, each once."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,10 +145,10 @@ def _compare(tiles: DataFrame, id_type: str, percent: int, nearest: bool) -> Dat
             yield pd.DataFrame({"a": left, "b": right})
 
     found = tiles.mapInPandas(pairs, f"a {id_type}, b {id_type}")
-    return stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "candidates")
+    return scratch.table(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, id_type: str, percent: int) -> DataFrame:
+def _linked(scratch: Scratch, pairs: DataFrame, docs: DataFrame, id_type: str, percent: int) -> DataFrame:
     """The pairs whose shingle sets overlap enough, by exact intersection."""
     ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
     wanted = bitmap(ends, F.xxhash64("id"))
@@ -168,24 +170,30 @@ def _linked(pairs: DataFrame, docs: DataFrame, id_type: str, percent: int) -> Da
             yield batch.loc[keep, ["a", "b"]]
 
     found = docs.select("id", "text", F.xxhash64("id").alias("place")).mapInPandas(sets, f"id {id_type}, shingles array<long>")
-    found = stored(found, "shingle-arrays")
+    found = scratch.table(found)
     x = found.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     y = found.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return stored(pairs.join(x, "a").join(y, "b").mapInPandas(decide, f"a {id_type}, b {id_type}"), "links")
+    links = scratch.table(pairs.join(x, "a").join(y, "b").mapInPandas(decide, f"a {id_type}, b {id_type}"))
+    scratch.drop(found)
+    return links
 
 
-def _summaries(docs: DataFrame, id_type: str, percent: int) -> DataFrame:
+def _summaries(scratch: Scratch, docs: DataFrame, id_type: str, percent: int) -> DataFrame:
     """Per document its set's size and digest, its keys, and its bitmap."""
 
     def common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            for s in slices(texts, 32_000_000):
-                sets = list(shingle_sets(texts[s]))
-                shingles, times = np.unique(np.concatenate(sets), return_counts=True)
-                yield pd.DataFrame({"shingle": shingles[times > max(3, len(sets) // COMMON)].view(np.int64)})
+            shingles = np.concatenate([np.empty(0, np.uint64), *(x for s in slices(texts) for x in shingle_sets(texts[s]))])
+            shingles.sort()
+            again, times = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
+            yield pd.DataFrame({"shingle": again.view(np.int64), "times": times})
 
-    often = bitmap(docs.select("text").mapInPandas(common, "shingle long"), "shingle")
+    found = docs.select("text").mapInPandas(common, "shingle long, times long")
+    found = scratch.table(found.groupBy("shingle").agg(F.sum("times").alias("times")))
+    surplus = 1 - MOST_COMMON / max(MOST_COMMON, found.count())
+    limit = found.agg(F.percentile_approx("times", surplus)).first()[0] or 0
+    often = bitmap(found.where(F.col("times") >= limit), "shingle")
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -204,27 +212,52 @@ def _summaries(docs: DataFrame, id_type: str, percent: int) -> DataFrame:
                 yield out
 
     schema = f"id {id_type}, n long, d1 long, d2 long, keys array<long>, signature binary"
-    return stored(docs.mapInPandas(summarize, schema), "shingle-summaries")
+    return scratch.table(docs.mapInPandas(summarize, schema))
 
 
-def _second_round(unique: DataFrame, groups: DataFrame, id_type: str, percent: int) -> DataFrame:
-    """Candidates between different groups: every pair that shares a key and may link."""
-    placed = unique.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-    placed = stored(placed.select("id", "n", "keys", "signature", F.coalesce("component", "id").alias("component")), "grouped")
-    open_keys = placed.select(F.explode("keys").alias("key"), "component").groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_keys = stored(open_keys.where("low <> high").select("key"), "open-keys")
-    some = bitmap(open_keys, "key")
+def _banded(keys: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The two tiles of every key: sets that may link have at least one in common.
+
+    Sizes of linked sets differ by less than one band, so each set is put
+    into its own band and the next.
+    """
+    width = np.log(100 / percent) * (1 + 1e-9) if percent < 100 else np.log(2)
+    band = np.floor(np.log(sizes) / width).astype(np.uint64)
+    return mix(keys.view(np.uint64) ^ (np.stack([band, band + np.uint64(1)]) << np.uint64(40)))
 
-    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes = batch["keys"].map(len).to_numpy()
-            keys = np.concatenate([*batch["keys"], np.empty(0, np.int64)])
-            keep = in_bitmap(some, keys.view(np.uint64))
-            rows = batch.drop(columns="keys").iloc[np.repeat(np.arange(len(batch)), sizes)[keep]]
-            yield rows.assign(key=keys[keep])
 
-    found = placed.mapInPandas(members, f"key long, id {id_type}, n long, signature binary, component {id_type}").join(open_keys, "key", "left_semi")
-    return _compare(_tiles(stored(found, "open-members"), all_pairs=True), id_type, percent, nearest=False)
+def _members(sets: DataFrame, fields: str, percent: int, keys: np.ndarray | None = None, tiles: np.ndarray | None = None) -> DataFrame:
+    """One row per set and tile, of the keys or tiles in a bitmap: ``key`` (of the tile) and ``fields``."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row = np.repeat(np.arange(len(batch)), batch["keys"].map(len).to_numpy())
+            own = np.concatenate([*batch["keys"], np.empty(0, np.int64)])
+            if keys is not None:
+                keep = in_bitmap(keys, own.view(np.uint64))
+                row, own = row[keep], own[keep]
+            for tile in _banded(own, batch["n"].to_numpy()[row], percent):
+                keep = slice(None) if tiles is None else in_bitmap(tiles, tile)
+                yield batch.drop(columns="keys").iloc[row[keep]].assign(key=tile[keep].view(np.int64))
+
+    return sets.mapInPandas(place, f"{fields}, key long")
+
+
+def _candidates(scratch: Scratch, sets: DataFrame, keys: Column, id_type: str, percent: int, nearest: bool) -> DataFrame:
+    """Candidate pairs from different groups that share one of ``keys``."""
+    several = (F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = bitmap(sets.select(F.explode(keys).alias("key"), "component").groupBy("key").agg(*several).where("low <> high"), "key")
+    sets = sets.withColumn("keys", keys)
+    placed = _members(sets.select("id", "n", "component", "keys"), f"id {id_type}, n long, component {id_type}", percent, keys=shared)
+    tiles = placed.groupBy("key").agg(*several, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    # The shingles of one passage lie in the same documents: one of their tiles is enough.
+    wanted = scratch.table(tiles.where("low <> high").groupBy("n", "who").agg(F.min("key").alias("key")).select("key"))
+    fields = f"id {id_type}, n long, signature binary, component {id_type}"
+    members = _members(sets.select("id", "n", "signature", "component", "keys"), fields, percent, tiles=bitmap(wanted, "key"))
+    members = scratch.table(members.join(wanted, "key", "left_semi"))
+    found = _compare(scratch, _tiles(scratch, members, all_pairs=not nearest), id_type, percent, nearest)
+    scratch.drop(members)
+    return found
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = THRESHOLD) -> DataFrame:
@@ -238,18 +271,27 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     id_type = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     named = rows.where("id is not null")
-    all_sets = _summaries(rows, id_type, percent)
+    scratch = Scratch(docs.sparkSession, "near-copies")
+    full = _summaries(scratch, rows, id_type, percent)
+    all_sets = scratch.table(full.select("id", "n", "d1", "d2"))
 
-    unique = all_sets.where("id is not null and n > 0").groupBy("d1", "d2").agg(
+    unique = full.where("id is not null and n > 0").groupBy("d1", "d2").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("signature").alias("signature")
     )
-    unique = stored(unique, "distinct-sets")
-    first = unique.select("id", "n", "signature", F.explode(F.slice("keys", 1, FIRST_KEYS)).alias("key"))
-    links = _linked(_compare(_tiles(first, all_pairs=False), id_type, percent, nearest=True), named, id_type, percent)
-    more = _linked(_second_round(unique, connected_components(links, "a", "b"), id_type, percent), named, id_type, percent)
-    groups = connected_components(links.unionByName(more), "a", "b")
-
-    labels = unique.join(groups, unique["id"] == groups["node"], "left").select("d1", "d2", F.coalesce("component", "id").alias("component"))
-    labels = stored(labels, "set-groups")
+    unique = scratch.table(unique.withColumn("component", F.col("id")))
+    names = scratch.table(unique.select("id", "d1", "d2"))
+    scratch.drop(full)
+    first = _candidates(scratch, unique, F.slice("keys", 1, FIRST_KEYS), id_type, percent, nearest=True)
+    links = _linked(scratch, first, named, id_type, percent)
+    found = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("found"))
+    placed = unique.join(found, "id", "left").withColumn("component", F.coalesce("found", "component"))
+    placed = scratch.table(placed.select("id", "n", "keys", "signature", "component"))
+    scratch.drop(unique)
+    second = _candidates(scratch, placed, F.col("keys"), id_type, percent, nearest=False)
+    scratch.drop(placed)
+    more = _linked(scratch, second, named, id_type, percent)
+    groups = connected_components(links.unionByName(more), "a", "b").select(F.col("node").alias("id"), F.col("component").alias("found"))
+
+    labels = scratch.table(names.join(groups, "id", "left").select("d1", "d2", F.coalesce("found", "id").alias("component")))
     own = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
-    return all_sets.select("id", "n", "d1", "d2").join(labels, ["d1", "d2"], "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))
+    return all_sets.join(labels, ["d1", "d2"], "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))
