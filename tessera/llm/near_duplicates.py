@@ -184,10 +184,13 @@ def _summaries(scratch: Scratch, docs: DataFrame, id_type: str, percent: int) ->
     def common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            shingles = np.concatenate([np.empty(0, np.uint64), *(x for s in slices(texts) for x in shingle_sets(texts[s]))])
+            # The bitmap uses fewer than 32 bits of a hash, so the upper half will do.
+            upper = [(x >> np.uint64(32)).astype(np.uint32) for s in slices(texts) for x in shingle_sets(texts[s])]
+            shingles = np.concatenate([np.empty(0, np.uint32), *upper])
+            del upper
             shingles.sort()
             again, times = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
-            yield pd.DataFrame({"shingle": again.view(np.int64), "times": times})
+            yield pd.DataFrame({"shingle": (again.astype(np.uint64) << np.uint64(32)).view(np.int64), "times": times})
 
     found = docs.select("text").mapInPandas(common, "shingle long, times long")
     found = scratch.table(found.groupBy("shingle").agg(F.sum("times").alias("times")))
