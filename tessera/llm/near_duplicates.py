@@ -142,7 +142,7 @@ def _compare(scratch: Scratch, tiles: DataFrame, id_type: str, percent: int, nea
                         near = near[(group[near] != group[i]) & met]
                     left += [ids[i]] * len(near)
                     right += ids[near].tolist()
-            yield pd.DataFrame({"a": left, "b": right})
+            yield pd.DataFrame({"a": left, "b": right}).drop_duplicates()  # the same two meet in many tiles
 
     found = tiles.mapInPandas(pairs, f"a {id_type}, b {id_type}")
     return scratch.table(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
