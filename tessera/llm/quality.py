@@ -30,7 +30,7 @@ FEATURES = {
     "repeat_share": 0.15,
 }
 LEAST_GROUP = 50
-CORE = 0.75  # share of a group that the estimate rests on
+CORE = 0.5  # share of a group that the estimate rests on
 STEPS = 6
 # Median of a chi-squared variable with one degree of freedom per feature,
 # and the squared distance that fewer than one in ten million would exceed.

@@ -126,6 +126,16 @@ def test_outliers_of_their_group_are_rejected(spark):
     assert kept == set(range(300))
 
 
+def test_outliers_are_rejected_where_they_are_two_fifths_of_a_group(spark):
+    # Made-up junk: words followed by differing runs of symbols.
+    r = random.Random(10)
+    rows = [(i, " ".join(_words(r, r.randrange(60, 400))), "en", "s") for i in range(300)]
+    rows += [(1000 + i, " ".join(w + "#$%&|" * r.randrange(1, 4) for w in _words(r, 200)), "en", "s") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {x["doc_id"] for x in quality_verdicts(docs).where("kept").collect()}
+    assert kept == set(range(300))
+
+
 def test_sources_reach_their_weights(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.lit("some text of one length").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source")
