@@ -24,7 +24,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 # A credential word, up to two short words, a separator, and the value.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[ _-]?key|private[ _-]?key|auth)\b["']?(?:\x20+[a-z]{1,6}){0,2}\x20*(?:[:=]|\x20is\x20)\x20*["'`]?([^\s"'`<>]{6,128})""",
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[ _-]?key|private[ _-]?key|auth)\b["']?(?:\x20+[a-z]{1,6}){0,2}\x20*(?:[:=]|\x20is\x20)\x20*["'`]?([^\s"'`<>]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "key", "auth")
@@ -52,29 +52,42 @@ _NEXT = {a + b for row in KEY_ROWS for a, b in (*zip(row, row[1:], strict=False)
 
 
 def guess_cost(value: str) -> float:
-    """Logarithm of the guesses that the cheapest segmentation of ``value`` needs."""
+    """Logarithm of the guesses that the cheapest segmentation of ``value`` needs, ``LEAST_COST`` at most."""
     low = value.lower()
-    best = [0.0] + [math.inf] * len(value)
+    best = [0.0] + [LEAST_COST] * len(value)
+    cheap_until = same_from = walk_from = 0
     for i in range(len(value)):
+        if i > cheap_until:
+            break  # every open segmentation has reached the limit
+        if i and low[i] != low[i - 1]:
+            same_from = i
+        if i and low[i - 1 : i + 1] not in _NEXT:
+            walk_from = i
+        if best[i] >= LEAST_COST:
+            continue
         here = best[i] + (PER_PART if i else 0.0)
 
-        def offer(end: int, cost: float, here: float = here) -> None:
-            best[end] = min(best[end], here + cost)
+        def offer(end: int, cost: float) -> None:
+            nonlocal cheap_until
+            if cost < best[end]:
+                best[end] = cost
+                cheap_until = max(cheap_until, end)
 
-        best[i + 1] = min(best[i + 1], best[i] + PER_CHARACTER)  # a brute-force span goes on at no extra cost
+        offer(i + 1, best[i] + PER_CHARACTER)  # a brute-force span goes on at no extra cost
         for end in range(i + 2, min(len(value), i + _LONGEST) + 1):
             if low[i:end] in _RANK:
-                offer(end, _RANK[low[i:end]] + (0.3 if value[i:end] != low[i:end] else 0.0))
+                offer(end, here + _RANK[low[i:end]] + (0.3 if value[i:end] != low[i:end] else 0.0))
         if date := DATE.match(low, i):
-            offer(date.end(), DATE_COST)
+            offer(date.end(), here + DATE_COST)
+        # No word or date ends deep inside a repeat or a walk, so one that starts there is never the cheapest.
         end = i + 1
-        while end < len(value) and low[end] == low[i]:
+        while i - same_from <= _LONGEST and end < len(value) and low[end] == low[i]:
             end += 1
-            offer(end, 1.0 + math.log10(end - i))
+            offer(end, here + 1.0 + math.log10(end - i))
         end = i + 1
-        while end < len(value) and low[end - 1 : end + 1] in _NEXT:
+        while i - walk_from <= _LONGEST and end < len(value) and low[end - 1 : end + 1] in _NEXT:
             end += 1
-            offer(end, 1.5 + math.log10(end - i))
+            offer(end, here + 1.5 + math.log10(end - i))
     return best[-1]
 
 

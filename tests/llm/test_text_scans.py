@@ -81,6 +81,18 @@ def test_guess_costs_tell_secrets_from_common_values():
     assert [(k, text[a:b]) for k, a, b in find_secrets(text)] == [("credential", "xV9#qLw2!mZr")]
 
 
+def _found(text):
+    return [(k, text[a:b]) for k, a, b in find_secrets(text)]
+
+
+def test_long_values_are_found_whole():
+    # Values made up for this test.
+    value = "Zx8+Kq2/Wv" * 20
+    assert _found(f"private key: {value} end") == [("credential", value)]
+    assert _found(f"credentials={value}") == [("credential", value)]
+    assert guess_cost("a" * 100_000) < LEAST_COST and guess_cost("qw" * 50_000) < LEAST_COST
+
+
 def test_url_rules_and_vocabulary(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
     cases = {
