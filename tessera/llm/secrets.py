@@ -41,19 +41,32 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[1
 
 # Base-10 logarithms of guesses.
 PER_CHARACTER = 1.0
+PER_CHANGE = 3.0  # more for a character of another class than the one before
 PER_PART = 0.3
 DATE_COST = math.log10(365 * 120)
 LEAST_COST = 10.0
 
+CLOSING = ".,;:!?)]}"
+JOINT = re.compile(r"[^\W\d_][-/._][^\W\d_]")  # words put together, as in and/or
+
 KINDS = ("assign", "access", "hex", "credential")
 _RANK = {word: math.log10(i + 2) for i, word in enumerate(COMMON_WORDS)}
 _LONGEST = max(map(len, COMMON_WORDS))
 _NEXT = {a + b for row in KEY_ROWS for a, b in (*zip(row, row[1:], strict=False), *zip(row[1:], row, strict=False))}
 
 
+def _changes(value: str, i: int, closing: int) -> bool:
+    """Whether the class of characters changes at ``i`` otherwise than in capitalised or joined words or from ``closing`` on."""
+    if i == 0 or i >= closing or JOINT.match(value, i - 1) or (i > 1 and JOINT.match(value, i - 2)):
+        return False
+    before, own = (("upper" if c.isupper() else "letter" if c.isalpha() else "digit" if c.isdigit() else "symbol") for c in value[i - 1 : i + 1])
+    return own != before and (before, own) != ("upper", "letter")
+
+
 def guess_cost(value: str) -> float:
     """Logarithm of the guesses that the cheapest segmentation of ``value`` needs, ``LEAST_COST`` at most."""
     low = value.lower()
+    closing = len(value.rstrip(CLOSING))
     best = [0.0] + [LEAST_COST] * len(value)
     cheap_until = same_from = walk_from = 0
     for i in range(len(value)):
@@ -73,7 +86,7 @@ def guess_cost(value: str) -> float:
                 best[end] = cost
                 cheap_until = max(cheap_until, end)
 
-        offer(i + 1, best[i] + PER_CHARACTER)  # a brute-force span goes on at no extra cost
+        offer(i + 1, best[i] + PER_CHARACTER + PER_CHANGE * _changes(value, i, closing))  # a brute-force span goes on at no extra cost
         for end in range(i + 2, min(len(value), i + _LONGEST) + 1):
             if low[i:end] in _RANK:
                 offer(end, here + _RANK[low[i:end]] + (0.3 if value[i:end] != low[i:end] else 0.0))

@@ -93,6 +93,13 @@ def test_long_values_are_found_whole():
     assert guess_cost("a" * 100_000) < LEAST_COST and guess_cost("qw" * 50_000) < LEAST_COST
 
 
+def test_random_values_of_usual_length_are_found():
+    # Values made up for this test.
+    assert ("credential", "X7#kQ9!z") in _found("pwd: X7#kQ9!z")
+    assert _found("the passcode is k7Xm2Qa9") == [("credential", "k7Xm2Qa9")]
+    assert _found("the password is required. The token is Missing, the pwd: qwerty12, auth: and/or") == []
+
+
 def test_url_rules_and_vocabulary(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
     cases = {
