@@ -104,11 +104,19 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def _covered(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
+    """Whether ``spans``, sorted by start, leave nothing of the stretch out."""
+    for _, a, b in spans:
+        if a <= start < b:
+            start = b
+    return start >= end
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then kind.
 
     Offsets count code points, the end exclusive.  ``credential`` spans cover
-    hard-to-guess values that no other kind has found.
+    hard-to-guess values that the other kinds have not found whole.
     """
     if not text:
         return []
@@ -120,10 +128,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(w in low for w in CONTEXT_WORDS):
-        known = list(spans)
+        known = sorted(spans, key=lambda s: s[1])
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if all(end <= a or b <= start for _, a, b in known) and guess_cost(m[1]) >= LEAST_COST:
+            if not _covered(start, end, known) and guess_cost(m[1]) >= LEAST_COST:
                 spans.append(("credential", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

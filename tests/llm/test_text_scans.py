@@ -100,6 +100,12 @@ def test_random_values_of_usual_length_are_found():
     assert _found("the password is required. The token is Missing, the pwd: qwerty12, auth: and/or") == []
 
 
+def test_values_that_a_fixed_format_cuts_short_are_found_whole():
+    # Values made up for this test.
+    assert _found("password=hT4kQz!Gh9$kLm2") == [("assign", "password=hT4kQz"), ("credential", "hT4kQz!Gh9$kLm2")]
+    assert _found("password=hT4kQzGh9kLm2") == [("assign", "password=hT4kQzGh9kLm2")]
+
+
 def test_url_rules_and_vocabulary(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
     cases = {
