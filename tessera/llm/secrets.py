@@ -22,9 +22,11 @@ LEAST_VALUE = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# A credential word, up to two short words, a separator, and the value.
+# A credential word with the rest of its name (secret_key, authToken, but not
+# author), up to two short words, a separator, and the value.  A name without
+# a value matches too, so that a long one is read only once.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[ _-]?key|private[ _-]?key|auth)\b["']?(?:\x20+[a-z]{1,6}){0,2}\x20*(?:[:=]|\x20is\x20)\x20*["'`]?([^\s"'`<>]{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[ _-]?key|private[ _-]?key|auth)s?(?-i:(?![a-z]|(?<=[A-Z])[A-Z]))[A-Za-z0-9_-]*+(?:["']?(?:\x20+[a-z]{1,6}){0,2}\x20*(?:[:=]|\x20is\x20)\x20*["'`]?([^\s"'`<>]{6,}))?""",
     re.IGNORECASE | re.ASCII,
 )
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "key", "auth")
@@ -131,7 +133,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         known = sorted(spans, key=lambda s: s[1])
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not _covered(start, end, known) and guess_cost(m[1]) >= LEAST_COST:
+            if m[1] and not _covered(start, end, known) and guess_cost(m[1]) >= LEAST_COST:
                 spans.append(("credential", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

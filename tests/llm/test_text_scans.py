@@ -106,6 +106,15 @@ def test_values_that_a_fixed_format_cuts_short_are_found_whole():
     assert _found("password=hT4kQzGh9kLm2") == [("assign", "password=hT4kQzGh9kLm2")]
 
 
+def test_credential_words_may_begin_a_longer_name():
+    # Values made up for this test.
+    for name in ("secret_key = ", "aws_secret_access_key = ", "authToken: ", "AUTH_KEY=", "credentials-file: ", "secret the token is "):
+        assert _found(f"{name}xV9#qLw2!mZr") == [("credential", "xV9#qLw2!mZr")]
+    for name in ("author: ", "AUTHOR: ", "secretary is "):
+        assert _found(f"{name}xV9#qLw2!mZr") == []
+    assert _found("token" * 200_000) == []
+
+
 def test_url_rules_and_vocabulary(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
     cases = {
