@@ -73,6 +73,14 @@ def _blocks(joined: bytes) -> Iterator[bytes]:
         start = end + 1
 
 
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span of bytes; equal bytes have equal hashes wherever they stand."""
+    power, inverse = _power_tables(len(raw))
+    running = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[raw] * power[: len(raw)], out=running[1:])
+    return mix((running[ends] - running[starts]) * inverse[starts])
+
+
 def word_hashes(texts: Sequence[bytes], prefixes: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of normalized texts, and where each text begins.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, licences, mixing, near_duplicates, quality, secrets, token_counts, token_files, toxicity, url_filter
+from tessera.llm import byte_pairs, decontamination, licences, mixing, near_duplicates, periodic_runs, quality, secrets, token_counts, token_files, toxicity, url_filter
 from tessera.plans.tables import spread, table
 from tessera.session import work_folder
 
@@ -100,3 +100,33 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether it is kept."""
     return quality.quality_verdicts(_documents(spark, folder))
+
+
+def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
+    vocabulary = byte_pairs.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_pairs.encode_column(_documents(spark, folder).select("doc_id", "text"), vocabulary)
+    decoded = byte_pairs.decode_column(encoded, vocabulary)
+    ids = F.array_join("ids", ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with most periods, and digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    # Periods are compared as fractions, so that no rounding makes or breaks a tie.
+    best = F.expr("""try_element_at(array_sort(runs, (a, b) -> CASE
+        WHEN a.length * b.period <> b.length * a.period THEN sign(b.length * a.period - a.length * b.period)
+        WHEN a.start <> b.start THEN sign(a.start - b.start)
+        ELSE sign(a.period - b.period) END :: int), 1)""")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
