@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, decontamination, licences, mixing, near_duplicates, periodic_runs, quality, secrets, token_counts, token_files, toxicity, url_filter
+from tessera.llm import byte_pairs, conversations, decontamination, licences, mixing, near_duplicates, periodic_runs, quality, secrets, token_counts, token_files, toxicity, url_filter
+from tessera.llm.storage import stored
 from tessera.plans.tables import spread, table
 from tessera.session import work_folder
 
@@ -130,3 +131,13 @@ def run_report(docs: DataFrame) -> DataFrame:
         F.sha2(lines, 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def repair_report(turns: DataFrame, names: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for each of the conversations ``names``, also those without turns."""
+    plans = stored(conversations.repair_plans(turns), "repair-plans")
+    digests = conversations.repaired_digests(turns, plans).withColumnRenamed("conv_id", "id")
+    found = plans.withColumnRenamed("conv_id", "plan_id")
+    report = names.join(found, names["conv_id"].eqNullSafe(F.col("plan_id")), "left").join(digests, names["conv_id"].eqNullSafe(F.col("id")), "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return report.select(names["conv_id"], *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
