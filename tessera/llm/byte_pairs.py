@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import heapq
 from collections.abc import Sequence
 from itertools import chain
@@ -29,8 +30,9 @@ from tessera.llm.hashing import mix, span_hashes
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KEYS_PER_BUCKET = 2
 TRIES_AT_ONCE = 64
-KEPT_WORDS = 100_000
-LONGEST_KEPT = 32
+# Memory for the ids of words seen before, per Python worker and kind of word.
+KEPT_BYTES = 128 << 20
+OVERHEAD = 180
 
 
 def _hashes(words: Sequence[bytes]) -> np.ndarray:
@@ -97,13 +99,14 @@ class Vocabulary:
         self.words = list(tokens)
         self.ids = np.fromiter(tokens.values(), np.int32, len(tokens))
         hashes = _hashes(self.words)
+        self.name = hashlib.sha256(hashes.tobytes() + self.ids.tobytes()).hexdigest()
         self.hash = PerfectHash(hashes)
         self.at_slot = np.empty(len(tokens), dtype=np.int64)
         self.at_slot[self.hash.slots(hashes)] = np.arange(len(tokens))
 
     def __getstate__(self) -> dict:
         # What is derived below is built again by each worker that needs it.
-        return {k: v for k, v in self.__dict__.items() if k not in ("ranks", "by_id", "merged")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("ranks", "by_id")}
 
     @functools.cached_property
     def ranks(self) -> dict[bytes, int]:
@@ -114,68 +117,114 @@ class Vocabulary:
         words = dict(zip(self.ids.tolist(), self.words, strict=True))
         return pa.array([words.get(i) for i in range(max(words) + 1)], pa.binary())
 
-    @functools.cached_property
-    def merged(self) -> dict[bytes, list[int]]:
-        """Ids of short words merged before; emptied when full."""
-        return {}
-
     def find(self, words: Sequence[bytes]) -> np.ndarray:
         """The id of every word that is a token, -1 for the others."""
         entry = self.at_slot[self.hash.slots(_hashes(words))]
         same = np.fromiter((self.words[e] == w for e, w in zip(entry.tolist(), words, strict=True)), bool, len(words))
-        return np.where(same, self.ids[entry], -1)
-
-    def merge(self, word: bytes) -> list[int]:
-        """Ids of a word that is no token."""
-        ranks = self.ranks
-        # A part starts at each offset that is still linked; ``after`` is where it ends and the next one starts.
-        after = [*range(1, len(word) + 1), -1]
-        before = list(range(-1, len(word)))
-        heap = [(ranks[pair], i, i + 1, i + 2) for i in range(len(word) - 1) if (pair := word[i : i + 2]) in ranks]
+        return np.where(same, self.ids[entry], -1).astype(np.int32)
+
+    def merge(self, word: bytes) -> bytes:
+        """Ids of a word that is no token, as 32-bit integers."""
+        rank_of, size = self.ranks.get, len(word)
+        # Parts start at the offsets that are still linked.  ``pair`` is the rank of a part joined with the next one.
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        pair = [rank_of(word[i : i + 2], -1) for i in range(size - 1)] + [-1]
+        heap = [rank << 32 | i for i, rank in enumerate(pair) if rank >= 0]
         heapq.heapify(heap)
         while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if after[start] != middle or after[middle] != end:
-                continue  # one of the parts has grown since
-            after[start], after[middle], before[end] = end, -1, start
-            for a, b in ((before[start], start), (start, end)):
-                if a >= 0 and b < len(word) and (rank := ranks.get(word[a : after[b]])) is not None:
-                    heapq.heappush(heap, (rank, a, b, after[b]))
+            least = heapq.heappop(heap)
+            start = least & 0xFFFFFFFF
+            if pair[start] != least >> 32:
+                continue  # one of the two parts has changed since
+            middle = after[start]
+            end = after[start] = after[middle]
+            pair[middle] = pair[start] = -1
+            if end < size:
+                before[end] = start
+                rank = pair[start] = rank_of(word[start : after[end]], -1)
+                if rank >= 0:
+                    heapq.heappush(heap, rank << 32 | start)
+            left = before[start]
+            if left >= 0:
+                rank = pair[left] = rank_of(word[left:end], -1)
+                if rank >= 0:
+                    heapq.heappush(heap, rank << 32 | left)
         ids, start = [], 0
-        while start < len(word):
-            ids.append(ranks[word[start : after[start]]])
+        while start < size:
+            ids.append(rank_of(word[start : after[start]]))
             start = after[start]
-        return ids
+        return np.array(ids, np.int32).tobytes()
 
-    def _merge_kept(self, word: bytes) -> list[int]:
-        if len(word) > LONGEST_KEPT:
-            return self.merge(word)
-        ids = self.merged.get(word)
-        if ids is None:
-            if len(self.merged) >= KEPT_WORDS:
-                self.merged.clear()
-            ids = self.merged[word] = self.merge(word)
-        return ids
-
-    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after another, and how many each text has."""
+    def _ids(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, found pre-token by pre-token."""
         split = regex.compile(SPLIT).findall
-        pieces = [split(t) if t else [] for t in texts]
+        pieces = [split(t) for t in texts]
         number = {p: i for i, p in enumerate(dict.fromkeys(chain.from_iterable(pieces)))}
         if not number:
-            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+            return [b""] * len(texts)
         words = [p.encode("utf-8") for p in number]
         found = self.find(words)
-        ids = [[i] if i >= 0 else self._merge_kept(w) for i, w in zip(found.tolist(), words, strict=True)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
-        firsts = np.cumsum(sizes) - sizes
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        which = np.fromiter(map(number.__getitem__, chain.from_iterable(pieces)), np.int64, lengths.sum())
-        ends = np.concatenate([[0], np.cumsum(sizes[which])])
-        # The k-th id of a piece lies k places after the first id of its word.
-        out = flat[np.arange(ends[-1]) + np.repeat(firsts[which] - ends[:-1], sizes[which])]
-        return out, np.diff(ends[np.concatenate([[0], np.cumsum(lengths)])])
+        raw = found.tobytes()
+        ids = [raw[i : i + 4] for i in range(0, len(raw), 4)]
+        merged = _kept(self.name).merged
+        for i in np.flatnonzero(found < 0).tolist():
+            known = merged.get(words[i])
+            ids[i] = merged.add(words[i], self.merge(words[i])) if known is None else known
+        return [b"".join([ids[number[p]] for p in some]) for some in pieces]
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each whole text as 32-bit integers; null and empty texts have none.
+
+        No pre-token goes past a single space, so texts are cut there and the
+        ids of words that this worker has seen are used again.  White space
+        next to a space may belong together; such texts are not cut.
+        """
+        words = _kept(self.name).words
+        cut = [t.split(" ") if t else [""] for t in texts]
+        heads = [c.pop(0) for c in cut]
+        new = list(set().union(*cut).difference(words))
+        whole = [p for p in new if p and not p[0].isspace()]
+        for p in set(new).difference(whole):
+            words.add(p, None)
+        for p, ids in zip(whole, self._ids([" " + p for p in whole]), strict=True):
+            words.add(p, ids)
+        out = []
+        for text, head, rest in zip(texts, self._ids(heads), cut, strict=True):
+            try:
+                out.append(head + b"".join(map(words.__getitem__, rest)))
+            except TypeError:
+                out += self._ids([text])
+        words.trim()
+        _kept(self.name).merged.trim()
+        return out
+
+
+class _Known(dict):
+    """Ids by text, emptied once their bytes exceed a bound."""
+
+    size = 0
+
+    def add(self, text: str | bytes, ids: bytes | None) -> bytes | None:
+        self[text] = ids
+        self.size += OVERHEAD + len(text) + len(ids or b"")
+        return ids
+
+    def trim(self) -> None:
+        if self.size > KEPT_BYTES:
+            self.clear()
+            self.size = 0
+
+
+class _Kept:
+    """What this Python worker knows of one vocabulary; it outlasts a task."""
+
+    def __init__(self) -> None:
+        self.words, self.merged = _Known(), _Known()
+
+
+@functools.lru_cache(maxsize=1)
+def _kept(name: str) -> _Kept:
+    return _Kept()
 
 
 def read_ranks(path: str) -> Vocabulary:
@@ -196,9 +245,9 @@ def encode_column(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", i
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         values = texts.to_pylist()
-        parts = [vocabulary.encode(values[s]) for s in slices(values)] or [vocabulary.encode([])]
-        counts = np.concatenate([c for _, c in parts])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(np.concatenate([i for i, _ in parts])))
+        found = [i for s in slices(values) for i in vocabulary.encode(values[s])]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     return docs.withColumn(ids, encode(F.col(text)))
 

@@ -34,13 +34,12 @@ def test_every_token_has_its_own_slot(vocabulary):
 @settings(max_examples=400, deadline=None)
 @given(texts=st.lists(st.one_of(st.text(max_size=30), st.lists(st.sampled_from(_PARTS), max_size=20).map("".join)), max_size=4))
 def test_ids_equal_the_library(vocabulary, library, texts):
-    ids, counts = vocabulary.encode(texts)
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == [library.encode_ordinary(t) for t in texts]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in vocabulary.encode(texts)] == [library.encode_ordinary(t) for t in texts]
 
 
 def test_long_words_are_merged_like_short_ones(vocabulary, library):
     for text in ("a" * 50_000, "abcab" * 9_000, " " * 20_000 + "x", "中文" * 5_000):
-        assert vocabulary.encode([text])[0].tolist() == library.encode_ordinary(text)
+        assert np.frombuffer(vocabulary.encode([text])[0], np.int32).tolist() == library.encode_ordinary(text)
 
 
 def test_odd_rows_and_extra_columns(spark, vocabulary, library):
