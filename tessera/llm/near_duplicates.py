@@ -7,19 +7,21 @@ carries a bitmap of its shingles; the bits in which two bitmaps differ bound
 their overlap from above, and only pairs within reach of the threshold are
 decided by intersecting the sorted shingle arrays.
 
-Three things keep large groups of copies cheap without losing a link:
+Large groups of copies stay cheap without losing a link:
 
 * equal shingle sets are one document from the start;
 * in a first round each document is checked against its closest neighbour of
   a tile only, which connects most of every group with few comparisons;
-* the second round compares what is left, pairs of different groups so far,
-  and leaves out every tile that holds a single group.
+* in the second round a tile names the documents that may still link into
+  another group, and which groups those are, but no pairs;
+* the shingle arrays of these few documents then meet, once per cluster of
+  groups that may belong together, and only links that join two groups leave.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -40,8 +42,10 @@ THRESHOLD = 80  # per cent of the union
 # which keeps tiles small and has no effect on the result.
 MOST_COMMON = 1 << 21
 FIRST_KEYS = 4
-TILE = 4_096  # documents compared in one place; larger tiles are split
-BITS_PER_SHINGLE = 4
+# Documents and shingles compared in one place; larger tiles are split.
+TILE = 4_096
+TILE_SHINGLES = 1 << 22
+BITS_PER_SHINGLE = 2
 MOST_BITS = 1 << 17
 
 
@@ -106,14 +110,14 @@ def close_pairs(sizes: np.ndarray, signatures: Sequence[bytes], percent: int) ->
 
 
 def _tiles(scratch: Scratch, members: DataFrame, all_pairs: bool) -> DataFrame:
-    """Arrays of the members of every key, at most about ``TILE`` from each of two blocks.
+    """Arrays of the members of every key, about ``TILE`` and ``TILE_SHINGLES`` at most from each of two blocks.
 
     Keys with more members are dealt into blocks.  With ``all_pairs`` there is
     a tile for each pair of blocks, so that every two members meet once.
     """
-    large = scratch.table(members.groupBy("key").count().where(F.col("count") > TILE))
-    blocks = F.coalesce(F.ceil(F.col("count") / TILE), F.lit(1)).cast("int")
-    dealt = members.join(large, "key", "left").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / TILE, F.sum("n") / TILE_SHINGLES)).cast("int")
+    large = scratch.table(members.groupBy("key").agg(parts.alias("blocks")).where("blocks > 1"))
+    dealt = members.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     if all_pairs:
         dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     else:
@@ -124,34 +128,90 @@ def _tiles(scratch: Scratch, members: DataFrame, all_pairs: bool) -> DataFrame:
     return gathered.where(F.size("m") > 1).select("first", "second", *[F.col(f"m.{c}").alias(c) for c in (*fields, "block")])
 
 
-def _compare(scratch: Scratch, tiles: DataFrame, id_type: str, percent: int, nearest: bool) -> DataFrame:
-    """Candidate pairs ``a, b`` of the tiles, each once."""
+def _ordered(tile: tuple, *columns: str) -> tuple[np.ndarray, ...]:
+    """Columns of a tile by ascending size of the sets."""
+    order = np.argsort(tile.n, kind="stable")
+    return tuple(getattr(tile, c)[order] for c in columns)
+
+
+def _nearest(scratch: Scratch, tiles: DataFrame, id_type: str, percent: int) -> DataFrame:
+    """Each tile member with the smaller set most like its own, as candidate pairs ``a, b``."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             left, right = [], []
             for tile in batch.itertuples(index=False):
-                order = np.argsort(tile.n, kind="stable")
-                ids, sizes, block = tile.id[order], tile.n[order], tile.block[order]
-                group = None if nearest else tile.component[order]
-                for i, near, most in close_pairs(sizes, [tile.signature[k] for k in order], percent):
-                    if nearest:
-                        near = near[np.argmax(most / (sizes[near] + sizes[i] - most))][None] if len(near) else near
-                    else:
-                        met = (block[near] != block[i]) if tile.first != tile.second else True
-                        near = near[(group[near] != group[i]) & met]
-                    left += [ids[i]] * len(near)
-                    right += ids[near].tolist()
+                ids, sizes, signatures = _ordered(tile, "id", "n", "signature")
+                for i, near, most in close_pairs(sizes, signatures, percent):
+                    if len(near):
+                        left.append(ids[i])
+                        right.append(ids[near[np.argmax(most / (sizes[near] + sizes[i] - most))]])
             yield pd.DataFrame({"a": left, "b": right}).drop_duplicates()  # the same two meet in many tiles
 
     found = tiles.mapInPandas(pairs, f"a {id_type}, b {id_type}")
     return scratch.table(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
 
 
-def _linked(scratch: Scratch, pairs: DataFrame, docs: DataFrame, id_type: str, percent: int) -> DataFrame:
-    """The pairs whose shingle sets overlap enough, by exact intersection."""
-    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-    wanted = bitmap(ends, F.xxhash64("id"))
+def _between_groups(tile: tuple, sizes: np.ndarray, signatures: Sequence[bytes], block: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Close pairs that this tile is to compare: those of two blocks only if it holds two."""
+    for i, near, most in close_pairs(sizes, signatures, percent):
+        if tile.first != tile.second:
+            met = block[near] != block[i]
+            near, most = near[met], most[met]
+        yield i, near, most
+
+
+def _open_members(scratch: Scratch, tiles: DataFrame, id_type: str, percent: int) -> DataFrame:
+    """Members that may link into another group, each with its group and one of the groups around it."""
+
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for tile in batch.itertuples(index=False):
+                ids, sizes, signatures, block, groups = _ordered(tile, "id", "n", "signature", "block", "component")
+                names, own = np.unique(groups, return_inverse=True)
+                joined, is_open = np.arange(len(names)), np.zeros(len(ids), dtype=bool)
+                for i, near, _ in _between_groups(tile, sizes, signatures, block, percent):
+                    near = near[own[near] != own[i]]
+                    if len(near):
+                        is_open[i] = is_open[near] = True
+                        joined[np.isin(joined, joined[own[near]])] = joined[own[i]]
+                out.append(pd.DataFrame({"id": ids[is_open], "component": groups[is_open], "around": names[joined[own[is_open]]]}))
+            if out:
+                yield pd.concat(out).drop_duplicates()
+
+    return scratch.table(tiles.mapInPandas(members, f"id {id_type}, component {id_type}, around {id_type}").distinct())
+
+
+def _group_links(scratch: Scratch, tiles: DataFrame, id_type: str, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of groups that a link joins, decided by exact intersection; never more than a tile has members."""
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            left, right = [], []
+            for tile in batch.itertuples(index=False):
+                sizes, sets, block, groups = _ordered(tile, "n", "shingles", "block", "component")
+                own = np.unique(groups, return_inverse=True)[1]
+                signatures = [signature(x.view(np.uint64)) for x in sets]
+                for i, near, most in _between_groups(tile, sizes, signatures, block, percent):
+                    for j in near[np.argsort(-most / (sizes[near] + sizes[i] - most), kind="stable")]:
+                        if own[j] != own[i] and _are_linked(sets[i], sets[j], percent):
+                            left.append(groups[i])
+                            right.append(groups[j])
+                            own[own == own[j]] = own[i]
+            yield pd.DataFrame({"a": left, "b": right})
+
+    return scratch.table(tiles.mapInPandas(links, f"a {id_type}, b {id_type}"))
+
+
+def _are_linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _shingles(docs: DataFrame, ids: DataFrame, id_type: str) -> DataFrame:
+    """``id, shingles`` of the documents ``ids``, whose texts alone are read again in full."""
+    wanted = bitmap(ids, F.xxhash64("id"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -161,16 +221,20 @@ def _linked(scratch: Scratch, pairs: DataFrame, docs: DataFrame, id_type: str, p
                 found = [x.view(np.int64) for x in shingle_sets(texts[s])]
                 yield pd.DataFrame({"id": rows["id"].iloc[s], "shingles": found})
 
+    found = docs.select("id", "text", F.xxhash64("id").alias("place")).mapInPandas(sets, f"id {id_type}, shingles array<long>")
+    return found.join(ids, "id", "left_semi")
+
+
+def _linked(scratch: Scratch, pairs: DataFrame, docs: DataFrame, id_type: str, percent: int) -> DataFrame:
+    """The pairs whose shingle sets overlap enough, by exact intersection."""
+
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            keep = [_are_linked(x, y, percent) for x, y in zip(batch["x"], batch["y"], strict=True)]
             yield batch.loc[keep, ["a", "b"]]
 
-    found = docs.select("id", "text", F.xxhash64("id").alias("place")).mapInPandas(sets, f"id {id_type}, shingles array<long>")
-    found = scratch.table(found)
+    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
+    found = scratch.table(_shingles(docs, ends, id_type))
     x = found.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     y = found.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     links = scratch.table(pairs.join(x, "a").join(y, "b").mapInPandas(decide, f"a {id_type}, b {id_type}"))
@@ -229,38 +293,44 @@ def _banded(keys: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     return mix(keys.view(np.uint64) ^ (np.stack([band, band + np.uint64(1)]) << np.uint64(40)))
 
 
-def _members(sets: DataFrame, fields: str, percent: int, keys: np.ndarray | None = None, tiles: np.ndarray | None = None) -> DataFrame:
-    """One row per set and tile, of the keys or tiles in a bitmap: ``key`` (of the tile) and ``fields``."""
+def _members(sets: DataFrame, id_type: str, percent: int, shared: np.ndarray) -> DataFrame:
+    """``id, n, key`` for each tile of a set; ``shared`` leaves out most shingles that no other set has."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             row = np.repeat(np.arange(len(batch)), batch["keys"].map(len).to_numpy())
             own = np.concatenate([*batch["keys"], np.empty(0, np.int64)])
-            if keys is not None:
-                keep = in_bitmap(keys, own.view(np.uint64))
-                row, own = row[keep], own[keep]
+            keep = in_bitmap(shared, own.view(np.uint64))
+            row, own = row[keep], own[keep]
             for tile in _banded(own, batch["n"].to_numpy()[row], percent):
-                keep = slice(None) if tiles is None else in_bitmap(tiles, tile)
-                yield batch.drop(columns="keys").iloc[row[keep]].assign(key=tile[keep].view(np.int64))
+                yield batch.drop(columns="keys").iloc[row].assign(key=tile.view(np.int64))
 
-    return sets.mapInPandas(place, f"{fields}, key long")
+    return sets.mapInPandas(place, f"id {id_type}, n long, key long")
 
 
-def _candidates(scratch: Scratch, sets: DataFrame, keys: Column, id_type: str, percent: int, nearest: bool) -> DataFrame:
-    """Candidate pairs from different groups that share one of ``keys``."""
+def _shared_tiles(scratch: Scratch, sets: DataFrame, keys: Column, groups: DataFrame | None, id_type: str, percent: int) -> DataFrame:
+    """Members of the tiles that hold more than one group: ``key, id, n, component, signature``.
+
+    Only ids travel until it is known which tiles are needed.
+    """
+    shared = bitmap(sets.select(F.explode(keys).alias("key")).groupBy("key").count().where("count > 1"), "key")
+    placed = _members(sets.select("id", "n", keys.alias("keys")), id_type, percent, shared)
+    if groups is None:
+        placed = placed.withColumn("component", F.col("id"))
+    else:
+        placed = placed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = scratch.table(placed)
     several = (F.min("component").alias("low"), F.max("component").alias("high"))
-    shared = bitmap(sets.select(F.explode(keys).alias("key"), "component").groupBy("key").agg(*several).where("low <> high"), "key")
-    sets = sets.withColumn("keys", keys)
-    placed = _members(sets.select("id", "n", "component", "keys"), f"id {id_type}, n long, component {id_type}", percent, keys=shared)
     tiles = placed.groupBy("key").agg(*several, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
     # The shingles of one passage lie in the same documents: one of their tiles is enough.
     wanted = scratch.table(tiles.where("low <> high").groupBy("n", "who").agg(F.min("key").alias("key")).select("key"))
-    fields = f"id {id_type}, n long, signature binary, component {id_type}"
-    members = _members(sets.select("id", "n", "signature", "component", "keys"), fields, percent, tiles=bitmap(wanted, "key"))
-    members = scratch.table(members.join(wanted, "key", "left_semi"))
-    found = _compare(scratch, _tiles(scratch, members, all_pairs=not nearest), id_type, percent, nearest)
-    scratch.drop(members)
-    return found
+    members = scratch.table(placed.join(wanted, "key", "left_semi").join(sets.select("id", "n", "signature"), ["id", "n"]))
+    scratch.drop(placed)
+    return members
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = THRESHOLD) -> DataFrame:
@@ -268,33 +338,42 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     ``component_id`` is the smallest key that links lead to, the row's own
     included.  Texts without words link with nothing.  Rows that share a key
-    are one node; a null key gets the smallest key of the rows with the same
-    shingles and groups no others.  Other columns are ignored.
+    are one node, whatever their texts; a null key gets the smallest key of
+    the rows with the same shingles and groups no others.  Other columns are
+    ignored; an empty table gives no rows.
     """
     id_type = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     named = rows.where("id is not null")
     scratch = Scratch(docs.sparkSession, "near-copies")
     full = _summaries(scratch, rows, id_type, percent)
-    all_sets = scratch.table(full.select("id", "n", "d1", "d2"))
-
-    unique = full.where("id is not null and n > 0").groupBy("d1", "d2").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("signature").alias("signature")
-    )
-    unique = scratch.table(unique.withColumn("component", F.col("id")))
-    names = scratch.table(unique.select("id", "d1", "d2"))
+    narrow = full.select("id", "n", "d1", "d2")
+    names = scratch.table(narrow.where("id is not null and n > 0").groupBy("d1", "d2").agg(F.min("id").alias("name")))
+    all_sets = scratch.table(narrow.join(names, ["d1", "d2"], "left").select("id", "n", F.when(F.col("n") > 0, F.col("name")).alias("name")))
+    wide = full.where("id is not null and n > 0").join(names.withColumnRenamed("name", "id"), ["id", "d1", "d2"], "left_semi")
+    # A repeated row has the same set under the same id; an id may also have several sets.
+    unique = scratch.table(wide.dropDuplicates(["id", "d1", "d2"]).select("id", "n", "keys", "signature"))
     scratch.drop(full)
-    first = _candidates(scratch, unique, F.slice("keys", 1, FIRST_KEYS), id_type, percent, nearest=True)
-    links = _linked(scratch, first, named, id_type, percent)
-    found = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("found"))
-    placed = unique.join(found, "id", "left").withColumn("component", F.coalesce("found", "component"))
-    placed = scratch.table(placed.select("id", "n", "keys", "signature", "component"))
+    by_id = all_sets.where("name is not null").groupBy("id").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a <> b")
+    same_id = scratch.table(all_sets.join(by_id.select("id", "a"), "id").select("a", F.col("name").alias("b")).distinct())
+
+    near = _shared_tiles(scratch, unique, F.slice("keys", 1, FIRST_KEYS), None, id_type, percent)
+    pairs = _nearest(scratch, _tiles(scratch, near, all_pairs=False), id_type, percent)
+    scratch.drop(near)
+    groups = scratch.table(_components(_linked(scratch, pairs, named, id_type, percent).unionByName(same_id)))
+
+    rest = _shared_tiles(scratch, unique, F.col("keys"), groups, id_type, percent)
     scratch.drop(unique)
-    second = _candidates(scratch, placed, F.col("keys"), id_type, percent, nearest=False)
-    scratch.drop(placed)
-    more = _linked(scratch, second, named, id_type, percent)
-    groups = connected_components(links.unionByName(more), "a", "b").select(F.col("node").alias("id"), F.col("component").alias("found"))
+    doubtful = _open_members(scratch, _tiles(scratch, rest, all_pairs=True), id_type, percent)
+    scratch.drop(rest)
+    clusters = _components(doubtful.select(F.col("component").alias("a"), F.col("around").alias("b"))).toDF("component", "key")
+    members = doubtful.select("id", "component").distinct().join(clusters, "component")
+    members = members.join(_shingles(named, doubtful.select("id"), id_type), "id").withColumn("n", F.size("shingles").cast("long"))
+    members = scratch.table(members)
+    joined = _components(_group_links(scratch, _tiles(scratch, members, all_pairs=True), id_type, percent)).toDF("component", "whole")
+    scratch.drop(members)
 
-    labels = scratch.table(names.join(groups, "id", "left").select("d1", "d2", F.coalesce("found", "id").alias("component")))
-    own = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
-    return all_sets.join(labels, ["d1", "d2"], "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))
+    whole = groups.join(joined, "component", "full").select(F.coalesce("id", "component").alias("name"), F.coalesce("whole", "component").alias("component"))
+    labels = scratch.table(whole)
+    own = F.coalesce("component", "name", "id")
+    return all_sets.join(labels, "name", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))

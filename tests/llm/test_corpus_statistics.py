@@ -63,6 +63,28 @@ def test_groups_match_all_pairs(spark, monkeypatch, tile):
     assert found == _plain_groups(texts)
 
 
+def test_rows_with_one_id_are_one_node(spark):
+    r = random.Random(4)
+    one, other, third = (_words(r, 200) for _ in range(3))
+    rows = [(7, one), (5, one), (5, other), (9, other), (9, other), (8, third), (11, [*third[:-2], "x"]), (None, other), (6, [])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = {(x["doc_id"], x["component_id"]) for x in near_duplicate_groups(docs).collect()}
+    assert found == {(7, 5), (5, 5), (9, 5), (8, 8), (11, 8), (None, 5), (6, 6)}
+
+
+def test_members_just_below_the_threshold_stay_apart(spark):
+    r = random.Random(6)
+    base = [f"long{k}" for k in range(6_000)]
+    texts = {0: base}
+    for i in range(1, 20):  # each differs from the first a little, and from one another by more than a link allows
+        texts[i] = list(texts[0])
+        for k in r.sample(range(0, 6_000, 5), 6_000 // 5 // (9 if i % 3 else 7)):
+            texts[i][k] = f"new{i}-{k}"
+    texts = {i: " ".join(w) for i, w in texts.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {x["doc_id"]: (x["n_shingles"], x["component_id"]) for x in near_duplicate_groups(docs).collect()} == _plain_groups(texts)
+
+
 def test_bit_counts_never_lose_a_link():
     r = np.random.default_rng(0)
     sets = []
