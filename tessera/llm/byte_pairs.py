@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.encoding import slices
+from tessera.llm.encoding import KnownIds, slices
 from tessera.llm.hashing import mix, span_hashes
 
 # How texts are split before merging: contractions, words, numbers and signs, each with one space before it, and white space.
@@ -32,7 +32,6 @@ KEYS_PER_BUCKET = 2
 TRIES_AT_ONCE = 64
 # Memory for the ids of words seen before, per Python worker and kind of word.
 KEPT_BYTES = 128 << 20
-OVERHEAD = 180
 
 
 def _hashes(words: Sequence[bytes]) -> np.ndarray:
@@ -194,32 +193,16 @@ class Vocabulary:
                 out.append(head + b"".join(map(words.__getitem__, rest)))
             except TypeError:
                 out += self._ids([text])
-        words.trim()
-        _kept(self.name).merged.trim()
+        words.trim(KEPT_BYTES)
+        _kept(self.name).merged.trim(KEPT_BYTES)
         return out
 
 
-class _Known(dict):
-    """Ids by text, emptied once their bytes exceed a bound."""
-
-    size = 0
-
-    def add(self, text: str | bytes, ids: bytes | None) -> bytes | None:
-        self[text] = ids
-        self.size += OVERHEAD + len(text) + len(ids or b"")
-        return ids
-
-    def trim(self) -> None:
-        if self.size > KEPT_BYTES:
-            self.clear()
-            self.size = 0
-
-
 class _Kept:
     """What this Python worker knows of one vocabulary; it outlasts a task."""
 
     def __init__(self) -> None:
-        self.words, self.merged = _Known(), _Known()
+        self.words, self.merged = KnownIds(), KnownIds()
 
 
 @functools.lru_cache(maxsize=1)

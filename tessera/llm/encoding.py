@@ -13,7 +13,9 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-MAX_KEPT_PIECES = 1_000_000
+# Memory for known pieces per Python worker; about 180 bytes of each are overhead.
+KEPT_BYTES = 64 << 20
+OVERHEAD = 180
 PIECES_PER_CALL = 64
 
 _encoders: dict[str, TextEncoder] = {}
@@ -47,6 +49,22 @@ def _piece_prefix(spec: dict) -> str | None:
     return None
 
 
+class KnownIds(dict):
+    """Ids of words seen before; ``trim`` empties it once it takes more than a number of bytes."""
+
+    size = 0
+
+    def add(self, text: str | bytes, ids: bytes | None) -> bytes | None:
+        self[text] = ids
+        self.size += OVERHEAD + len(text) + len(ids or b"")
+        return ids
+
+    def trim(self, most: int = KEPT_BYTES) -> None:
+        if self.size > most:
+            self.clear()
+            self.size = 0
+
+
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers, four bytes each."""
 
@@ -63,7 +81,7 @@ class TextEncoder:
         self.added = [t["content"] for t in added]
         self.mark, self.mark_id = (marks[-1]["content"], marks[-1]["id"]) if marks else ("", -1)
         # Ids of known pieces, each with the prefix in front; None where a text can't be cut.
-        self.kept: dict[str, bytes | None] = {}
+        self.kept = KnownIds()
 
     def _whole(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
@@ -74,9 +92,9 @@ class TextEncoder:
         plain = []
         for p in pieces:
             if self.prefix and (not p or p[0].isspace()):
-                self.kept[p] = None
+                self.kept.add(p, None)
             elif any(a in p for a in self.added):
-                self.kept[p] = self._whole([self.prefix + p])[0]
+                self.kept.add(p, self._whole([self.prefix + p])[0])
             else:
                 plain.append(p)
         for i in range(0, len(plain), PIECES_PER_CALL):
@@ -84,14 +102,14 @@ class TextEncoder:
             ids = np.frombuffer(self._whole([self.mark.join([self.prefix + p for p in some])])[0], dtype="<u4")
             cuts = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
             raw = ids.tobytes()
-            self.kept.update((p, raw[a:b]) for p, a, b in zip(some, [0, *[c + 4 for c in cuts]], [*cuts, len(raw)], strict=True))
+            for p, a, b in zip(some, [0, *[c + 4 for c in cuts]], [*cuts, len(raw)], strict=True):
+                self.kept.add(p, raw[a:b])
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each whole text; null and empty texts have none."""
         if self.prefix is None:
             return self._whole([t or "" for t in texts])
-        if len(self.kept) > MAX_KEPT_PIECES:
-            self.kept.clear()
+        self.kept.trim()
         cut = [t.split(" ") if t else [] for t in texts]
         heads = self._whole([p.pop(0) if p else "" for p in cut]) if self.prefix else [b""] * len(cut)
         self._learn(set().union(*cut).difference(self.kept))

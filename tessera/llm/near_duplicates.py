@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.encoding import slices
 from tessera.llm.hashing import NOT_BLANK, mix, normalize, window_hashes, word_hashes
-from tessera.llm.storage import bitmap, in_bitmap
+from tessera.llm.storage import bitmap, in_bitmap, stored
 from tessera.operators.components import connected_components
 from tessera.session import Scratch
 
@@ -377,3 +377,28 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     labels = scratch.table(whole)
     own = F.coalesce("component", "name", "id")
     return all_sets.join(labels, "name", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = THRESHOLD) -> DataFrame:
+    """One row of every group of near copies: the one with the smallest key.
+
+    Of rows that share a key one stays, that of the least text digest.  Rows
+    without a key go if their text stands elsewhere; one of each text stays.
+    Texts without words are no copies of others with another key.  All columns
+    are kept as they are; an empty table stays empty.
+    """
+    content = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+    groups = near_duplicate_groups(docs.select(key, text), key, text, percent)
+    copies = stored(groups.where((F.col("n_shingles") > 0) & (F.col(key) != F.col("component_id"))).select(key).distinct(), "near-copies")
+    repeated = stored(docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+    named = docs.where(F.col(key).isNotNull()).join(copies, key, "left_anti")
+
+    def one_of(rows: DataFrame, by: Column) -> DataFrame:
+        row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+        return rows.groupBy(by.alias("group")).agg(F.min_by(row, content).alias("row"))
+
+    single = named.join(repeated, key, "left_anti").select(docs.columns)
+    several = one_of(named.join(repeated, key, "left_semi"), F.col(key)).select("row.*")
+    unnamed = one_of(docs.where(F.col(key).isNull()), content)
+    elsewhere = docs.where(F.col(key).isNotNull()).select(content.alias("group"))
+    return single.unionByName(several).unionByName(unnamed.join(elsewhere, "group", "left_anti").select("row.*"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.llm import near_duplicates
 from tessera.llm.decontamination import benchmark_overlaps, decontaminate, longest_overlap
 from tessera.llm.mixing import mix_sources, repetition_rates
-from tessera.llm.near_duplicates import close_pairs, near_duplicate_groups, signature
+from tessera.llm.near_duplicates import close_pairs, drop_near_duplicates, near_duplicate_groups, signature
 from tessera.llm.quality import quality_verdicts, text_statistics
 from tessera.llm.toxicity import ToxicityModel, fit, forward_backward, toxicity_scores
 
@@ -72,6 +72,17 @@ def test_rows_with_one_id_are_one_node(spark):
     assert found == {(7, 5), (5, 5), (9, 5), (8, 8), (11, 8), (None, 5), (6, 6)}
 
 
+def test_one_row_of_each_group_stays(spark):
+    r = random.Random(8)
+    one, other, third = (" ".join(_words(r, 80)) for _ in range(3))
+    rows = [(2, one), (2, one), (3, one + " more"), (4, other), (None, other), (None, third), (None, third), (5, ""), (6, ""), (7, None)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, count string, `group` string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter((x["doc_id"], x["text"]) for x in kept.collect()) == Counter([(2, one), (4, other), (None, third), (5, ""), (6, ""), (7, None)])
+    assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_members_just_below_the_threshold_stay_apart(spark):
     r = random.Random(6)
     base = [f"long{k}" for k in range(6_000)]
