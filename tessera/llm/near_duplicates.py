@@ -282,39 +282,32 @@ def _summaries(scratch: Scratch, docs: DataFrame, id_type: str, percent: int) ->
     return scratch.table(docs.mapInPandas(summarize, schema))
 
 
-def _banded(keys: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """The two tiles of every key: sets that may link have at least one in common.
+def _keys_in(sets: DataFrame, id_type: str, some: np.ndarray) -> DataFrame:
+    """``id, n, shingle`` for every key that may be in a bitmap."""
 
-    Sizes of linked sets differ by less than one band, so each set is put
-    into its own band and the next.
-    """
-    width = np.log(100 / percent) * (1 + 1e-9) if percent < 100 else np.log(2)
-    band = np.floor(np.log(sizes) / width).astype(np.uint64)
-    return mix(keys.view(np.uint64) ^ (np.stack([band, band + np.uint64(1)]) << np.uint64(40)))
-
-
-def _members(sets: DataFrame, id_type: str, percent: int, shared: np.ndarray) -> DataFrame:
-    """``id, n, key`` for each tile of a set; ``shared`` leaves out most shingles that no other set has."""
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             row = np.repeat(np.arange(len(batch)), batch["keys"].map(len).to_numpy())
             own = np.concatenate([*batch["keys"], np.empty(0, np.int64)])
-            keep = in_bitmap(shared, own.view(np.uint64))
-            row, own = row[keep], own[keep]
-            for tile in _banded(own, batch["n"].to_numpy()[row], percent):
-                yield batch.drop(columns="keys").iloc[row].assign(key=tile.view(np.int64))
+            kept = in_bitmap(some, own.view(np.uint64))
+            yield batch.drop(columns="keys").iloc[row[kept]].assign(shingle=own[kept])
 
-    return sets.mapInPandas(place, f"id {id_type}, n long, key long")
+    return sets.mapInPandas(keep, f"id {id_type}, n long, shingle long")
 
 
 def _shared_tiles(scratch: Scratch, sets: DataFrame, keys: Column, groups: DataFrame | None, id_type: str, percent: int) -> DataFrame:
     """Members of the tiles that hold more than one group: ``key, id, n, component, signature``.
 
-    Only ids travel until it is known which tiles are needed.
+    Only ids travel until it is known which tiles are needed.  Sizes of linked
+    sets differ by less than one band, so each set is put into its own band of
+    a shingle and the next.
     """
-    shared = bitmap(sets.select(F.explode(keys).alias("key")).groupBy("key").count().where("count > 1"), "key")
-    placed = _members(sets.select("id", "n", keys.alias("keys")), id_type, percent, shared)
+    shared = scratch.table(sets.select(F.explode(keys).alias("shingle")).groupBy("shingle").count().where("count > 1").select("shingle"))
+    # The bitmap spares most rows the way to the join, which alone decides.
+    found = _keys_in(sets.select("id", "n", keys.alias("keys")), id_type, bitmap(shared, "shingle")).join(shared, "shingle", "left_semi")
+    width = math.log(100 / percent) * (1 + 1e-9) if percent < 100 else math.log(2)
+    band = F.floor(F.log("n") / width)
+    placed = found.select("id", "n", F.explode(F.array(F.xxhash64("shingle", band), F.xxhash64("shingle", band + 1))).alias("key"))
     if groups is None:
         placed = placed.withColumn("component", F.col("id"))
     else:
@@ -325,7 +318,7 @@ def _shared_tiles(scratch: Scratch, sets: DataFrame, keys: Column, groups: DataF
     # The shingles of one passage lie in the same documents: one of their tiles is enough.
     wanted = scratch.table(tiles.where("low <> high").groupBy("n", "who").agg(F.min("key").alias("key")).select("key"))
     members = scratch.table(placed.join(wanted, "key", "left_semi").join(sets.select("id", "n", "signature"), ["id", "n"]))
-    scratch.drop(placed)
+    scratch.drop(placed, shared)
     return members
 
 
