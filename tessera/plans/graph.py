@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import communities, components, graph, influence, sketches
+from tessera.operators import communities, components, graph, influence, reachability, sketches
 from tessera.plans.tables import table
 from tessera.session import reliable_checkpoint, work_folder
 from tessera.sources import edges as edge_sources
@@ -115,6 +115,11 @@ def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_triangle_count(mutual_once(spark, folder))
 
 
+def strong_components(spark: SparkSession, folder: str) -> DataFrame:
+    """``node, component, size``: groups of nodes that can all reach each other along links."""
+    return reachability.strong_components(links(spark, folder))
+
+
 def link_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """``node, rank``: influence of every node of the directed link graph."""
     return influence.pagerank(links(spark, folder))
@@ -433,3 +438,11 @@ select c.component, count(*)::bigint as nodes, (sum(p.degree) // 2)::bigint as p
 from p join c using (node) group by c.component
 """
 
+
+# Links that nobody answered within seven days, seen from the latest arrival.
+UNANSWERED_LINKS_SQL = """
+with f as (select src, dst, min(loaded_at) as linked_at from links where dst is not null and src <> dst group by src, dst)
+select f.src, f.dst, f.linked_at, f.linked_at + interval 7 days as remind_at
+from f left join f b on b.src = f.dst and b.dst = f.src and b.linked_at <= f.linked_at + interval 7 days
+where b.src is null and f.linked_at + interval 7 days < (select max(loaded_at) from links)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import corpus_checks, search, sketches, text
+from tessera.operators import corpus_checks, positions, search, sketches, text
 from tessera.plans.tables import spread, table
 from tessera.session import Scratch, reliable_checkpoint, work_folder
 from tessera.sources import sinks
@@ -109,6 +109,19 @@ def inverted_index_job(spark: SparkSession, folder: str, output: str | None = No
     return index
 
 
+def positional_index_job(spark: SparkSession, folder: str, output: str | None = None, block_size: int = positions.BLOCK_SIZE) -> DataFrame:
+    """Write where every term stands to ``output``, in blocks of at most ``block_size`` places."""
+    output = output or work_folder(spark, "positional-index")
+    _fail_if_exists(spark, output)
+    positions.positional_index(corpus(spark, folder), block_size).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def phrase_search_index(spark: SparkSession, index: str, words: tuple[str, ...] = DEFAULT_PHRASE) -> DataFrame:
+    """What ``phrase_search`` finds, answered from the positional index at ``index`` alone."""
+    return positions.phrase_search_blocks(spark.read.parquet(index), text.ordered_tokens(spark, list(words)))
+
+
 def inverted_index_latest(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
     """Index of each file's newest version, merged into a stored index by document.
 
@@ -211,6 +224,20 @@ select term, list(struct_pack(doc := doc, tf := tf) order by doc) as postings
 from ({TERM_FREQUENCIES_SQL}) group by term
 """
 
+POSITIONAL_INDEX_SQL = f"""
+with l as (
+  select path, written_at, line_no, max(text) as text, count(*)::bigint as copies
+  from ({CORPUS_SQL}) group by all
+),
+w as (select *, regexp_extract_all(lower(text), '[a-z0-9]+') as words from l),
+t as (select path, written_at, line_no, copies, unnest(words) as term, generate_subscripts(words, 1)::int as position from w),
+r as (select *, (row_number() over (partition by term order by path, written_at, line_no, position) - 1) // 1024 as block from t)
+select term, block::bigint as block,
+  list({{'path': path, 'written_at': written_at, 'line_no': line_no, 'position': position, 'copies': copies}}
+    order by path, written_at, line_no, position) as entries
+from r group by term, block
+"""
+
 DOCUMENT_STATS_SQL = f"""
 with l as (select doc, count(*)::bigint as lines from ({CORPUS_SQL}) group by doc),
 t as (select doc, sum(tf)::bigint as tokens, count(*)::bigint as terms from ({TERM_FREQUENCIES_SQL}) group by doc)

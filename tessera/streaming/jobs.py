@@ -212,6 +212,63 @@ def triangle_count_table(spark: SparkSession, store: str) -> DataFrame:
     return t.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("triangles"))
 
 
+FIRST_LINKS_SCHEMA = "a string, b string, there timestamp, back timestamp"
+REMINDER_SCHEMA = "src string, dst string, linked_at timestamp, remind_at timestamp"
+
+
+def _first_links(rows: DataFrame) -> DataFrame:
+    """Per pair ``a < b`` when its first link in each direction arrived."""
+    return rows.groupBy("a", "b").agg(F.min("there").alias("there"), F.min("back").alias("back"))
+
+
+def start_link_reminders_stream(links: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
+                                snapshot_every: int = SNAPSHOT_EVERY, days: int = 7) -> StreamingQuery:
+    """Issue one reminder for every link that has gone ``days`` without a link back.
+
+    The stream must arrive in the order of ``loaded_at``, the only clock.  The
+    state store keeps when each direction of a pair was first linked.  A batch
+    moves the clock from the latest arrival before it to its own latest, and
+    issues the reminders that fall due in between: by then every answer in
+    time has arrived, and no other batch covers that stretch, so a replayed
+    batch writes the same reminders again and none is issued twice.
+    """
+    a, b = F.least("src", "dst"), F.greatest("src", "dst")
+    pairs = links.groupBy(a.alias("a"), b.alias("b")).agg(
+        F.min(F.when(F.col("src") < F.col("dst"), F.col("loaded_at"))).alias("there"),
+        F.min(F.when(F.col("src") > F.col("dst"), F.col("loaded_at"))).alias("back"),
+        F.max("loaded_at").alias("latest"),
+    )
+
+    def sink(df: DataFrame, bid: int) -> None:
+        spark = df.sparkSession
+        df = Scratch(spark, "reminders").table(df)
+        write_batch(df.where("there is not null or back is not null").drop("latest"), f"{store}/pairs", bid)
+        # Links without a head and self-loops are no links, but they move the clock.
+        write_batch(df.agg(F.max("latest").alias("now")), f"{store}/clock", bid)
+        clock = read_batches(spark, f"{store}/clock", "now timestamp")
+        before, now = clock.agg(F.max(F.when(F.col("batch_id") < bid, F.col("now"))), F.max(F.when(F.col("batch_id") <= bid, F.col("now")))).first()
+        first = _first_links(read_history(spark, f"{store}/pairs", FIRST_LINKS_SCHEMA, before=bid + 1))
+        both = first.select(F.explode(F.array(
+            F.struct(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("there").alias("linked_at"), F.col("back").alias("answer")),
+            F.struct(F.col("b").alias("src"), F.col("a").alias("dst"), F.col("back").alias("linked_at"), F.col("there").alias("answer")),
+        )).alias("link")).select("link.*").where("linked_at is not null")
+        remind_at = F.col("linked_at") + F.make_dt_interval(F.lit(days))
+        due = both.withColumn("remind_at", remind_at).where(F.col("remind_at") < F.lit(now))
+        if before is not None:
+            due = due.where(F.col("remind_at") >= F.lit(before))
+        due = due.where(F.col("answer").isNull() | (F.col("answer") > F.col("remind_at")))
+        write_batch(due.select("src", "dst", "linked_at", "remind_at"), f"{store}/reminders", bid)
+        if (bid + 1) % snapshot_every == 0:
+            write_snapshot(spark, f"{store}/pairs", FIRST_LINKS_SCHEMA, bid + 1, _first_links)
+
+    return _start(pairs, "link_reminders_stream", checkpoint, sink, trigger)
+
+
+def link_reminders_table(spark: SparkSession, store: str) -> DataFrame:
+    """``src, dst, linked_at, remind_at`` of every reminder issued so far."""
+    return read_batches(spark, f"{store}/reminders", REMINDER_SCHEMA).drop("batch_id")
+
+
 # -------------------------------------------------------------- vectors
 
 

@@ -173,3 +173,14 @@ def test_cluster_scoring_and_streaming_kmeans(spark):
     assert got[2]["weight"] == 0.0 and got[2]["centroid"] == [50.0, 50.0]
     assert all(abs(x) < 1 for x in got[0]["centroid"])
     assert all(abs(x - 9.5) < 1 for x in got[1]["centroid"])
+
+
+def test_link_reminders_stream(spark):
+    day = datetime.timedelta(days=1)
+    start = datetime.datetime(2026, 3, 1)
+    rows = [("1", "2", 0), ("3", "1", 0), ("2", "1", 7), ("1", "3", 7.5), ("1", "2", 8), ("5", "5", 8), ("4", "1", 9), ("1", "4", 9), ("7", None, 12), ("6", "1", 13), ("1", "6", 20), ("8", "1", 20), ("9", None, 20.5), ("9", None, 21)]
+    rows = [(a, b, start, start + d * day) for a, b, d in rows]
+    for size in (2, 5, 20):
+        store = run_in_two_halves(spark, chunked(rows, size), LINK_SCHEMA, lambda *a: jobs.start_link_reminders_stream(*a, snapshot_every=2))
+        got = sorted_rows(jobs.link_reminders_table(spark, store).selectExpr("src", "dst", "datediff(linked_at, '2026-03-01')", "datediff(remind_at, linked_at)"))
+        assert got == [("3", "1", 0, 7)]
