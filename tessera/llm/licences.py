@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from typing import TYPE_CHECKING
 
-import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import LETTERS_DIGITS, normalize
 
+if TYPE_CHECKING:
+    import ahocorasick
+
 # Phrase, in lower-case words, and the label it gives.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -41,6 +44,7 @@ TAG = "spdx license identifier"
 # How freely a text under the licence may be used for training, from 0 to 1.
 FREEDOM = {
     "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "zlib": 1.0, "unlicense": 1.0, "cc0": 1.0, "cc-by": 1.0,
+    "0bsd": 1.0, "bsl": 1.0, "wtfpl": 1.0, "artistic": 0.6, "ofl": 0.6, "eupl": 0.3, "osl": 0.3,
     "mpl": 0.6, "lgpl": 0.6, "epl": 0.6, "cc-by-sa": 0.6,
     "gpl": 0.3, "agpl": 0.3,
     "cc-by-nc": 0.0, "cc-by-nd": 0.0, "all-rights-reserved": 0.0,
@@ -49,7 +53,9 @@ UNKNOWN = 0.5
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 _EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE | re.ASCII)
-_SYMBOL = re.compile(r"[()]|[a-z0-9.+:-]+")
+_SYMBOL = re.compile(r"[()]|[^\s()]+")
+_EXCEPTION = re.compile(r"[a-z0-9.]+(-[a-z0-9.]+)+")
+OWN_LICENCES = ("licenseref-", "documentref-")  # names that a project gives to licences of its own
 
 SCAN_TYPE = "n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, score double"
 
@@ -60,53 +66,78 @@ def licence_family(identifier: str) -> str:
     return max(known, key=len, default=identifier)
 
 
+def _names_licence(symbol: str) -> bool:
+    return symbol.startswith(OWN_LICENCES) or licence_family(symbol) in FREEDOM
+
+
+def _expression_symbols(text: str) -> list[str]:
+    """The symbols of the longest licence expression that ``text`` begins with; words after it are no part of it."""
+    symbols: list[str] = []
+    length = depth = 0
+    operand_next = True
+    for word in _SYMBOL.findall(text.lower()):
+        symbol = word.rstrip(".,;")
+        after_with = symbols[-1:] == ["with"]
+        if operand_next and symbol == "(" and not after_with:
+            depth += 1
+        elif operand_next and (_EXCEPTION.fullmatch(symbol) if after_with else _names_licence(symbol)):
+            operand_next = False
+            length = len(symbols) + 1
+        elif not operand_next and symbol == ")" and depth:
+            depth -= 1
+            length = len(symbols) + 1
+        elif not operand_next and symbol in PRECEDENCE:
+            operand_next = True
+        else:
+            break
+        symbols.append(symbol)
+        if symbol != word:
+            break  # the sentence goes on without it
+    return symbols[:length]
+
+
 def evaluate(expression: str) -> tuple[float, set[str]]:
-    """Freedom under a licence expression, and the licences it names.
+    """Freedom under the licence expression that a text begins with, and the licences it names.
 
-    Anything that is not a well-formed expression binds to all it names.
+    Brackets left open close at its end.  Without an expression nothing is
+    named and the freedom is ``UNKNOWN``.
     """
-    symbols = _SYMBOL.findall(expression.lower())
+    symbols = _expression_symbols(expression)
     values: list[float] = []
     waiting: list[str] = []
     names: set[str] = set()
 
     def apply() -> None:
-        operator, right, left = waiting.pop(), values.pop(), values.pop()
-        values.append({"or": max(left, right), "and": min(left, right), "with": left}[operator])
-
-    try:
-        operand_next = True
-        for i, s in enumerate(symbols):
-            if operand_next != (s == "(" or s not in PRECEDENCE and s != ")"):
-                raise IndexError(s)
-            if s == "(":
-                waiting.append(s)
-            elif s == ")":
-                while waiting[-1] != "(":
-                    apply()
-                waiting.pop()
-            elif s in PRECEDENCE:
-                while waiting and PRECEDENCE.get(waiting[-1], 0) >= PRECEDENCE[s]:
-                    apply()
-                waiting.append(s)
-                operand_next = True
-            else:
-                exception = i > 0 and symbols[i - 1] == "with"
-                family = licence_family(s)
-                if not exception:
-                    names.add(family)
-                values.append(FREEDOM.get(family, UNKNOWN))
-                operand_next = False
-        while waiting:
-            apply()
-        return values.pop(), names
-    except (IndexError, KeyError):
-        names = {licence_family(s) for s in symbols if s not in PRECEDENCE and s not in "()"}
-        return min((FREEDOM.get(n, UNKNOWN) for n in names), default=UNKNOWN), names
+        operator = waiting.pop()
+        if operator != "(":
+            right, left = values.pop(), values.pop()
+            values.append({"or": max(left, right), "and": min(left, right), "with": left}[operator])
+
+    for i, s in enumerate(symbols):
+        if s == "(":
+            waiting.append(s)
+        elif s == ")":
+            while waiting[-1] != "(":
+                apply()
+            waiting.pop()
+        elif s in PRECEDENCE:
+            while waiting and PRECEDENCE.get(waiting[-1], 0) >= PRECEDENCE[s]:
+                apply()
+            waiting.append(s)
+        else:
+            family = licence_family(s)
+            values.append(FREEDOM.get(family, UNKNOWN))
+            if symbols[i - 1 : i] != ["with"]:
+                names.add(family)
+    while waiting:
+        apply()
+    return (values.pop() if values else UNKNOWN), names
 
 
 @cache
 def _automaton() -> ahocorasick.Automaton:
+    import ahocorasick
+
     found = ahocorasick.Automaton()
     for phrase in (*PHRASES, *MORE_PHRASES, TAG):
         found.add_word(f" {phrase} ", phrase)
@@ -120,9 +151,12 @@ def scan(text: str | None) -> tuple:
     padded = f" {words.decode('latin-1')} "
     places, base, more, score = [], set(), set(), 1.0
     tagged = False
+    spaces = counted = 0
     for end, phrase in _automaton().iter(padded):
         if phrase in PHRASES:
-            places.append(padded.count(" ", 0, end - len(phrase)) - 1)
+            spaces += padded.count(" ", counted, end)
+            counted = end
+            places.append(spaces - 1 - phrase.count(" "))
             base.add(PHRASES[phrase])
         elif phrase == TAG:
             tagged = True
@@ -132,8 +166,9 @@ def scan(text: str | None) -> tuple:
         score = min(score, FREEDOM[label])
     for expression in _EXPRESSION.findall(text) if tagged else ():
         freedom, names = evaluate(expression)
-        score = min(score, freedom)
-        more |= names
+        if names:
+            score = min(score, freedom)
+            more |= names
     return (
         words.count(b" ") + 1 if words else 0,
         len(places),
@@ -152,7 +187,8 @@ def licence_scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     phrases of ``PHRASES``, overlapping ones included; ``labels`` adds further
     phrases and tagged identifiers.  ``score`` is the freedom that all notices
     leave, or ``UNKNOWN`` without one.  Null and empty texts have no words;
-    null and repeated keys keep their rows; other columns are ignored.
+    null and repeated keys keep their rows; other columns are ignored; an
+    empty table gives no rows.
     """
     names = [f.split()[0] for f in SCAN_TYPE.split(", ")]
 

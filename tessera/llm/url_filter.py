@@ -8,12 +8,15 @@ url, and so do several different soft ones.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import TYPE_CHECKING
 
-import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    import ahocorasick
+
 STRICT_TERMS = ("adult", "casino", "escort", "porn", "spam", "viagra", "xxx")
 SOFT_TERMS = (
     "ads", "bet", "bets", "bonus", "cheap", "click", "crack", "dating", "deals", "free", "jackpot", "loan", "loans",
@@ -72,6 +75,8 @@ def url_filter(
     terms = sorted({*strict, *soft})
 
     def build() -> ahocorasick.Automaton:
+        import ahocorasick
+
         found = ahocorasick.Automaton()
         for term in terms:
             found.add_word(term, term)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -44,12 +45,28 @@ def test_phrase_places_match_a_word_by_word_search(parts, gap):
         ("GPL-2.0 OR", 0.3, {"gpl"}),
         ("(MIT", 1.0, {"mit"}),
         ("", 0.5, set()),
+        ("MIT -->", 1.0, {"mit"}),
+        ("MIT. See the LICENSE file for details.", 1.0, {"mit"}),
+        ("MIT and see the file", 1.0, {"mit"}),
+        ("Apache-2.0 with changes", 1.0, {"apache"}),
+        ("((MIT OR LicenseRef-Own) AND ISC) */", 1.0, {"mit", "isc", "licenseref-own"}),
+        ("see LICENSE", 0.5, set()),
     ],
 )
 def test_licence_expressions(expression, freedom, names):
     assert evaluate(expression) == (freedom, names)
 
 
+def test_time_grows_with_the_text():
+    def seconds(n):
+        start = time.process_time()
+        assert scan("cc by " * n)[:4] == (2 * n, n, 0, 2 * n - 2)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(160_000) < 30 * max(seconds(20_000), 0.01)
+
+
 def test_tagged_identifiers_add_labels():
     found = scan("// SPDX-License-Identifier: Apache-2.0 OR GPL-2.0\nApache License text")
     assert found[4] == ["apache"] and found[5] == ["apache", "gpl"] and found[6] == 1.0
