@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import stored
@@ -19,17 +19,16 @@ from tessera.llm.storage import stored
 SMOOTHING = 0.7
 
 
-def _poisson_cdf(rate: Column) -> Column:
-    """Cumulative Poisson probabilities from 0 up to where only 1 remains."""
+def _poisson_cdf(rates: DataFrame) -> DataFrame:
+    """``source, cdf``: cumulative Poisson probabilities from 0 up to where only 1 remains, for rates above 0."""
+    rate, k = F.col("rate"), F.col("k")
     last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-
-    def step(done: Column, k: Column) -> Column:
-        log_p = done["log_p"] + F.when(k == 0, -rate).otherwise(F.ln(rate) - F.ln(k))
-        total = done["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"), F.concat(done["cdf"], F.array(total)).alias("cdf"))
-
-    start = F.struct(F.lit(0.0).alias("log_p"), F.lit(0.0).alias("total"), F.array().cast("array<double>").alias("cdf"))
-    return F.aggregate(F.sequence(F.lit(0), last), start, step)["cdf"]
+    upto = Window.partitionBy("source").orderBy("k")
+    steps = rates.where(rate > 0).select("source", "rate", F.explode(F.sequence(F.lit(0), last)).alias("k"))
+    log_factorial = F.sum(F.ln(F.greatest(k, F.lit(1)))).over(upto)
+    likely = steps.select("source", "k", F.exp(k * F.ln(rate) - rate - log_factorial).alias("p"))
+    total = likely.select("source", F.struct("k", F.sum("p").over(upto).alias("p")).alias("step"))
+    return total.groupBy("source").agg(F.sort_array(F.collect_list("step"))["p"].alias("cdf"))
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, epochs: float = 1.0, source: str = "source", text: str = "text") -> DataFrame:
@@ -63,15 +62,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, epo
     other.  An empty table stays empty.
     """
     rates = repetition_rates(docs, weights, epochs, source, text)
-    rates = stored(rates.select("source", F.when(F.col("rate") > 0, _poisson_cdf(F.col("rate"))).alias("cdf")), "repetition-rates")
+    rates = stored(_poisson_cdf(rates.select("source", "rate")), "repetition-rates")
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 11) / F.lit(float(1 << 53))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(source).cast("string").alias("own"), chance.alias("chance"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(source).cast("string").alias("own"), chance.alias("chance"), F.monotonically_increasing_id().alias("row"))
     drawn = F.size(F.filter("cdf", lambda p: p <= F.col("chance")))
-    place = F.xxhash64(F.lit(seed + 1), "chance", "copy")
+    place = F.xxhash64(F.lit(seed + 1), "chance", "copy", "row")  # equal rows part ways too
     return (
         rows.join(rates, F.col("own").eqNullSafe(F.col("source")))
-        .where(F.col("cdf").isNotNull() & (drawn > 0))
-        .select("doc", "chance", F.explode(F.sequence(F.lit(1), drawn)).alias("copy"))
+        .where(drawn > 0)
+        .select("doc", "chance", "row", F.explode(F.sequence(F.lit(1), drawn)).alias("copy"))
         .select("doc", place.alias("place"))
         .repartition("place")
         .sortWithinPartitions("place")

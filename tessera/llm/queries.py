@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.llm import byte_pairs, conversations, decontamination, licences, mixing, near_duplicates, periodic_runs, quality, secrets, token_counts, token_files, toxicity, url_filter
 from tessera.llm.storage import stored
 from tessera.plans.tables import spread, table
-from tessera.session import work_folder
+from tessera.session import shared_folder, work_folder
 
 OVER_LIMIT = 512
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -56,8 +56,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document, and whether they exceed one training sequence."""
-    counts = token_counts.token_counts(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), work_folder(spark, "token-cache"))
+    """Tokens of every document, and whether they exceed one training sequence.
+
+    All runs under one shared folder keep one cache, so a text is encoded once.
+    """
+    cache = f"{shared_folder(spark)}/tessera/token-cache"
+    counts = token_counts.token_counts(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > OVER_LIMIT)
 
 

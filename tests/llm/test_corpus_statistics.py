@@ -184,6 +184,20 @@ def test_sources_reach_their_weights(spark):
     assert mix_sources(docs).exceptAll(mix_sources(docs)).isEmpty()
 
 
+def test_repeated_rows_are_mixed_too(spark):
+    docs = spark.createDataFrame([(i % 3, f"text {i % 3}", "a") for i in range(1200)], "doc_id long, text string, source string")
+    ids = [x["doc_id"] for x in mix_sources(docs, epochs=4.0).collect()]
+    kinds = len(set(ids))
+    changes = sum(a != b for a, b in zip(ids, ids[1:], strict=False))
+    assert kinds > 1 and changes > len(ids) / 5
+
+
+def test_rates_of_thousands(spark):
+    docs = spark.createDataFrame([(i, "x", "rare" if i < 5 else "common") for i in range(20_005)], "doc_id long, text string, source string")
+    n = mix_sources(docs, {"rare": 1.0, "common": 1.0}).where("source = 'rare'").count()
+    assert abs(n - 10_002) < 600  # 5 documents, 2,000 times each
+
+
 def test_marginals_match_all_taggings():
     r = np.random.default_rng(1)
     potentials, moves = r.normal(size=(5, 1)), r.normal(size=3)

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tessera.llm import queries
 from tessera.llm import token_counts as counting
 from tessera.llm.encoding import TextEncoder, read_tokenizer
 from tessera.llm.seekable import Reader, write
@@ -84,3 +85,12 @@ def test_token_files_hold_all_documents_in_order(spark):
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 1], dtype="<u4")
         assert tuple(row) == (i, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+def test_a_second_run_of_the_query_encodes_nothing(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    first = sorted(map(tuple, queries.document_token_counts(spark, folder).collect()))
+    cache = spark.read.parquet(f"{queries.shared_folder(spark)}/tessera/token-cache")
+    known = cache.count()
+    assert sorted(map(tuple, queries.document_token_counts(spark, folder).collect())) == first
+    assert spark.read.parquet(f"{queries.shared_folder(spark)}/tessera/token-cache").count() == known > 0
