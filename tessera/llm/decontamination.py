@@ -4,11 +4,15 @@ Spaced seeds are windows of which a fixed mask ignores some words.  Hashes of
 the kept words are joined between benchmark and documents, so a replaced word
 breaks only the seeds that keep it.  Around every hit the aligned words are
 then compared, and an overlap counts if enough of them agree.
+
+Many test questions open with the same instruction, which ordinary documents
+use as well.  Such shared wording leads to no passage and proves none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,17 +26,29 @@ from tessera.llm.storage import bitmap, in_bitmap, stored
 # 1 keeps a word and 0 ignores it.  Each mask keeps six words.
 MASKS = ("1111011", "1101111", "11011011", "1110010101", "1010011011", "110100010011")
 LEAST_MATCHED = 10  # words that agree; all of them in a shorter passage
+SHARE = 1 / 3  # of the words that are the passage's own
+SHARED = 8  # passages; wording found in more of them is the own wording of none
+SHORTEST = 4  # words; a shorter passage is an everyday phrase
 MISMATCH = 2  # agreeing words that make up for one replaced word
 REACH = 24  # words compared on either side of a hit
 
-_POSITIONS = [[i for i, kept in enumerate(m) if kept == "1"] for m in MASKS]
+# Passages too short for any mask are looked for whole.
+WHOLE = tuple("1" * n for n in range(SHORTEST, min(map(len, MASKS))))
+
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: no spaces between words.
+_UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]")
+
 
+def _positions(mask: str) -> list[int]:
+    return [i for i, kept in enumerate(mask) if kept == "1"]
 
-def seeds(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def seeds(words: np.ndarray, offsets: np.ndarray, masks: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per mask, the start of every window within one text and its hash."""
     text_end = np.repeat(offsets[1:], np.diff(offsets))
-    for mask, positions in enumerate(_POSITIONS):
-        hashes = window_hashes(words, positions) + np.uint64(mask)
+    for mask in masks:
+        positions = _positions(mask)
+        hashes = window_hashes(words, positions) + np.uint64(int(mask, 2))
         starts = np.flatnonzero(np.arange(len(hashes)) + positions[-1] < text_end[: len(hashes)])
         yield starts, hashes[starts]
 
@@ -47,30 +63,46 @@ def longest_overlap(same: np.ndarray) -> tuple[int, int, int]:
 
 
 def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    words, offsets = word_hashes([normalize(t, LETTERS_DIGITS) for t in texts])
+    spaced = [_UNSPACED.sub(r" \g<0> ", t) if t and not t.isascii() else t for t in texts]
+    words, offsets = word_hashes([normalize(t, LETTERS_DIGITS) for t in spaced])
     return words[:, 0], offsets
 
 
-def _test_tables(benchmark: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """The seeds of all passages, and their words."""
+def _test_tables(benchmark: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Seeds of all different passages, their words, and the items that hold them."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words, offsets = _words(batch["text"].tolist())
             found = [[] for _ in range(len(batch))]
-            for starts, hashes in seeds(words, offsets):
+            masks = (*MASKS, *WHOLE)
+            for mask, (starts, hashes) in zip(masks, seeds(words, offsets, masks), strict=True):
                 owner = np.searchsorted(offsets, starts, side="right") - 1
-                for o, s, h in zip(owner.tolist(), starts.tolist(), hashes.view(np.int64).tolist(), strict=True):
-                    found[o].append({"hash": h, "place": s - int(offsets[o])})
+                fits = np.diff(offsets)[owner] == len(mask) if mask in WHOLE else np.ones(len(owner), bool)
+                for o, s, h in zip(owner[fits].tolist(), starts[fits].tolist(), hashes[fits].view(np.int64).tolist(), strict=True):
+                    found[o].append({"hash": h, "place": s - int(offsets[o]), "mask": mask})
             own = [words[a:b].view(np.int64) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pd.DataFrame({"item": batch["item"], "words": own, "seeds": found})
 
+    @F.pandas_udf("array<boolean>")
+    def own_words(words: pd.Series, shared: pd.Series) -> pd.Series:
+        marks = [np.ones(len(w), bool) for w in words]
+        for mark, places in zip(marks, shared, strict=True):
+            for seed in places if places is not None else ():
+                mark[[seed["place"] + p for p in _positions(seed["mask"])]] = False
+        return pd.Series(marks)
+
     rows = benchmark.select(F.col(key).cast("string").alias("item"), F.col(text).alias("text")).where("text is not null")
-    schema = "item string, words array<long>, seeds array<struct<hash: long, place: int>>"
-    # Passages are told apart by their words, so repeated rows and keys do no harm.
-    items = stored(rows.mapInPandas(split, schema).select(F.xxhash64("item", "words").alias("passage"), "*").dropDuplicates(["passage"]), "passages")
-    places = items.select("passage", F.inline("seeds")).select("passage", "hash", F.col("place").alias("at"))
-    return stored(places, "passage-seeds"), items.select("passage", "item", F.col("words").alias("expected"))
+    schema = "item string, words array<long>, seeds array<struct<hash: long, place: int, mask: string>>"
+    items = stored(rows.mapInPandas(split, schema).select(F.xxhash64("words").alias("passage"), "*"), "passages")
+    # Equal passages are searched once, however many items hold them.
+    passages = items.dropDuplicates(["passage"])
+    places = stored(passages.select("passage", F.inline("seeds")), "passage-seeds")
+    frequent = stored(places.groupBy("hash").agg(F.count_distinct("passage").alias("n")).where(F.col("n") > SHARED).select("hash"), "shared-seeds")
+    shared = places.join(frequent, "hash").groupBy("passage").agg(F.collect_list(F.struct("place", "mask")).alias("shared"))
+    expected = passages.select("passage", "words").join(shared, "passage", "left")
+    texts = stored(expected.select("passage", F.col("words").alias("expected"), own_words("words", "shared").alias("own")), "passage-words")
+    return stored(places.join(frequent, "hash", "left_anti").select("passage", "hash", F.col("place").alias("at"), "mask"), "search-seeds"), texts, items.select("passage", "item").distinct()
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -79,11 +111,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     ``content`` is ``xxhash64`` of the text and tells rows with null or equal
     keys apart.  Words are runs of letters and digits in lower case;
     ``n_words`` of the document overlap the passage from ``first_word`` on and
-    ``n_matched`` of them agree.  Null and empty texts contain nothing;
-    passages shorter than the shortest mask are not looked for.
+    ``n_matched`` of them agree.  In scripts without spaces every character is
+    a word.  Passages of fewer than ``SHORTEST`` words are not looked for, nor
+    those made up of wording that more than ``SHARED`` passages have in common.
+    Null and empty texts contain nothing, and an empty table on either side
+    gives no rows.
     """
-    tests, items = _test_tables(benchmark, item_key, item_text)
+    tests, passages, items = _test_tables(benchmark, item_key, item_text)
     known = bitmap(tests, "hash")
+    # Windows as short as some passage are only read if there is such a passage.
+    masks = (*MASKS, *(r["mask"] for r in tests.where(F.col("mask").isin(*WHOLE)).select("mask").distinct().collect()))
     id_type = docs.schema[key].dataType.simpleString()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,7 +128,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
             texts = batch["text"].tolist()
             for s in slices(texts):
                 words, offsets = _words(texts[s])
-                found = [(at[hit], h[hit]) for at, h in seeds(words, offsets) for hit in [in_bitmap(known, h)]]
+                found = [(at[hit], h[hit]) for at, h in seeds(words, offsets, masks) for hit in [in_bitmap(known, h)]]
                 places = np.concatenate([f[0] for f in found])
                 order = np.argsort(places, kind="stable")
                 places, hashes = places[order], np.concatenate([f[1] for f in found])[order].view(np.int64)
@@ -116,23 +153,25 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
             rows = []
             for r in batch.itertuples(index=False):
                 start, end = max(0, r.shift), min(len(r.words), r.shift + len(r.expected))
-                a, b, n = longest_overlap(r.words[start:end] == r.expected[start - r.shift : end - r.shift])
-                if n >= min(LEAST_MATCHED, len(r.expected)):
-                    rows.append((r.id, r.content, r.item, r.start + start + a, b - a, n))
-            yield pd.DataFrame(rows, columns=["id", "content", "item", "first_word", "n_words", "n_matched"])
+                same = r.words[start:end] == r.expected[start - r.shift : end - r.shift]
+                a, b, n = longest_overlap(same)
+                own = r.own[start - r.shift : end - r.shift]
+                if n >= min(LEAST_MATCHED, len(r.expected)) and (same & own)[a:b].sum() >= max(1, SHARE * r.own.sum()):
+                    rows.append((r.id, r.content, r.passage, r.start + start + a, b - a, n))
+            yield pd.DataFrame(rows, columns=["id", "content", "passage", "first_word", "n_words", "n_matched"])
 
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("content"), F.col(text).alias("text")).where("text is not null")
     schema = f"id {id_type}, content long, start long, words array<long>, hits array<struct<hash: long, place: int>>"
     regions = stored(rows.mapInPandas(search, schema).select(F.monotonically_increasing_id().alias("region"), "*"), "regions")
-    hits = regions.select("region", F.inline("hits")).join(tests, "hash")
+    hits = regions.select("region", F.inline("hits")).join(tests.drop("mask"), "hash")
     aligned = stored(hits.select("region", "passage", (F.col("place") - F.col("at")).alias("shift")).distinct(), "alignments")
-    pairs = aligned.join(regions.drop("hits"), "region").join(items, "passage")
-    checked = pairs.select("id", "content", "start", "words", "item", "expected", "shift").mapInPandas(
-        verify, f"id {id_type}, content long, item string, first_word long, n_words long, n_matched long"
+    pairs = aligned.join(regions.drop("hits"), "region").join(passages, "passage")
+    checked = pairs.select("id", "content", "start", "words", "passage", "expected", "own", "shift").mapInPandas(
+        verify, f"id {id_type}, content long, passage long, first_word long, n_words long, n_matched long"
     )
-    best = checked.groupBy("id", "content", "item").agg(F.max(F.struct("n_matched", "n_words", "first_word")).alias("best"))
+    best = checked.groupBy("id", "content", "passage").agg(F.max(F.struct("n_matched", "n_words", "first_word")).alias("best"))
     item_type = benchmark.schema[item_key].dataType.simpleString()
-    return best.select(F.col("id").alias(key), "content", F.col("item").cast(item_type).alias("item"), "best.first_word", "best.n_words", "best.n_matched")
+    return best.join(items, "passage").select(F.col("id").alias(key), "content", F.col("item").cast(item_type).alias("item"), "best.first_word", "best.n_words", "best.n_matched")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:

@@ -126,6 +126,50 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert {x["doc_id"] for x in decontaminate(docs, tests).collect()} == {100 + i for i in passages}
 
 
+def test_instructions_that_questions_share_prove_nothing(spark):
+    r = random.Random(9)
+    instruction = _words(r, 13)
+    questions = {i: instruction + _words(r, 12 + i % 20) for i in range(60)}
+    rows = [(i, _words(r, 40) + instruction + _words(r, 40)) for i in range(20)]
+    rows += [(100 + i, _words(r, 40) + q + _words(r, 40)) for i, q in questions.items()]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(q)) for i, q in questions.items()], "item_id long, text string")
+    assert {(x["doc_id"], x["item"]) for x in benchmark_overlaps(docs, tests).collect()} == {(100 + i, i) for i in questions}
+
+
+def test_short_passages_and_scripts_without_spaces(spark):
+    questions = [(1, "Who wrote the oldest novel?"), (2, "世界上最高的山峰是哪一座？"), (3, "Yes"), (4, "Why is ice lighter?"), (5, "why is ICE lighter"), (6, None), (7, "")]
+    texts = [(1, "They asked: who wrote the oldest novel? Nobody knew."), (2, "他问我世界上最高的山峰是哪一座？我不知道。"), (3, "Yes, who wrote the novel?"), (4, "Why is ice lighter?"), (5, "世界上有很多山。"), (6, None), (7, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    tests = spark.createDataFrame(questions, "item_id long, text string")
+    assert {(x["doc_id"], x["item"]) for x in benchmark_overlaps(docs, tests).collect()} == {(1, 1), (2, 2), (4, 4), (4, 5)}
+
+
+@pytest.mark.parametrize("replaced", [0, 1, 3])
+def test_overlaps_match_a_comparison_at_every_shift(spark, replaced):
+    r = random.Random(replaced)
+    passages = [_words(r, n) for n in (4, 5, 6, 7, 9, 12, 30, 60)]
+    texts = []
+    for p in passages * 3:
+        part = list(p[: r.randrange(len(p) // 4, len(p) + 1)])
+        for k in r.sample(range(len(part)), min(replaced, len(part) // 8)):
+            part[k] = "other"
+        texts.append(_words(r, 30) + part + _words(r, 30))
+
+    def contains(text, passage):
+        for shift in range(-len(passage) + 1, len(text)):
+            lo, hi = max(0, shift), min(len(text), shift + len(passage))
+            _, _, n = longest_overlap(np.array([text[k] == passage[k - shift] for k in range(lo, hi)], bool))
+            if n >= max(min(10, len(passage)), len(passage) / 3):
+                return True
+        return False
+
+    expected = {(i, j) for i, t in enumerate(texts) for j, p in enumerate(passages) if contains(t, p)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    tests = spark.createDataFrame([(j, " ".join(p)) for j, p in enumerate(passages)], "item_id long, text string")
+    assert expected and {(x["doc_id"], x["item"]) for x in benchmark_overlaps(docs, tests).collect()} == expected
+
+
 def test_longest_overlap_bridges_single_mismatches():
     assert longest_overlap(np.array([0, 1, 1, 1, 0, 1, 1, 1, 0, 0, 0, 1], bool)) == (1, 8, 6)
     assert longest_overlap(np.zeros(4, bool))[2] == 0
