@@ -16,20 +16,20 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.encoding import slices
 from tessera.llm.hashing import LETTERS_DIGITS, normalize, word_hashes
 
-# The field is fitted on at most this many labelled rows of at most this many
-# characters each, picked by a hash of their keys.
+# The field is fitted on at most this many labelled rows, picked by a hash of
+# their keys whatever their length, and on this many characters in all.
 TRAINING_ROWS = 3_000
-TRAINING_CHARACTERS = 20_000
+TRAINING_CHARACTERS = 30_000_000
 
 PREFIXES = (4, 5, 6)  # beginnings of a word, in bytes
 FEATURE_BITS = 18
-CHAIN = 256  # words; longer texts are consecutive chains
+CHAIN = 256  # words handled side by side; longer texts pass messages from one part to the next
 FALSE_FEATURES = 0.05  # toxic forms expected to be found by chance alone
 ROUNDS = 60
 STEP = 0.25
@@ -63,36 +63,60 @@ def _features(hashes: np.ndarray) -> np.ndarray:
     return ((hashes + kinds) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
-def _chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions by place in the chain and chain, and which of them exist."""
+def _chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word positions by place and part of a text, which of them exist, and which parts continue the one before."""
     counts = -(-np.diff(offsets) // CHAIN)
     ends = np.repeat(offsets[1:], counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = np.repeat(offsets[:-1], counts) + CHAIN * within
     places = starts + np.arange(min(CHAIN, int((ends - starts).max(initial=0))))[:, None]
     real = places < ends
-    return np.where(real, places, 0), real
+    return np.where(real, places, 0), real, within > 0
 
 
-def forward_backward(potentials: np.ndarray, real: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginal probability of the toxic state, and expected moves per chain step.
+def forward_backward(potentials: np.ndarray, real: np.ndarray, moves: np.ndarray, joined: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Marginal probability of the toxic state, and the expected number of each move.
 
-    Rows are places and columns are chains.  Both passes keep the odds of the
-    toxic state, which is all that two states need.
+    Rows are places and columns are parts of texts; a ``joined`` part continues
+    the column before it.  Both passes keep the odds of the toxic state, which
+    is all that two states need.  They are repeated with the odds found at the
+    parts' ends until these no longer change, so the marginals are those of
+    whole texts; a word's influence fades quickly, so that takes few repeats.
     """
     into, out_of, stay = np.exp(moves)
     odds = np.exp(np.clip(potentials, -30, 30))
+    columns = odds.shape[1]
+    joined = np.zeros(columns, dtype=bool) if joined is None else joined
+    tail, head = np.flatnonzero(joined) - 1, np.flatnonzero(joined)
+
+    def from_before(x: np.ndarray) -> np.ndarray:
+        return (into + stay * x) / (1 + out_of * x)
+
+    def from_after(x: np.ndarray) -> np.ndarray:
+        return (out_of + stay * x) / (1 + into * x)
+
     before, after = odds.copy(), np.ones_like(odds)
-    for t in range(1, len(odds)):
-        before[t] *= (into + stay * before[t - 1]) / (1 + out_of * before[t - 1])
-    for t in range(len(odds) - 2, -1, -1):
-        ahead = odds[t + 1] * after[t + 1]
-        after[t] = np.where(real[t + 1], (out_of + stay * ahead) / (1 + into * ahead), 1.0)
+    first, last = np.ones(columns), np.ones(columns)
+    while True:
+        before[0] = odds[0] * first
+        after[-1] = last
+        for t in range(1, len(odds)):
+            before[t] = odds[t] * from_before(before[t - 1])
+        for t in range(len(odds) - 2, -1, -1):
+            after[t] = np.where(real[t + 1], from_after(odds[t + 1] * after[t + 1]), 1.0)
+        entering, leaving = from_before(before[-1, tail]), from_after(odds[0, head] * after[0, head])
+        settled = np.allclose(entering, first[head], rtol=1e-6, atol=0) and np.allclose(leaving, last[tail], rtol=1e-6, atol=0)
+        first[head], last[tail] = entering, leaving
+        if settled:
+            break
+
+    def expected(x: np.ndarray, ahead: np.ndarray, exists: np.ndarray | bool) -> np.ndarray:
+        steps = np.stack([into * ahead, out_of * x, stay * x * ahead])
+        return (steps / (1 + steps.sum(axis=0)) * exists).reshape(3, -1).sum(axis=1)
+
     both = before * after
-    ahead = odds[1:] * after[1:]
-    steps = np.stack([into * ahead, out_of * before[:-1], stay * before[:-1] * ahead])
-    steps = steps / (1 + steps.sum(axis=0)) * real[1:]
-    return both / (1 + both), steps.sum(axis=(1, 2))
+    ahead = odds * after
+    return both / (1 + both), expected(before[:-1], ahead[1:], real[1:]) + expected(before[-1, tail], ahead[0, head], True)
 
 
 def token_labels(hashes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -125,16 +149,17 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     # Words are few and tokens many: features are looked up once per word.
     _, first, word = np.unique(hashes[:, 0], return_index=True, return_inverse=True)
     features = _features(hashes[first])
-    places, real = _chains(offsets)
+    places, real, joined = _chains(offsets)
     known = truth[places] & real
-    a, b = known[:-1], known[1:]
-    seen_moves = np.array([(~a & b).sum(), (a & ~b & real[1:]).sum(), (a & b).sum()], dtype=float)
+    a, b = truth[:-1], truth[1:]
+    same_text = np.diff(np.repeat(np.arange(len(texts)), np.diff(offsets))) == 0
+    seen_moves = np.array([(m & same_text).sum() for m in (~a & b, a & ~b, a & b)], dtype=float)
     values = np.concatenate([[-4.0], model.moves, model.weights]).astype(np.float64)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     model.bias = -4.0
     for n in range(1, ROUNDS + 1):
         by_word = model.potentials(features)
-        marginals, moves = forward_backward(by_word[word][places], real, model.moves)
+        marginals, moves = forward_backward(by_word[word][places], real, model.moves, joined)
         surprise = np.bincount(word[places[real]], (known - marginals)[real], len(features))
         slope = np.concatenate([[surprise.sum()], seen_moves - moves, np.bincount(features.ravel(), np.repeat(surprise, features.shape[1]), 1 << FEATURE_BITS)])
         slope = slope / truth.sum() - PENALTY * values
@@ -148,12 +173,17 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit on a bounded sample of labelled documents; without labels nothing is toxic.
 
-    The sample is drawn from the labels alone, so only its own texts move.
+    The sample is drawn from the labels alone, so only its own texts move.  In
+    the order in which they are drawn, texts are taken while all of them
+    together stay within ``TRAINING_CHARACTERS``.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("toxic")).where("key is not null and toxic is not null")
     drawn = known.orderBy(F.xxhash64("key"), "toxic").limit(TRAINING_ROWS)
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= TRAINING_CHARACTERS)
-    sample = texts.join(F.broadcast(drawn), "key").limit(TRAINING_ROWS).toPandas()
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+    order = (F.xxhash64("key"), F.xxhash64("text"))
+    size = F.sum(F.length("text")).over(Window.orderBy(*order))
+    chosen = texts.join(F.broadcast(drawn), "key").orderBy(*order).limit(TRAINING_ROWS)
+    sample = chosen.withColumn("size", size).where(F.col("size") <= TRAINING_CHARACTERS).select("text", "toxic").toPandas()
     return fit(sample["text"].tolist(), sample["toxic"].to_numpy(float))
 
 
@@ -184,10 +214,10 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
         scores, spans = np.zeros(len(every)), [[] for _ in every]
         for s in slices(every):
             hashes, offsets = _read(every[s])
-            places, real = _chains(offsets)
+            places, real, joined = _chains(offsets)
             if not real.size:
                 continue
-            marginals, _ = forward_backward(model.potentials(_features(hashes))[places], real, model.moves)
+            marginals, _ = forward_backward(model.potentials(_features(hashes))[places], real, model.moves, joined)
             by_word = np.empty(len(hashes))
             by_word[places[real]] = marginals[real]
             full = np.flatnonzero(np.diff(offsets))
@@ -202,7 +232,8 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, score, spans`` for every row.
 
-    Null and repeated keys keep their rows; other columns are ignored.
+    Null and repeated keys keep their rows; other columns are ignored; an empty
+    table gives no rows.
     """
     found = toxicity(model, F.col(text)).alias("found")
     return docs.select(F.col(key).alias("key"), found).select(F.col("key").alias(key), "found.*")

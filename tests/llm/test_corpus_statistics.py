@@ -255,6 +255,17 @@ def test_marginals_match_all_taggings():
     assert steps == pytest.approx(expected / total)
 
 
+@pytest.mark.parametrize("cut", [1, 3, 7])
+def test_marginals_do_not_depend_on_where_a_text_is_cut(cut):
+    r = np.random.default_rng(cut)
+    potentials, moves = r.normal(size=21), np.array([-1.0, 0.5, 3.0])
+    whole, whole_steps = forward_backward(potentials[:, None], np.ones((21, 1), bool), moves)
+    parts = potentials.reshape(-1, cut).T
+    found, steps = forward_backward(parts, np.ones(parts.shape, bool), moves, np.arange(21 // cut) > 0)
+    assert found.T.ravel() == pytest.approx(whole[:, 0], rel=1e-4)
+    assert steps == pytest.approx(whole_steps, rel=1e-4)
+
+
 def test_toxic_words_are_learnt_and_located(spark):
     # Stand-ins for insults, made up for this test.
     r = random.Random(11)
