@@ -1,6 +1,6 @@
-"""Strongly connected components: nodes of a directed graph that can all reach each other.
+"""Which nodes of a directed graph reach each other, and over how many links.
 
-Pairs of nodes linked both ways are merged first, which leaves a much smaller
+Strongly connected components are nodes that can all reach each other.  Pairs of nodes linked both ways are merged first, which leaves a much smaller
 graph.  Then every node takes the smallest id that reaches it (its colour).
 A node that keeps its own id is the smallest of its component, and the
 component is what leads back to it within its colour.  Found components are
@@ -18,6 +18,8 @@ from tessera.session import Scratch
 
 # Nodes without links in or out are peeled off this often before each colouring; the colouring finds the others.
 TRIMS = 3
+# Levels of a search between two foldings of its tables into one.
+FOLD_EVERY = 20
 
 
 def _trimmed(scratch: Scratch, edges: DataFrame) -> DataFrame:
@@ -100,3 +102,28 @@ def strong_components(links: DataFrame) -> DataFrame:
     labelled = scratch.table(labelled.select("node", F.coalesce("component", "part").alias("component")))
     sizes = scratch.table(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labelled.join(sizes, "component").select("node", "component", "size")
+
+
+def hop_distances(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """``source, node, hops``: the least number of links from each source to every node that it reaches.
+
+    ``sources`` has a column ``source``; those that are in no link are left
+    out, the others reach themselves with 0 hops.  All sources search at once,
+    level by level, and only what the last level found is followed further.
+    Repeated links and sources, self-loops and links without a head change nothing.
+    """
+    scratch = Scratch(links.sparkSession, "hops")
+    edges = scratch.table(drop_null_ends(links).select("src", "dst").distinct())
+    known = edges.select(F.explode(F.array("src", "dst")).alias("source"))
+    start = sources.select("source").distinct().join(known, "source", "left_semi")
+    reached = front = scratch.table(start.select("source", F.col("source").alias("node"), F.lit(0).cast("long").alias("hops")))
+    level = 0
+    while not front.isEmpty():
+        level += 1
+        step = front.join(edges, front["node"] == edges["src"]).select("source", F.col("dst").alias("node")).distinct()
+        new = step.join(reached.select("source", "node"), ["source", "node"], "left_anti")
+        front = scratch.table(new.withColumn("hops", F.lit(level).cast("long")))
+        reached = reached.unionByName(front)
+        if level % FOLD_EVERY == 0:
+            reached = scratch.table(reached)
+    return reached

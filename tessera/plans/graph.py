@@ -120,6 +120,15 @@ def strong_components(spark: SparkSession, folder: str) -> DataFrame:
     return reachability.strong_components(links(spark, folder))
 
 
+def hop_distances(spark: SparkSession, folder: str, sources: list[str] | None = None) -> DataFrame:
+    """``source, node, hops``: how many links away every node is from the sources, by default the most followed nodes."""
+    if sources is None:
+        chosen = top_followed_nodes(spark, folder).select(F.col("node").alias("source"))
+    else:
+        chosen = spark.createDataFrame([(s,) for s in sources], "source string")
+    return reachability.hop_distances(links(spark, folder), chosen)
+
+
 def link_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """``node, rank``: influence of every node of the directed link graph."""
     return influence.pagerank(links(spark, folder))

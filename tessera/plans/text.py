@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import corpus_checks, positions, search, sketches, text
+from tessera.operators import corpus_checks, positions, search, sketches, spelling, text
 from tessera.plans.tables import spread, table
 from tessera.session import Scratch, reliable_checkpoint, work_folder
 from tessera.sources import sinks
@@ -73,6 +73,12 @@ def term_search_any(spark: SparkSession, folder: str, words: tuple[str, ...] = D
     return text.search_any(term_frequencies(spark, folder), terms)
 
 
+def spelling_suggestions(spark: SparkSession, folder: str, words: list[str] | None = None) -> DataFrame:
+    """``word, term, distance, total_freq``: terms at most two edits away from each word, by default from every term."""
+    asked = None if words is None else spark.createDataFrame([(t,) for t in text.query_terms(spark, words)], "word string")
+    return spelling.spelling_suggestions(term_stats(spark, folder).select("term", "total_freq"), asked)
+
+
 def phrase_search(spark: SparkSession, folder: str, words: tuple[str, ...] = DEFAULT_PHRASE) -> DataFrame:
     """Documents with a line that holds the words in order: ``doc, lines, phrase_lines``."""
     return search.phrase_search(corpus(spark, folder), text.ordered_tokens(spark, list(words)))
@@ -190,6 +196,13 @@ from (
 )
 """
 
+SPELLING_SUGGESTIONS_SQL = f"""
+with t as materialized (select term, total_freq from ({TERM_STATS_SQL}))
+select a.term as word, b.term, levenshtein(a.term, b.term)::int as distance, b.total_freq
+from t a join t b on a.term <> b.term and abs(len(a.term) - len(b.term)) <= 2
+where levenshtein(a.term, b.term) <= 2
+"""
+
 LATEST_TERM_FREQUENCIES_SQL = """
 with v as (
   select path, line_no, written_at, any_value(text) as text

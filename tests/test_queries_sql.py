@@ -31,6 +31,7 @@ CASES = {
     "centroid_shift": (c.centroid_shift, c.CENTROID_SHIFT_SQL),
     "inverted_index_latest": (t.inverted_index_latest, t.INVERTED_INDEX_LATEST_SQL),
     "tf_idf": (t.tf_idf, t.TF_IDF_SQL),
+    "spelling_suggestions": (t.spelling_suggestions, t.SPELLING_SUGGESTIONS_SQL),
     "phrase_search": (t.phrase_search, t.PHRASE_SEARCH_SQL),
     "ranked_search": (t.ranked_search, t.RANKED_SEARCH_SQL),
     "partner_suggestions": (g.partner_suggestions, g.PARTNER_SUGGESTIONS_SQL),
