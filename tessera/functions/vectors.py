@@ -7,10 +7,8 @@ one SQL text and parsed once by Spark, which keeps planning a pass cheap.
 a literal array per centroid.  The nearest centroid alone, which every
 k-means pass needs for every point, is found by ``nearest_centroid``: an
 Arrow-batched pandas UDF that handles a batch of points as one NumPy matrix.
-Spark interprets higher-order array functions row by row; the batched form
-was 5x faster at k=12, d=8 and 10x faster at k=64, d=64 on the same data
-(writing the k*d terms out as SQL was slower still and overflows the JVM's
-64 KB method limit from about 256 terms).
+Spark interprets higher-order array functions row by row, and writing the k*d
+terms out as SQL overflows the JVM's 64 KB method limit from about 256 terms.
 """
 
 from __future__ import annotations

@@ -338,7 +338,8 @@ def transitive_triples(edges: DataFrame) -> DataFrame:
     way: those on three ids from the direction flags of each undirected
     triangle, those with repeated ids from the self-loops.
     """
-    e = Scratch(edges.sparkSession, "triples").table(drop_null_ends(edges).select("src", "dst").distinct())
+    scratch = Scratch(edges.sparkSession, "triples")
+    e = scratch.table(drop_null_ends(edges).select("src", "dst").distinct())
     tri = closed_wedges(pair_summary(e).select("lo", "hi", "fwd", "bwd"), carry=("fwd",))
     orders = [(a, b, c) for a in "uvw" for b in "uvw" for c in "uvw" if len({a, b, c}) == 3]
 
@@ -347,7 +348,7 @@ def transitive_triples(edges: DataFrame) -> DataFrame:
         return F.when(present, F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(c).alias("c")))
 
     distinct_ids = tri.select(F.explode(F.array_compact(F.array(*[triple(*o) for o in orders]))).alias("t")).select("t.*")
-    loops = self_loops(e)
+    loops = scratch.table(self_loops(e))  # written, so that a hub's join splits
     proper = e.where("src <> dst")
     own = loops.select(F.col("node").alias("a"), F.col("node").alias("b"), F.col("node").alias("c"))
     out = loops.join(proper, F.col("node") == F.col("src")).select(F.col("src").alias("a"), F.col("src").alias("b"), F.col("dst").alias("c"))

@@ -56,11 +56,10 @@ def choose_seeds(points: DataFrame, k: int = 12, seed: int = 0) -> Centroids:
             cost = near.agg(F.sum("sq_dist")).first()[0]
             if not cost:
                 break
-            # Equal vectors draw alike, so each is drawn once at most.
-            chance = F.shiftrightunsigned(F.xxhash64("features", F.lit(seed + done)), 11) / float(1 << 53)
-            share = F.col("sq_dist") * F.count(F.lit(1)) * DRAWN_PER_SEED * k / cost
-            new = near.groupBy("features", "sq_dist").agg(share.alias("share")).where((chance < F.col("share")) & (F.col("sq_dist") > 0))
-            drawn += [r["features"] for r in new.select("features").collect()]
+            # Rows are drawn where they lie; only the few drawn ones are shuffled, to keep each vector once.
+            share = F.col("sq_dist") * DRAWN_PER_SEED * k / cost
+            new = near.where((F.rand(seed + done) < share) & (F.col("sq_dist") > 0))
+            drawn += [r["features"] for r in new.select("features").distinct().collect()]
         if len(drawn) <= k:
             return [(i, [float(x) for x in v]) for i, v in enumerate(drawn)]
         counts = dict(assign_clusters(vectors, list(enumerate(drawn))).groupBy("cluster").count().collect())

@@ -89,6 +89,14 @@ def transitive_triples_files(spark: SparkSession, input_path: str, output: str)
     return triples
 
 
+def transitive_triple_count_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Write the total of ``transitive_triples_files`` without listing or storing the triples."""
+    _fail_if_exists(spark, output)
+    total = reliable_checkpoint(graph.count_transitive_triples(read_edge_files(spark, input_path, "\t")))
+    sinks.write_triangle_total(total, output)
+    return total
+
+
 def kmeans_files(spark: SparkSession, points_path: str, centroids_path: str, output: str,
                  max_passes: int = km.MAX_PASSES) -> DataFrame:
     """Lloyd's k-means from the centroid file, writing every pass under ``output/iteration-N``.

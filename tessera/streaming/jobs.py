@@ -124,17 +124,21 @@ def _pair_flags(links: DataFrame) -> DataFrame:
 
 
 def start_mutual_edges_stream(links: DataFrame, store: str, checkpoint: str,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Maintain the mutual pairs of a stream of links.
 
     The state store keeps, per unordered pair, which directions have
     arrived; a pair is upserted into the edge table in the batch where its
-    second direction arrives, however late.
+    second direction arrives, however late.  Every ``snapshot_every`` batches
+    the table is folded, so that readers open few of them.
     """
     flags = _pair_flags(links)
+    schema = "src string, dst string"
 
     def sink(df: DataFrame, bid: int) -> None:
         write_batch(df.where("fwd AND bwd").select("src", "dst"), f"{store}/mutual", bid)
+        if (bid + 1) % snapshot_every == 0:
+            write_snapshot(df.sparkSession, f"{store}/mutual", schema, bid + 1, DataFrame.distinct)
 
     return _start(flags, "mutual_edges_stream", checkpoint, sink, trigger)
 
@@ -160,7 +164,9 @@ def _new_triangles(spark: SparkSession, new: DataFrame, old: DataFrame) -> DataF
     sym = both.select(F.col("src").alias("a"), F.col("dst").alias("b"), "is_new").unionByName(
         both.select(F.col("dst").alias("a"), F.col("src").alias("b"), "is_new")
     )
-    deg = Scratch(spark, "degrees").table(sym.groupBy("a").agg(F.count(F.lit(1)).alias("d")))  # written, so that a hub's join splits
+    # Aggregates are written before they are joined, so that a hub's join splits.
+    scratch = Scratch(spark, "new-triangles")
+    deg = scratch.table(sym.groupBy("a").agg(F.count(F.lit(1)).alias("d")))
     ends = new.select("src", "dst").join(
         deg.select(F.col("a").alias("src"), F.col("d").alias("d_src")), "src"
     ).join(deg.select(F.col("a").alias("dst"), F.col("d").alias("d_dst")), "dst")
@@ -170,7 +176,7 @@ def _new_triangles(spark: SparkSession, new: DataFrame, old: DataFrame) -> DataF
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
     )
     uw = sym.select(F.col("a").alias("u"), F.col("b").alias("w"), F.col("is_new").alias("n_uw"))
-    uw = uw.join(e.select("u").distinct(), "u", "left_semi")
+    uw = uw.join(scratch.table(e.select("u").distinct()), "u", "left_semi")
     vw = sym.select(F.col("a").alias("v"), F.col("b").alias("w"), F.col("is_new").alias("n_vw"))
     hits = e.join(uw, "u").join(vw, ["v", "w"])
     j = 1 + F.col("n_uw") + F.col("n_vw")

@@ -61,6 +61,10 @@ def _hub_graph(spark):
     return spark.createDataFrame([p for p in set(pairs) if p[0] != p[1]], "src string, dst string").repartition(8)
 
 
+def _looped_hub(spark):
+    return spark.range(8000).select(F.lit("0").alias("src"), F.col("id").cast("string").alias("dst")).repartition(8)
+
+
 def _common_term(spark):
     return spark.range(8000).select(F.when(F.col("id") % 4 > 0, "the").otherwise(F.col("id").cast("string")).alias("term"), F.col("id").cast("string").alias("doc"), F.lit(1).cast("long").alias("tf")).repartition(8)
 
@@ -72,6 +76,7 @@ def _large_file(spark):
 
 JOBS = {
     "triangles": lambda spark: graph.count_triangles(_hub_graph(spark)),
+    "triples at a node linked to itself": lambda spark: graph.transitive_triples(_looped_hub(spark)),
     "components": lambda spark: connected_components(_hub_graph(spark)),
     "tf-idf": lambda spark: text.tf_idf(_common_term(spark)),
     "newest versions": lambda spark: corpus_checks.newest_versions(_large_file(spark), deduplicated=True),

@@ -66,6 +66,8 @@ def test_triples_of_a_written_graph(spark):
     d = set(rows)
     assert got == sorted((a, b, c) for a, b in d for b2, c in d if b == b2 and (a, c) in d)
     assert spark.read.text(os.path.join(base, "total")).first()[0].endswith(f"\t{len(got)}")
+    assert files.transitive_triple_count_files(spark, os.path.join(base, "given"), os.path.join(base, "count")).first()[0] == len(got)
+    assert spark.read.text(os.path.join(base, "count")).first()[0].endswith(f"\t{len(got)}")
 
     sinks.write_edges(mutual_edges(links), os.path.join(base, "mutual"))
     triangles = files.transitive_triples_files(spark, os.path.join(base, "mutual"), os.path.join(base, "mutual-total")).collect()

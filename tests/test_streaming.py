@@ -57,6 +57,11 @@ def test_mutual_edges_and_triangles_stream(spark):
     store = run_in_two_halves(spark, chunked(rows, 6), LINK_SCHEMA, jobs.start_mutual_edges_stream)
     assert sorted_rows(jobs.mutual_edges_table(spark, store)) == want_pairs
 
+    store = run_in_two_halves(spark, chunked(rows, 3), LINK_SCHEMA,
+                              lambda s, st, cp: jobs.start_mutual_edges_stream(s, st, cp, snapshot_every=2))
+    assert os.path.isdir(f"{store}/mutual_snapshots")
+    assert sorted_rows(jobs.mutual_edges_table(spark, store)) == want_pairs
+
     store = run_in_two_halves(spark, chunked(rows, 5), LINK_SCHEMA, jobs.start_triangle_count_stream)
     assert jobs.triangle_count_table(spark, store).collect()[0][0] == want_total
 
