@@ -5,8 +5,8 @@ store folder for its output tables and a checkpoint folder.  Progress and
 operator state live in the checkpoint, so a stopped job restarted with the
 same folders continues where it stopped; outputs are written per
 micro-batch id and replayed batches overwrite themselves.  Late rows count
-in full: there is no watermark, so state keeps every key (use a RocksDB
-state store for large key sets).
+in full: there is no watermark, so the state of the graph jobs keeps every
+pair (use a RocksDB state store for large graphs).
 
 Each ``start_*`` function returns the running ``StreamingQuery``; the
 matching ``*_table`` function reads the current result from the store.
@@ -53,18 +53,18 @@ TF_SCHEMA = "term string, doc string, tf bigint"
 DAILY_SCHEMA = "day date, term string, n bigint"
 
 
-def _latest_counts(keys: tuple[str, ...], count: str):
-    """Reduce change rows to the largest (current) count per key."""
-    return lambda rows: rows.groupBy(*keys).agg(F.max(count).alias(count))
+def _summed(keys: tuple[str, ...], count: str):
+    """Reduce the batches' own counts to one total per key."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(count).cast("long").alias(count))
 
 
-def _changes_sink(table: str, schema: str, keys: tuple[str, ...], count: str, snapshot_every: int):
-    """Write each batch's changed counts; every ``snapshot_every`` batches fold the history."""
+def _counts_sink(table: str, schema: str, keys: tuple[str, ...], count: str, snapshot_every: int):
+    """Write the counts of each batch's own tokens; every ``snapshot_every`` batches fold the history."""
 
-    def sink(df: DataFrame, bid: int) -> None:
-        write_batch(df, table, bid)
+    def sink(tokens: DataFrame, bid: int) -> None:
+        write_batch(tokens.groupBy(*keys).agg(F.count(F.lit(1)).alias(count)), table, bid)
         if (bid + 1) % snapshot_every == 0:
-            write_snapshot(df.sparkSession, table, schema, bid + 1, _latest_counts(keys, count))
+            write_snapshot(tokens.sparkSession, table, schema, bid + 1, _summed(keys, count))
 
     return sink
 
@@ -73,20 +73,19 @@ def start_index_stream(lines: DataFrame, store: str, checkpoint: str, trigger: d
                        snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keep per-(term, doc) counts of a stream of corpus lines.
 
-    Spark's state store holds each pair's running count; every micro-batch
-    writes the pairs it changed.  Counts only grow, so the current count of
-    a pair is the largest one written; every ``snapshot_every`` batches the
-    history is folded to one row per pair.
+    Every micro-batch writes the counts of its own lines, so its work depends
+    on the batch and not on all pairs seen so far; a pair's count is the sum
+    over the batches.  Every ``snapshot_every`` batches the history is folded
+    to one row per pair.
     """
     tokens = corpus_from_lines(lines).select("doc", F.explode(word_tokens("text")).alias("term"))
-    counts = tokens.groupBy("term", "doc").agg(F.count(F.lit(1)).alias("tf"))
-    sink = _changes_sink(f"{store}/tf", TF_SCHEMA, ("term", "doc"), "tf", snapshot_every)
-    return _start(counts, "index_stream", checkpoint, sink, trigger)
+    sink = _counts_sink(f"{store}/tf", TF_SCHEMA, ("term", "doc"), "tf", snapshot_every)
+    return _start(tokens, "index_stream", checkpoint, sink, trigger, mode="append")
 
 
 def index_stream_table(spark: SparkSession, store: str) -> DataFrame:
     """``term, doc_freq, total_freq, avg_freq``: term statistics of every line consumed so far."""
-    tf = _latest_counts(("term", "doc"), "tf")(read_history(spark, f"{store}/tf", TF_SCHEMA))
+    tf = _summed(("term", "doc"), "tf")(read_history(spark, f"{store}/tf", TF_SCHEMA))
     return term_stats(tf).select("term", "doc_freq", "total_freq", "avg_freq")
 
 
@@ -102,14 +101,13 @@ def start_daily_term_counts_stream(lines: DataFrame, store: str, checkpoint: str
     tokens = corpus_from_lines(lines).select(
         utc_day("written_at").alias("day"), F.explode(word_tokens("text")).alias("term")
     )
-    counts = tokens.groupBy("day", "term").agg(F.count(F.lit(1)).alias("n"))
-    sink = _changes_sink(f"{store}/daily", DAILY_SCHEMA, ("day", "term"), "n", snapshot_every)
-    return _start(counts, "daily_term_counts_stream", checkpoint, sink, trigger)
+    sink = _counts_sink(f"{store}/daily", DAILY_SCHEMA, ("day", "term"), "n", snapshot_every)
+    return _start(tokens, "daily_term_counts_stream", checkpoint, sink, trigger, mode="append")
 
 
 def daily_term_counts_table(spark: SparkSession, store: str) -> DataFrame:
     """``day, tokens, terms`` of every line consumed so far."""
-    per = _latest_counts(("day", "term"), "n")(read_history(spark, f"{store}/daily", DAILY_SCHEMA))
+    per = _summed(("day", "term"), "n")(read_history(spark, f"{store}/daily", DAILY_SCHEMA))
     return per.groupBy("day").agg(F.sum("n").cast("long").alias("tokens"), F.count(F.lit(1)).alias("terms"))
 
 

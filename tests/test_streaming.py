@@ -156,6 +156,19 @@ def test_index_and_daily_streams(spark):
     assert sorted_rows(jobs.daily_term_counts_table(spark, store)) == want_daily
 
 
+@pytest.mark.parametrize("start, table, count", [
+    (jobs.start_index_stream, "tf", "tf"),
+    (jobs.start_daily_term_counts_stream, "daily", "n"),
+])
+def test_a_text_batch_costs_only_its_own_lines(spark, start, table, count):
+    t = datetime.datetime(2026, 3, 1, 12)
+    rows = [("x.txt", i, "the cat", t, t + datetime.timedelta(minutes=i)) for i in range(8)]
+    store = run_in_two_halves(spark, chunked(rows, 2), LINE_SCHEMA, start)
+    kept = spark.read.parquet(f"{store}/{table}").groupBy("batch_id").sum(count)
+    assert sorted_rows(kept) == [(b, 4) for b in range(4)]
+    assert not os.path.exists(os.path.join(os.path.dirname(store), "checkpoint", "state"))
+
+
 POINT_SCHEMA = "point_id string, features array<double>, observed_at timestamp"
 
 
