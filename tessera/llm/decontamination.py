@@ -6,7 +6,9 @@ breaks only the seeds that keep it.  Around every hit the aligned words are
 then compared, and an overlap counts if enough of them agree.
 
 Many test questions open with the same instruction, which ordinary documents
-use as well.  Such shared wording leads to no passage and proves none.
+use as well.  Such shared wording leads to no passage and proves none.  A
+passage that is made up of nothing else is found where all its words follow
+each other, from the least common one of its seeds.
 """
 
 from __future__ import annotations
@@ -68,8 +70,8 @@ def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return words[:, 0], offsets
 
 
-def _test_tables(benchmark: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Seeds of all different passages, their words, and the items that hold them."""
+def _test_tables(benchmark: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Seeds that lead to a passage, all hashes to look for, the passages' words, and the items that hold them."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,11 +100,17 @@ def _test_tables(benchmark: DataFrame, key: str, text: str) -> tuple[DataFrame,
     # Equal passages are searched once, however many items hold them.
     passages = items.dropDuplicates(["passage"])
     places = stored(passages.select("passage", F.inline("seeds")), "passage-seeds")
-    frequent = stored(places.groupBy("hash").agg(F.count_distinct("passage").alias("n")).where(F.col("n") > SHARED).select("hash"), "shared-seeds")
+    frequent = stored(places.groupBy("hash").agg(F.count_distinct("passage").alias("n")).where(F.col("n") > SHARED), "shared-seeds")
     shared = places.join(frequent, "hash").groupBy("passage").agg(F.collect_list(F.struct("place", "mask")).alias("shared"))
     expected = passages.select("passage", "words").join(shared, "passage", "left")
     texts = stored(expected.select("passage", F.col("words").alias("expected"), own_words("words", "shared").alias("own")), "passage-words")
-    return stored(places.join(frequent, "hash", "left_anti").select("passage", "hash", F.col("place").alias("at"), "mask"), "search-seeds"), texts, items.select("passage", "item").distinct()
+    own = stored(places.join(frequent, "hash", "left_anti"), "own-seeds")
+    # Passages without a seed of their own: one seed leads to each, the others show how far a copy reaches.
+    common = stored(places.join(own.select("passage").distinct(), "passage", "left_anti").join(frequent, "hash"), "common-seeds")
+    rarest = common.groupBy("passage").agg(F.min(F.struct("n", "hash", "place", "mask")).alias("seed")).select("passage", "seed.*")
+    leading = own.unionByName(rarest.drop("n")).select("passage", "hash", F.col("place").alias("at"), "mask")
+    known = own.select("hash").union(common.select("hash")).distinct()
+    return stored(leading, "search-seeds"), stored(known, "known-seeds"), texts, items.select("passage", "item").distinct()
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -112,13 +120,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     keys apart.  Words are runs of letters and digits in lower case;
     ``n_words`` of the document overlap the passage from ``first_word`` on and
     ``n_matched`` of them agree.  In scripts without spaces every character is
-    a word.  Passages of fewer than ``SHORTEST`` words are not looked for, nor
-    those made up of wording that more than ``SHARED`` passages have in common.
+    a word.  Passages of fewer than ``SHORTEST`` words are not looked for; those
+    made up of wording that more than ``SHARED`` passages have in common are
+    found where they stand whole.
     Null and empty texts contain nothing, and an empty table on either side
     gives no rows.
     """
-    tests, passages, items = _test_tables(benchmark, item_key, item_text)
-    known = bitmap(tests, "hash")
+    tests, looked_for, passages, items = _test_tables(benchmark, item_key, item_text)
+    known = bitmap(looked_for, "hash")
     # Windows as short as some passage are only read if there is such a passage.
     masks = (*MASKS, *(r["mask"] for r in tests.where(F.col("mask").isin(*WHOLE)).select("mask").distinct().collect()))
     id_type = docs.schema[key].dataType.simpleString()
@@ -156,7 +165,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
                 same = r.words[start:end] == r.expected[start - r.shift : end - r.shift]
                 a, b, n = longest_overlap(same)
                 own = r.own[start - r.shift : end - r.shift]
-                if n >= min(LEAST_MATCHED, len(r.expected)) and (same & own)[a:b].sum() >= max(1, SHARE * r.own.sum()):
+                proven = (same & own)[a:b].sum() >= max(1, SHARE * r.own.sum()) if r.own.any() else n == len(r.expected)
+                if n >= min(LEAST_MATCHED, len(r.expected)) and proven:
                     rows.append((r.id, r.content, r.passage, r.start + start + a, b - a, n))
             yield pd.DataFrame(rows, columns=["id", "content", "passage", "first_word", "n_words", "n_matched"])
 

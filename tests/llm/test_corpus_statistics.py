@@ -126,6 +126,16 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert {x["doc_id"] for x in decontaminate(docs, tests).collect()} == {100 + i for i in passages}
 
 
+def test_a_passage_of_shared_wording_only_is_found_whole(spark):
+    r = random.Random(8)
+    source = _words(r, 90)
+    passages = {i: source[i : i + 45] for i in range(46)}  # every stretch of the middle ones is in more than 8
+    texts = {1: passages[22], 2: passages[22][:-1], 3: passages[22][:20] + _words(r, 25)}
+    tests = spark.createDataFrame([(i, " ".join(p)) for i, p in passages.items()], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(_words(r, 30) + t + _words(r, 30))) for i, t in texts.items()], "doc_id long, text string")
+    assert {(x["doc_id"], x["item"]) for x in benchmark_overlaps(docs, tests).collect()} == {(1, 22)}
+
+
 def test_instructions_that_questions_share_prove_nothing(spark):
     r = random.Random(9)
     instruction = _words(r, 13)
