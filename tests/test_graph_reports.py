@@ -10,7 +10,7 @@ import tempfile
 import numpy as np
 import pytest
 
-from tessera.operators.communities import truss_numbers
+from tessera.operators.communities import partner_suggestions, truss_numbers
 from tessera.operators.graph import mutual_edges
 from tessera.operators.influence import pagerank
 from tessera.plans import files
@@ -47,6 +47,22 @@ def _truss(pairs):
     return found
 
 
+@pytest.mark.parametrize("hub", [0, 12, 1000])
+def test_partner_suggestions_with_and_without_hubs(spark, hub):
+    r = random.Random(4)
+    ids = [str(i) for i in range(60)]
+    pairs = {tuple(sorted(r.sample(ids, 2))) for _ in range(70)}
+    pairs |= {tuple(sorted((h, x))) for h in ids[:4] for x in r.sample(ids, 30) if x != h}
+    partners = {v: {x for p in pairs if v in p for x in p} - {v} for v in ids}
+    want = set()
+    for v in ids:
+        common = {x: len(partners[v] & partners[x]) for x in set(ids) - partners[v] - {v}}
+        best = sorted((x for x in common if common[x]), key=lambda x: (-common[x], x))[:4]
+        want |= {(v, rank, x, common[x]) for rank, x in enumerate(best, 1)}
+    got = partner_suggestions(spark.createDataFrame(list(pairs), "src string, dst string"), 4, hub)
+    assert {tuple(x) for x in got.collect()} == want
+
+
 def test_truss_numbers_match_peeling(spark):
     r = random.Random(4)
     pairs = {(str(a), str(b)) if str(a) < str(b) else (str(b), str(a)) for a, b in itertools.combinations(range(14), 2) if r.random() < 0.5}
