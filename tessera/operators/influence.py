@@ -11,6 +11,7 @@ from tessera.session import Scratch
 DAMPING = 0.85
 TOLERANCE = 1e-6  # largest relative change of a rank in the last round
 MAX_ROUNDS = 200
+TARGETS = 1000  # about as many links of one node stand in one row
 
 
 def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -26,14 +27,18 @@ def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     edges = scratch.table(rows)
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     edges = edges.where("src <> dst")
-    out = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
+    out = scratch.table(edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out")))
+    part = F.expr(f"pmod(xxhash64(dst), ceil(out / {TARGETS}))")
+    targets = edges.join(out.withColumnRenamed("node", "src"), "src").groupBy("src", part.alias("part")).agg(F.collect_list("dst").alias("targets"))
+    targets = scratch.table(targets.drop("part"))
     nodes = scratch.table(nodes.join(out, "node", "left"))
     n = nodes.count()
     ranks = scratch.table(nodes.withColumn("rank", F.lit(1.0 / max(n, 1))))
     for _ in range(MAX_ROUNDS if n else 0):
         idle = ranks.where("out is null").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         shares = ranks.where("out is not null").select(F.col("node").alias("src"), (F.col("rank") / F.col("out")).alias("share"))
-        gained = edges.join(shares, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("gained"))
+        given = targets.join(shares.hint("shuffle_hash"), "src").select(F.explode("targets").alias("node"), "share")
+        gained = given.groupBy("node").agg(F.sum("share").alias("gained")).hint("shuffle_hash")
         rank = (1 - damping + damping * idle) / n + damping * F.coalesce("gained", F.lit(0.0))
         now = ranks.withColumnRenamed("rank", "before").join(gained, "node", "left").select("node", "out", "before", rank.alias("rank"))
         now = scratch.table(now)

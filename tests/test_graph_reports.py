@@ -10,6 +10,7 @@ import tempfile
 import numpy as np
 import pytest
 
+from tessera.operators import influence
 from tessera.operators.communities import partner_suggestions, truss_numbers
 from tessera.operators.graph import mutual_edges
 from tessera.operators.influence import pagerank
@@ -47,6 +48,19 @@ def _truss(pairs):
     return found
 
 
+def test_pagerank_rounds_broadcast_nothing(spark, monkeypatch):
+    plans, write = [], influence.Scratch.table
+
+    def write_and_note(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df)
+
+    monkeypatch.setattr(influence.Scratch, "table", write_and_note)
+    pagerank(spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string"), tolerance=0.5)
+    rounds = [p for p in plans if "gained" in p]
+    assert rounds and not any("Broadcast" in p for p in rounds)
+
+
 @pytest.mark.parametrize("hub", [0, 12, 1000])
 def test_partner_suggestions_with_and_without_hubs(spark, hub):
     r = random.Random(4)
