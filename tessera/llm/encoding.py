@@ -2,22 +2,41 @@
 
 The tokenizer families handled here never let a token span the gap between
 two words, so a text's ids are those of its space-separated pieces in order.
-Each Python worker keeps the pieces it has seen (bounded); anything the rule
-does not cover is encoded as a whole text, so ids always equal the library's.
+Most of the library's time goes into normalising and splitting, so pieces in
+common characters are split here, and only words not seen before go through the
+library's model.  Each Python worker keeps the pieces and words it has seen
+(bounded); anything the rules do not cover is encoded by the whole library, so
+ids always equal the library's.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
-from collections.abc import Iterable, Sequence
+import re
+from array import array
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Memory for known pieces per Python worker; about 180 bytes of each are overhead.
-KEPT_BYTES = 64 << 20
+# Memory for known pieces, and as much for known words, per Python worker; about 180 bytes of each are overhead.
+KEPT_BYTES = 32 << 20
 OVERHEAD = 180
 PIECES_PER_CALL = 64
 
+# Common letters, numbers and signs: every Unicode version agrees on their class, and no normal form changes them.
+LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u4e00-\u9fa5"
+NUMBERS = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+SIGNS = r"!-/:-@\[-`{-~" + "\u00a1-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u00d7\u00f7\u2010-\u2027"
+# How the byte-level pre-tokenizer splits texts.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The letters that byte-level vocabularies write for bytes without a printable character.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = "".join(chr(256 + _HIDDEN.index(b)) if b in _HIDDEN else chr(b) for b in range(256))
+
 _encoders: dict[str, TextEncoder] = {}
 
 
@@ -49,6 +68,17 @@ def _piece_prefix(spec: dict) -> str | None:
     return None
 
 
+def _splitter(spec: dict) -> re.Pattern | None:
+    """How the definition splits pieces in common characters into words, or None if that is not known."""
+    first = _steps(spec["pre_tokenizer"], "pretokenizers")[0]
+    split = BYTE_LEVEL_SPLIT if first["type"] == "ByteLevel" else first["pattern"].get("Regex")
+    if spec["model"]["type"] != "BPE" or split not in (BYTE_LEVEL_SPLIT, WORD_SPLIT):
+        return None
+    if split == WORD_SPLIT and len(_steps(spec["pre_tokenizer"], "pretokenizers")) != 2:
+        return None  # words do not reach the model as bytes
+    return re.compile(split.replace(r"\p{L}", LETTERS).replace(r"\p{N}", NUMBERS))
+
+
 class KnownIds(dict):
     """Ids of words seen before; ``trim`` empties it once it takes more than a number of bytes."""
 
@@ -59,6 +89,10 @@ class KnownIds(dict):
         self.size += OVERHEAD + len(text) + len(ids or b"")
         return ids
 
+    def add_all(self, texts: Collection[str], ids: Collection[bytes]) -> None:
+        self.update(zip(texts, ids, strict=True))
+        self.size += OVERHEAD * len(texts) + sum(map(len, texts)) + sum(map(len, ids))
+
     def trim(self, most: int = KEPT_BYTES) -> None:
         if self.size > most:
             self.clear()
@@ -82,13 +116,42 @@ class TextEncoder:
         self.mark, self.mark_id = (marks[-1]["content"], marks[-1]["id"]) if marks else ("", -1)
         # Ids of known pieces, each with the prefix in front; None where a text can't be cut.
         self.kept = KnownIds()
+        self.words = KnownIds()
+        self.splitter = _splitter(spec) if self.prefix is not None else None
+        self.common = re.compile(f"[{LETTERS}{NUMBERS}{SIGNS}][{LETTERS}{NUMBERS}{SIGNS}\\t\\n\\r]*").fullmatch
+        self.lower = any(s["type"] == "Lowercase" for s in _steps(spec["normalizer"], "normalizers"))
+        self.model = self.tokenizer.model
 
     def _whole(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def _learn(self, pieces: Iterable[str]) -> None:
-        """Encode new pieces together, told apart by a special token between them."""
+    def _cut(self, pieces: Sequence[str], raw: bytes, mark_id: int) -> None:
+        """Keep the ids of pieces that were encoded together with a mark between them."""
+        cuts = (4 * np.flatnonzero(np.frombuffer(raw, dtype="<u4") == mark_id)).tolist()
+        self.kept.add_all(pieces, [raw[a:b] for a, b in zip([0, *[c + 4 for c in cuts]], [*cuts, len(raw)], strict=True)])
+
+    def _learn_common(self, pieces: Sequence[str]) -> None:
+        """Split new pieces in common characters into words, and encode the new ones among these."""
+        mark = (self.prefix + "\0", 0xFFFFFFFF)  # stands alone between spaces, and is no id
+        text = (" \0" if self.prefix else " \0 ").join([self.prefix + p for p in pieces])
+        words = self.splitter.findall(text.lower() if self.lower else text)
+        self.words[mark[0]] = mark[1].to_bytes(4, "little")
+        new = list(set(words).difference(self.words))
+        letters = codecs.charmap_decode("\0".join(new).encode(), "strict", BYTE_LETTERS)[0].split(BYTE_LETTERS[0])
+        tokenize = self.model.tokenize
+        self.words.add_all(new, [array("I", [t.id for t in tokenize(w)]).tobytes() for w in letters] if new else [])
+        self._cut(pieces, b"".join(map(self.words.__getitem__, words)), mark[1])
+
+    def _learn(self, pieces: Collection[str]) -> None:
+        """Encode new pieces: word by word, or together, told apart by a special token between them."""
+        if self.splitter:
+            common = list(filter(self.common, pieces))
+            if any(a in "\0".join(common) for a in self.added):
+                common = [p for p in common if not any(a in p for a in self.added)]
+            if common:
+                self._learn_common(common)
+                pieces = set(pieces).difference(common)
         plain = []
         for p in pieces:
             if self.prefix and (not p or p[0].isspace()):
@@ -99,27 +162,46 @@ class TextEncoder:
                 plain.append(p)
         for i in range(0, len(plain), PIECES_PER_CALL):
             some = plain[i : i + PIECES_PER_CALL]
-            ids = np.frombuffer(self._whole([self.mark.join([self.prefix + p for p in some])])[0], dtype="<u4")
-            cuts = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
-            raw = ids.tobytes()
-            for p, a, b in zip(some, [0, *[c + 4 for c in cuts]], [*cuts, len(raw)], strict=True):
-                self.kept.add(p, raw[a:b])
+            self._cut(some, self._whole([self.mark.join([self.prefix + p for p in some])])[0], self.mark_id)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each whole text; null and empty texts have none."""
         if self.prefix is None:
             return self._whole([t or "" for t in texts])
         self.kept.trim()
-        cut = [t.split(" ") if t else [] for t in texts]
-        heads = self._whole([p.pop(0) if p else "" for p in cut]) if self.prefix else [b""] * len(cut)
-        self._learn(set().union(*cut).difference(self.kept))
-        out = []
-        for text, head, pieces in zip(texts, heads, cut, strict=True):
-            try:
-                out.append(head + b"".join(map(self.kept.__getitem__, pieces)))
-            except TypeError:  # spaces next to other white space
-                out += self._whole([text])
-        return out
+        self.words.trim()
+        return ids_by_piece(texts, bool(self.prefix), self.kept, self._learn, self._whole)
+
+
+def ids_by_piece(texts: Sequence[str | None], own_start: bool, known: KnownIds, learn: Callable[[Collection[str]], None], whole: Callable[[Sequence[str]], list[bytes]]) -> list[bytes]:
+    """The ids of each text, put together from those of its space-separated pieces.
+
+    ``learn`` adds new pieces to ``known``.  A text with a piece that is known
+    as None goes through ``whole``; with ``own_start`` so does every text's
+    first piece, which has no space before it.
+    """
+    heads = [b""] * len(texts)
+    if own_start:
+        cut = [(t or "").partition(" ") for t in texts]
+        heads = whole([head for head, _, _ in cut])
+        rests = [rest if space else None for _, space, rest in cut]
+    else:
+        rests = [t or None for t in texts]
+    cut = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
+    pieces = cut.flatten().dictionary_encode()
+    distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+    learn(set(distinct).difference(known))
+    found = pa.array([known[p] for p in distinct], pa.large_binary()).take(pieces.indices)
+    _, ends, data = found.buffers()
+    rows = np.concatenate([[0], np.cumsum(cut.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    ends = np.frombuffer(ends, np.int64, len(found) + 1)[rows].tolist() if len(found) else [0] * len(rows)
+    data = memoryview(data or b"")
+    out = [head + data[a:b] for head, a, b in zip(heads, ends, ends[1:], strict=False)]
+    if found.null_count:  # spaces next to other white space
+        uncut = np.unique(np.searchsorted(rows, np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)), side="right") - 1).tolist()
+        for i, ids in zip(uncut, whole([texts[i] for i in uncut]), strict=True):
+            out[i] = ids
+    return out
 
 
 def encoder(definition: str) -> TextEncoder:

@@ -40,6 +40,23 @@ def test_ids_equal_the_library(pair, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(texts)] == expected
 
 
+def test_every_common_character_is_split_like_the_library(pair):
+    own, library = pair
+    texts = [f"a ab{c}b{c}{c}1 {c}x\n{c} 2{c}'s{c}" for c in map(chr, range(0x21, 0x9FA6)) if own.common(c)]
+    assert len(texts) > 20_000
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(texts)] == expected
+
+
+def test_common_words_need_only_the_model(pair, monkeypatch):
+    own, library = TextEncoder(pair[1].to_str()), pair[1]
+    whole, seen = own._whole, []
+    monkeypatch.setattr(own, "_whole", lambda texts: seen.extend(texts) or whole(texts))
+    text = "Some caf\u00e9s, don't they?\nYes: 12 of them \u2014 unseenwordish"
+    assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert seen in ([], ["Some"])  # a text's first word has no space before it
+
+
 def test_counts_are_cached_and_only_misses_encoded(spark):
     rows = [(1, "a first text"), (2, "a first text"), (3, None), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
