@@ -3,9 +3,9 @@
 A text is split into pre-tokens.  Most of them are tokens of the vocabulary
 themselves and are found in one vectorised look-up: a minimal perfect hash
 gives every token a slot of its own, and the bytes in that slot are compared.
-The others are merged byte by byte, always the pair of least rank first, with
-a heap of pairs over linked parts, so a pre-token of any length takes
-O(n log n) steps.
+The others are merged byte by byte, always the pair of least rank first: short
+ones many at a time in arrays, long ones with a heap of pairs over linked
+parts, so a pre-token of any length takes O(n log n) steps.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import base64
 import functools
 import hashlib
 import heapq
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import chain
 
 import numpy as np
@@ -23,13 +23,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.encoding import KnownIds, slices
+from tessera.llm.encoding import KnownIds, ids_by_piece, slices
 from tessera.llm.hashing import mix, span_hashes
 
 # How texts are split before merging: contractions, words, numbers and signs, each with one space before it, and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KEYS_PER_BUCKET = 2
 TRIES_AT_ONCE = 64
+# Words up to this many bytes are merged together, so many at a time.
+SHORT_WORD = 32
+WORDS_AT_ONCE = 4096
+NO_PAIR = 1 << 31
 # Memory for the ids of words seen before, per Python worker and kind of word.
 KEPT_BYTES = 128 << 20
 
@@ -105,7 +109,7 @@ class Vocabulary:
 
     def __getstate__(self) -> dict:
         # What is derived below is built again by each worker that needs it.
-        return {k: v for k, v in self.__dict__.items() if k not in ("ranks", "by_id")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("ranks", "pairs", "by_id")}
 
     @functools.cached_property
     def ranks(self) -> dict[bytes, int]:
@@ -122,6 +126,57 @@ class Vocabulary:
         same = np.fromiter((self.words[e] == w for e, w in zip(entry.tolist(), words, strict=True)), bool, len(words))
         return np.where(same, self.ids[entry], -1).astype(np.int32)
 
+    @functools.cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every two tokens that make up a third, as sorted 64-bit numbers, and the ids of the third."""
+        ranks = self.ranks
+        found = [(ranks[w[:i]] << 32 | ranks[w[i:]], r) for w, r in ranks.items() for i in range(1, len(w)) if w[:i] in ranks and w[i:] in ranks]
+        keys, ids = np.array(sorted(found), np.int64).reshape(-1, 2).T
+        return np.ascontiguousarray(keys), np.ascontiguousarray(ids)
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id, which is also the rank, of each two tokens joined; NO_PAIR where that is no token."""
+        keys, ids = self.pairs
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, ids[at], NO_PAIR) if len(keys) else np.full(len(wanted), NO_PAIR)
+
+    def merge_short(self, words: Sequence[bytes]) -> list[bytes]:
+        """As ``merge`` for many short words, one merge in all of them at a time."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(sizes.max(initial=0)) + 1
+        inside = np.arange(width) < sizes[:, None]
+        singles = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        part = np.full((len(words), width), -1, np.int64)
+        part[inside] = singles[np.frombuffer(b"".join(words), np.uint8)]
+        pair = np.full((len(words), width), NO_PAIR, np.int64)
+        both = np.nonzero(inside[:, 1:])
+        pair[both] = self._joined(part[:, :-1][both], part[:, 1:][both])
+        after = np.tile(np.arange(1, width + 1), (len(words), 1))
+        before = np.tile(np.arange(-1, width - 1), (len(words), 1))
+        row = np.arange(len(words))
+        while len(row):
+            at = pair[row].argmin(axis=1)
+            least = pair[row, at]
+            going = least != NO_PAIR
+            row, at, least = row[going], at[going], least[going]
+            middle = after[row, at]
+            end = after[row, at] = after[row, middle]
+            part[row, at], part[row, middle] = least, -1
+            pair[row, at] = pair[row, middle] = NO_PAIR
+            more = end < sizes[row]
+            r, a, e = row[more], at[more], end[more]
+            before[r, e] = a
+            pair[r, a] = self._joined(part[r, a], part[r, e])
+            left = before[row, at]
+            more = left >= 0
+            r, a, b = row[more], at[more], left[more]
+            pair[r, b] = self._joined(part[r, b], part[r, a])
+        kept = part >= 0
+        raw = part[kept].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        return [raw[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)] if ends else []
+
     def merge(self, word: bytes) -> bytes:
         """Ids of a word that is no token, as 32-bit integers."""
         rank_of, size = self.ranks.get, len(word)
@@ -166,9 +221,17 @@ class Vocabulary:
         raw = found.tobytes()
         ids = [raw[i : i + 4] for i in range(0, len(raw), 4)]
         merged = _kept(self.name).merged
-        for i in np.flatnonzero(found < 0).tolist():
-            known = merged.get(words[i])
-            ids[i] = merged.add(words[i], self.merge(words[i])) if known is None else known
+        others = np.flatnonzero(found < 0).tolist()
+        new = [words[i] for i in others if words[i] not in merged]
+        short = [w for w in new if len(w) <= SHORT_WORD]
+        for i in range(0, len(short), WORDS_AT_ONCE):
+            some = short[i : i + WORDS_AT_ONCE]
+            merged.add_all(some, self.merge_short(some))
+        for w in new:
+            if len(w) > SHORT_WORD:
+                merged.add(w, self.merge(w))
+        for i in others:
+            ids[i] = merged[words[i]]
         return [b"".join([ids[number[p]] for p in some]) for some in pieces]
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
@@ -178,25 +241,19 @@ class Vocabulary:
         ids of words that this worker has seen are used again.  White space
         next to a space may belong together; such texts are not cut.
         """
-        words = _kept(self.name).words
-        cut = [t.split(" ") if t else [""] for t in texts]
-        heads = [c.pop(0) for c in cut]
-        new = list(set().union(*cut).difference(words))
-        whole = [p for p in new if p and not p[0].isspace()]
-        for p in set(new).difference(whole):
-            words.add(p, None)
-        for p, ids in zip(whole, self._ids([" " + p for p in whole]), strict=True):
-            words.add(p, ids)
-        out = []
-        for text, head, rest in zip(texts, self._ids(heads), cut, strict=True):
-            try:
-                out.append(head + b"".join(map(words.__getitem__, rest)))
-            except TypeError:
-                out += self._ids([text])
-        words.trim(KEPT_BYTES)
-        _kept(self.name).merged.trim(KEPT_BYTES)
+        kept = _kept(self.name)
+        out = ids_by_piece(texts, True, kept.words, self._learn, self._ids)
+        kept.words.trim(KEPT_BYTES)
+        kept.merged.trim(KEPT_BYTES)
         return out
 
+    def _learn(self, pieces: Collection[str]) -> None:
+        """Keep the ids of new pieces, each with a space before it."""
+        words = _kept(self.name).words
+        whole = [p for p in pieces if p and not p[0].isspace()]
+        words.update(dict.fromkeys(set(pieces).difference(whole)))
+        words.add_all(whole, self._ids([" " + p for p in whole]))
+
 
 class _Kept:
     """What this Python worker knows of one vocabulary; it outlasts a task."""

@@ -42,6 +42,13 @@ def test_long_words_are_merged_like_short_ones(vocabulary, library):
         assert np.frombuffer(vocabulary.encode([text])[0], np.int32).tolist() == library.encode_ordinary(text)
 
 
+def test_short_words_are_merged_together(vocabulary):
+    rng = np.random.default_rng(5)
+    words = [rng.choice(list(b" aeinorst\xc3\xa9"), size).astype(np.uint8).tobytes() for size in rng.integers(1, 33, 3000)]
+    assert vocabulary.merge_short(words) == [vocabulary.merge(w) for w in words]
+    assert vocabulary.merge_short([]) == []
+
+
 def test_odd_rows_and_extra_columns(spark, vocabulary, library):
     rows = [(1, "one two", 5), (1, "one two", 5), (None, None, 6), (3, "", None), (4, "<|endoftext|> " * 3, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
