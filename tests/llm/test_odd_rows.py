@@ -104,3 +104,16 @@ def test_pipeline_runs_from_end_to_end(spark, folder):
     tokens = corpus_pipeline.run(spark, folder(ROWS)).collect()
     found = {r["doc_id"] for r in tokens}
     assert not found & {1, 6}  # they hold a benchmark passage
+
+
+def test_a_stage_on_its_own_hands_over_small_batches(spark, monkeypatch):
+    usual, seen = spark.conf.get(corpus_pipeline.BATCH_BYTES), []
+
+    def noted(docs, *_):
+        seen.append(spark.conf.get(corpus_pipeline.BATCH_BYTES))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline.near_duplicates, "drop_near_duplicates", noted)
+    dict(corpus_pipeline.STAGES)["near copies"](spark, spark.range(3), "")
+    assert seen == ["4m"]
+    assert spark.conf.get(corpus_pipeline.BATCH_BYTES) == usual
