@@ -4,9 +4,10 @@ The tokenizer families handled here never let a token span the gap between
 two words, so a text's ids are those of its space-separated pieces in order.
 Most of the library's time goes into normalising and splitting, so pieces in
 common characters are split here, and only words not seen before go through the
-library's model.  Each Python worker keeps the pieces and words it has seen
-(bounded); anything the rules do not cover is encoded by the whole library, so
-ids always equal the library's.
+library's model.  Where no word holds white space, texts in common characters
+are cut into words at once, without looking at pieces.  Each Python worker keeps
+the pieces and words it has seen (bounded); anything the rules do not cover is
+encoded by the whole library, so ids always equal the library's.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Memory for known pieces, and as much for known words, per Python worker; about 180 bytes of each are overhead.
+# Memory for known pieces per Python worker, and twice as much for pieces and words together; about 180 bytes of each are overhead.
 KEPT_BYTES = 32 << 20
 OVERHEAD = 180
 PIECES_PER_CALL = 64
+# Longer texts are encoded by piece, which takes less memory for each character.
+LONGEST_CUT_AT_ONCE = 2_000_000
 
 # Common letters, numbers and signs: every Unicode version agrees on their class, and no normal form changes them.
 LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u4e00-\u9fa5"
@@ -37,6 +41,8 @@ WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = "".join(chr(256 + _HIDDEN.index(b)) if b in _HIDDEN else chr(b) for b in range(256))
 
+LETTER, NUMBER, SIGN, BLANK = 1, 2, 3, 4
+
 _encoders: dict[str, TextEncoder] = {}
 
 
@@ -79,6 +85,45 @@ def _splitter(spec: dict) -> re.Pattern | None:
     return re.compile(split.replace(r"\p{L}", LETTERS).replace(r"\p{N}", NUMBERS))
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of every common character by its code; 0 for all others."""
+    kinds = np.zeros(1 << 16, dtype=np.uint8)
+    characters = "".join(map(chr, range(0xD800)))
+    for kind, some in ((LETTER, LETTERS), (NUMBER, NUMBERS), (SIGN, SIGNS), (BLANK, r" \t\n\r")):
+        kinds[[ord(c) for c in re.findall(f"[{some}]", characters)]] = kind
+    return kinds
+
+
+def cut_words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words that ``WORD_SPLIT`` finds in texts of common characters.
+
+    Returns the words of all texts in order, and where each text's words begin
+    among them, with their number at the end.
+    """
+    codes = np.frombuffer("  ".join([*texts, ""]).encode("utf-16-le"), dtype="<u2")  # blanks let a quote look two ahead
+    kinds = _kinds()[codes]
+    inked = kinds != BLANK
+    first = np.ones(len(codes), dtype=bool)
+    np.not_equal(kinds[1:], kinds[:-1], out=first[1:])
+    first = (first | (kinds == NUMBER)) & inked
+    quotes = np.flatnonzero(first & (codes == ord("'")))
+    one, two = codes[quotes + 1], codes[quotes + 2]
+    short = np.isin(one, [ord(c) for c in "stmd"])
+    long = np.logical_or.reduce([(one == ord(a)) & (two == ord(b)) for a, b in ("re", "ve", "ll")])
+    for at, size in ((quotes[short], 2), (quotes[long], 3)):
+        first[at + 1] = False
+        first[at + size] |= kinds[at + size] == LETTER
+    starts = np.cumsum([0, *[len(t) + 2 for t in texts]])
+    rows = np.searchsorted(np.flatnonzero(first), starts)
+    data = codes[inked].tobytes().decode("utf-16-le").encode()
+    at = np.flatnonzero(first[inked])
+    if not data.isascii():
+        at = np.flatnonzero((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80)[at]
+    ends = np.append(at, len(data)).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(data)), rows
+
+
 class KnownIds(dict):
     """Ids of words seen before; ``trim`` empties it once it takes more than a number of bytes."""
 
@@ -119,6 +164,7 @@ class TextEncoder:
         self.words = KnownIds()
         self.splitter = _splitter(spec) if self.prefix is not None else None
         self.common = re.compile(f"[{LETTERS}{NUMBERS}{SIGNS}][{LETTERS}{NUMBERS}{SIGNS}\\t\\n\\r]*").fullmatch
+        self.all_common = re.compile(f"[{LETTERS}{NUMBERS}{SIGNS} \\t\\n\\r]+").fullmatch
         self.lower = any(s["type"] == "Lowercase" for s in _steps(spec["normalizer"], "normalizers"))
         self.model = self.tokenizer.model
 
@@ -131,16 +177,19 @@ class TextEncoder:
         cuts = (4 * np.flatnonzero(np.frombuffer(raw, dtype="<u4") == mark_id)).tolist()
         self.kept.add_all(pieces, [raw[a:b] for a, b in zip([0, *[c + 4 for c in cuts]], [*cuts, len(raw)], strict=True)])
 
+    def _learn_words(self, words: Collection[str]) -> None:
+        """Encode new words in common characters with the model alone."""
+        letters = codecs.charmap_decode("\0".join(words).encode(), "strict", BYTE_LETTERS)[0].split(BYTE_LETTERS[0])
+        tokenize = self.model.tokenize
+        self.words.add_all(words, [array("I", [t.id for t in tokenize(w)]).tobytes() for w in letters] if words else [])
+
     def _learn_common(self, pieces: Sequence[str]) -> None:
         """Split new pieces in common characters into words, and encode the new ones among these."""
         mark = (self.prefix + "\0", 0xFFFFFFFF)  # stands alone between spaces, and is no id
         text = (" \0" if self.prefix else " \0 ").join([self.prefix + p for p in pieces])
         words = self.splitter.findall(text.lower() if self.lower else text)
         self.words[mark[0]] = mark[1].to_bytes(4, "little")
-        new = list(set(words).difference(self.words))
-        letters = codecs.charmap_decode("\0".join(new).encode(), "strict", BYTE_LETTERS)[0].split(BYTE_LETTERS[0])
-        tokenize = self.model.tokenize
-        self.words.add_all(new, [array("I", [t.id for t in tokenize(w)]).tobytes() for w in letters] if new else [])
+        self._learn_words(set(words).difference(self.words))
         self._cut(pieces, b"".join(map(self.words.__getitem__, words)), mark[1])
 
     def _learn(self, pieces: Collection[str]) -> None:
@@ -169,10 +218,39 @@ class TextEncoder:
         if self.prefix is None:
             return self._whole([t or "" for t in texts])
         self.kept.trim()
-        self.words.trim()
+        self.words.trim(2 * KEPT_BYTES - self.kept.size)
+        if self.prefix or not self.splitter:
+            return self._by_piece(texts)
+        at_once = [self._can_cut(t) for t in texts]
+        common = [t for t, yes in zip(texts, at_once, strict=True) if yes]
+        words, rows = cut_words([t.lower() for t in common] if self.lower else common)
+        by_word = iter(_joined(_found(words, self.words, self._learn_words), rows))
+        by_piece = iter(self._by_piece([t for t, yes in zip(texts, at_once, strict=True) if not yes]))
+        return [next(by_word if yes else by_piece) for yes in at_once]
+
+    def _can_cut(self, text: str | None) -> bool:
+        return bool(text) and len(text) <= LONGEST_CUT_AT_ONCE and bool(self.all_common(text)) and not any(a in text for a in self.added)
+
+    def _by_piece(self, texts: Sequence[str | None]) -> list[bytes]:
         return ids_by_piece(texts, bool(self.prefix), self.kept, self._learn, self._whole)
 
 
+def _found(words: pa.Array, known: KnownIds, learn: Callable[[Collection[str]], None]) -> pa.Array:
+    """The ids of each word, after ``learn`` has added the new ones to ``known``."""
+    words = words.dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    learn(set(distinct).difference(known))
+    return pa.array([known[w] for w in distinct], pa.large_binary()).take(words.indices)
+
+
+def _joined(found: pa.Array, rows: np.ndarray) -> list[bytes]:
+    """The ids of each text, whose words begin at ``rows``."""
+    _, ends, data = found.buffers()
+    ends = np.frombuffer(ends, np.int64, len(found) + 1)[rows].tolist() if len(found) else [0] * len(rows)
+    data = memoryview(data or b"")
+    return [bytes(data[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+
+
 def ids_by_piece(texts: Sequence[str | None], own_start: bool, known: KnownIds, learn: Callable[[Collection[str]], None], whole: Callable[[Sequence[str]], list[bytes]]) -> list[bytes]:
     """The ids of each text, put together from those of its space-separated pieces.
 
@@ -188,15 +266,9 @@ def ids_by_piece(texts: Sequence[str | None], own_start: bool, known: KnownIds,
     else:
         rests = [t or None for t in texts]
     cut = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
-    pieces = cut.flatten().dictionary_encode()
-    distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-    learn(set(distinct).difference(known))
-    found = pa.array([known[p] for p in distinct], pa.large_binary()).take(pieces.indices)
-    _, ends, data = found.buffers()
+    found = _found(cut.flatten(), known, learn)
     rows = np.concatenate([[0], np.cumsum(cut.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    ends = np.frombuffer(ends, np.int64, len(found) + 1)[rows].tolist() if len(found) else [0] * len(rows)
-    data = memoryview(data or b"")
-    out = [head + data[a:b] for head, a, b in zip(heads, ends, ends[1:], strict=False)]
+    out = [head + ids for head, ids in zip(heads, _joined(found, rows), strict=True)]
     if found.null_count:  # spaces next to other white space
         uncut = np.unique(np.searchsorted(rows, np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)), side="right") - 1).tolist()
         for i, ids in zip(uncut, whole([texts[i] for i in uncut]), strict=True):

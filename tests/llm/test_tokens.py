@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm import queries
 from tessera.llm import token_counts as counting
-from tessera.llm.encoding import TextEncoder, read_tokenizer
+from tessera.llm.encoding import TextEncoder, cut_words, read_tokenizer
 from tessera.llm.seekable import Reader, write
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.session import work_folder
@@ -32,6 +32,11 @@ def pair(request):
     return TextEncoder(read_tokenizer(_path(request.param))), Tokenizer.from_file(_path(request.param))
 
 
+@pytest.fixture(scope="module")
+def word_encoder():
+    return TextEncoder(read_tokenizer(_path(FILES[1])))
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(_PARTS), max_size=12).map("".join), max_size=4))
 def test_ids_equal_the_library(pair, texts):
@@ -48,6 +53,23 @@ def test_every_common_character_is_split_like_the_library(pair):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(texts)] == expected
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text("'''aAstmdrevlSL \n\t.,1\u00b2\u00e9\u00df\u4e2d\u2019", max_size=30), max_size=4))
+def test_words_of_common_texts_are_those_of_the_pattern(word_encoder, texts):
+    words, rows = cut_words(texts)
+    expected = [word_encoder.splitter.findall(t) for t in texts]
+    assert [words[a:b].to_pylist() for a, b in zip(rows, rows[1:], strict=False)] == expected
+    library = word_encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in word_encoder.encode(texts)] == [e.ids for e in library]
+
+
+def test_a_word_is_learned_once_whatever_signs_stand_next_to_it():
+    own = TextEncoder(read_tokenizer(_path(FILES[1])))
+    own.encode(["Word, word. (word) word! word's"])
+    assert set(own.words) == {"word", ",", ".", "(", ")", "!", "'s"}
+    assert not own.kept
+
+
 def test_common_words_need_only_the_model(pair, monkeypatch):
     own, library = TextEncoder(pair[1].to_str()), pair[1]
     whole, seen = own._whole, []
